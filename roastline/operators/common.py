@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Number of salt buckets used to spread one hot join key over several tasks.
@@ -52,3 +52,28 @@ def exact_share_above(part: Column, total: Column, percent: int = 1) -> Column:
 def as_double_mean(total: Column, count: Column) -> Column:
     """A mean computed as an exact sum divided by a count, returned as double."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))
+
+
+def rank_within_key(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each ``key`` value in ``order`` (``pos`` column).
+
+    A plain window would sort all rows of one key in a single task. Here the
+    rows are range-partitioned on (key, order), which splits a hot key over
+    several partitions; each partition numbers its own rows, and a small
+    table of per-partition counts gives every partition its starting offset.
+    ``order`` must make the order total for the numbering to be deterministic.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn(
+        "_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*order)))
+    counts = local.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.partitionBy(key).orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("_n")
+    return local.join(offsets, [key, "_pid"]).withColumn(
+        "pos", (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")

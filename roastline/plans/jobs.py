@@ -13,10 +13,17 @@ Reports need a reporting instant. It is read from the session setting
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roastline.operators import approx as A
+from roastline.operators import clients as C
 from roastline.operators import load as L
+from roastline.operators import providers as P
+from roastline.operators import quality as Q
 from roastline.operators import reports as R
 from roastline.operators import sales as SL
+from roastline.plans.publish import input_version, store
+from roastline.schema import MODEL_TABLES
 from roastline.sources.staging import read_client_deletions, read_replacements, read_staging
 
 AS_OF_SETTING = "roastline.as_of"
@@ -171,3 +178,207 @@ def varietal_trademarks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def varietal_line_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.varietal_line_quantity(model(spark, base_dir), report_as_of(spark), count_once=True)
+
+
+# ----------------------------------------------------------- snapshots
+AUDIT_TABLE = "audit_violations"
+FAILED_AUDIT_MARK = "_FAILED_AUDIT"
+
+
+def publish_load(spark: SparkSession, base_dir: str) -> str:
+    """Load the feeds into the 16-table model and publish it as one snapshot.
+
+    Both line tables are derived from one written ``sales_lines`` table, so
+    the sales feed is cleaned and de-duplicated once. After the tables are
+    written, every audit runs over the written tables; the violations are
+    written beside them and a failing snapshot is flagged. A stopped run is
+    resumed table by table. Returns the snapshot version.
+    """
+    version = input_version(spark, base_dir, "load")
+    st = store(spark)
+    if st.is_published(version):
+        return version
+    m = model(spark, base_dir)
+    st.write_table(version, "sales_lines", m["sales_lines"], partition_by=["channel"])
+    sales = st.read(version, "sales_lines")
+    m["client_lines"] = L.client_lines(sales)
+    m["lines_anonym"] = L.lines_anonym(sales)
+    for table in MODEL_TABLES:
+        st.write_table(version, table, m[table])
+    written = st.read_all(version, MODEL_TABLES)
+    st.write_table(version, AUDIT_TABLE, Q.audit_snapshot(written))
+    if st.read(version, AUDIT_TABLE).limit(1).count() > 0:
+        st.mark(version, FAILED_AUDIT_MARK)
+    st.publish(version, written)
+    return version
+
+
+def loaded(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The published model of ``base_dir`` (published first when needed)."""
+    version = publish_load(spark, base_dir)
+    st = store(spark)
+    tables = st.read_all(version, MODEL_TABLES)
+    tables["sales_lines"] = st.read(version, "sales_lines").select(*L.SALES_COLUMNS)
+    return tables
+
+
+def load_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the loaded model and return its table row counts."""
+    return store(spark).counts(publish_load(spark, base_dir))
+
+
+def profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.profile_tables(loaded(spark, base_dir))
+
+
+# ------------------------------------------------------------------ audits
+def _audit_job(audit):
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return audit(loaded(spark, base_dir))
+    job.__name__ = audit.__name__
+    job.__doc__ = audit.__doc__
+    return job
+
+
+audit_keys = _audit_job(Q.audit_keys)
+audit_not_null = _audit_job(Q.audit_not_null)
+audit_foreign_keys = _audit_job(Q.audit_foreign_keys)
+audit_composite_keys = _audit_job(Q.audit_composite_keys)
+audit_code_domains = _audit_job(Q.audit_code_domains)
+audit_score_range = _audit_job(Q.audit_score_range)
+audit_client_contact = _audit_job(Q.audit_client_contact)
+audit_card_payments = _audit_job(Q.audit_card_payments)
+audit_widths = _audit_job(Q.audit_widths)
+
+
+def audit_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The violations written beside the published snapshot."""
+    return store(spark).read(publish_load(spark, base_dir), AUDIT_TABLE)
+
+
+def staging_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.staging_parse_failures({n: read_staging(spark, base_dir, n) for n in ("catalogue", "trolley", "posts")})
+
+
+# --------------------------------------------------------------- providers
+def low_stock_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.low_stock_items(model(spark, base_dir))
+
+
+def item_providers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.item_providers(model(spark, base_dir))
+
+
+def item_cost_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.item_cost_range(model(spark, base_dir))
+
+
+def replacement_delivery_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.replacement_delivery_days(model(spark, base_dir))
+
+
+def provider_monthly_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.provider_monthly_delivery(model(spark, base_dir))
+
+
+def unordered_low_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.unordered_low_stock(model(spark, base_dir))
+
+
+def provider_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.provider_order_summary(model(spark, base_dir), report_as_of(spark))
+
+
+def provider_cost_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.provider_cost_comparison(model(spark, base_dir))
+
+
+def provider_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.provider_report_lines(model(spark, base_dir), report_as_of(spark))
+
+
+def place_replacement_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place qualifying drafts and publish the new restocking table with the collisions."""
+    as_of = report_as_of(spark)
+    version = input_version(spark, base_dir, "restock", as_of)
+    st = store(spark)
+    if not st.is_published(version):
+        after, collisions = P.place_replacement_orders(loaded(spark, base_dir), as_of)
+        st.publish(version, {"replacements": after}, {"restock_collisions": collisions})
+    return st.read(version, "replacements")
+
+
+def cascade_delete_providers_for(spark: SparkSession, base_dir: str, taxids: DataFrame, tag: str) -> DataFrame:
+    """Delete the given providers (refusing blocked ones) and publish the new provider tables."""
+    version = input_version(spark, base_dir, "drop-providers", tag)
+    st = store(spark)
+    if not st.is_published(version):
+        out = P.cascade_delete_providers(loaded(spark, base_dir), taxids)
+        st.publish(version, {"providers": out["providers"], "supply_lines": out["supply_lines"]},
+                   {"provider_deletions": out["result"]})
+    return st.read(version, "provider_deletions")
+
+
+# ----------------------------------------------------------------- clients
+def _client_job(spark: SparkSession, base_dir: str, tag: str, fn, tables: list[str]) -> tuple:
+    version = input_version(spark, base_dir, tag)
+    st = store(spark)
+    if not st.is_published(version):
+        base = loaded(spark, base_dir)
+        users = C.requested_users(base, read_client_deletions(spark, base_dir))
+        out = fn(base, users)
+        st.publish(version, {t: out[t] for t in tables},
+                   {k: v for k, v in out.items() if k.startswith("quarantined_")})
+    return st, version
+
+
+def move_purchases_to_anon(spark: SparkSession, base_dir: str) -> DataFrame:
+    st, version = _client_job(spark, base_dir, "move-purchases", C.move_purchases_to_anon,
+                              ["orders_anonym", "lines_anonym", "orders_clients", "client_lines"])
+    return st.read(version, "lines_anonym")
+
+
+def move_posts_to_anon(spark: SparkSession, base_dir: str) -> DataFrame:
+    st, version = _client_job(spark, base_dir, "move-posts", C.move_posts_to_anon, ["posts", "anonyposts"])
+    return st.read(version, "anonyposts")
+
+
+def delete_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delete every requested client and publish the whole new model; returns its table counts."""
+    version = input_version(spark, base_dir, "delete-clients")
+    st = store(spark)
+    if not st.is_published(version):
+        out = C.delete_clients(loaded(spark, base_dir), read_client_deletions(spark, base_dir))
+        st.publish(version, {t: out[t] for t in MODEL_TABLES},
+                   {k: v for k, v in out.items() if k.startswith("quarantined_")})
+    return st.counts(version)
+
+
+def endorse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set each review's endorsement and publish the new posts table."""
+    version = input_version(spark, base_dir, "endorse")
+    st = store(spark)
+    if not st.is_published(version):
+        st.publish(version, {"posts": C.endorse_posts(loaded(spark, base_dir))})
+    return st.read(version, "posts")
+
+
+def guest_client_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.guest_client_matches(model(spark, base_dir))
+
+
+def product_review_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.product_review_summary(model(spark, base_dir))
+
+
+# ------------------------------------------------------------------ approx
+def approx_country_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_country_buyers({"sales_lines": L.sales_lines(read_staging(spark, base_dir, "trolley"))})
+
+
+def approx_delivery_day_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_delivery_day_quantiles({"replacements": read_replacements(spark, base_dir)})
+
+
+def frequent_items_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.frequent_items_approx({"sales_lines": L.sales_lines(read_staging(spark, base_dir, "trolley"))})

@@ -115,5 +115,6 @@ def initial(col: str | Column, upper: bool = True) -> Column:
 
 
 def month_label(col: str | Column) -> Column:
-    """A ``yyyy-MM`` label of a timestamp (calendar year, not week year)."""
-    return F.date_format(_col(col), "yyyy-MM")
+    """A ``yyyy-MM`` label of a timestamp (calendar year, not week year), independent of the session zone."""
+    c = _col(col)
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))

@@ -163,9 +163,9 @@ def load_clients(trolley: DataFrame) -> DataFrame:
     return conform(rows.distinct(), "clients")
 
 
-def load_posts(posts_raw: DataFrame, references: DataFrame) -> DataFrame:
-    """Reviews of products that have at least one item; ``endorsed`` starts NULL."""
-    rows = posts_raw.select(
+def post_rows(posts_raw: DataFrame) -> DataFrame:
+    """Cleaned and typed review rows, before de-duplication."""
+    return posts_raw.select(
         clean("username").alias("username"),
         timestamp_from_text(clean("post_date"), clean("post_time")).alias("postdate"),
         clean("barcode").alias("barcode"),
@@ -176,8 +176,17 @@ def load_posts(posts_raw: DataFrame, references: DataFrame) -> DataFrame:
         plain_int(clean("likes")).alias("likes"),
         null_ts().alias("endorsed"),
     )
+
+
+def reviewed_items(posts: DataFrame, references: DataFrame) -> DataFrame:
+    """Keep reviews whose product has at least one item."""
     sold_products = references.select("product").where(F.col("product").isNotNull())
-    return conform(rows.join(sold_products, "product", "left_semi").distinct(), "posts")
+    return conform(posts.join(sold_products, "product", "left_semi"), "posts")
+
+
+def load_posts(posts_raw: DataFrame, references: DataFrame) -> DataFrame:
+    """Reviews of products that have at least one item; ``endorsed`` starts NULL."""
+    return reviewed_items(post_rows(posts_raw), references).distinct()
 
 
 def load_orders_anonym(trolley: DataFrame) -> DataFrame:
@@ -208,7 +217,12 @@ SALES_COLUMNS = ["channel", "buyer", "orderdate", "town", "country", "barcode",
 
 
 def sales_lines(trolley: DataFrame) -> DataFrame:
-    """De-duplicated sales lines of both channels from one scan of ``trolley``.
+    """De-duplicated sales lines of both channels from one scan of ``trolley``; see :func:`sales_line_rows`."""
+    return sales_line_rows(trolley).distinct()
+
+
+def sales_line_rows(trolley: DataFrame) -> DataFrame:
+    """Sales lines of both channels, before de-duplication.
 
     ``channel`` is ``client`` for rows with a username and ``guest`` otherwise;
     ``buyer`` is the username or the guest contact. Card details other than the
@@ -239,7 +253,7 @@ def sales_lines(trolley: DataFrame) -> DataFrame:
         guest_only(clean("card_holder")).alias("card_holder"),
         guest_only(card_expiry(clean("card_expiratn"))).alias("card_expir"),
     )
-    return rows.distinct()
+    return rows
 
 
 def client_lines(sales: DataFrame) -> DataFrame:

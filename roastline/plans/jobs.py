@@ -382,3 +382,46 @@ def approx_delivery_day_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 
 def frequent_items_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.frequent_items_approx({"sales_lines": L.sales_lines(read_staging(spark, base_dir, "trolley"))})
+
+
+# ---------------------------------------------------------------- streams
+def _stream_root(spark: SparkSession, version: str) -> str:
+    return f"{store(spark).root}/streams/{version}"
+
+
+def stream_sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the trolley feed through the streaming load and return the stored lines."""
+    from roastline.streaming.feeds import start_sales_ingest
+    root = _stream_root(spark, input_version(spark, base_dir, "stream-sales"))
+    start_sales_ingest(spark, base_dir, f"{root}/lines", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/lines").select(*SL.UNIFIED_COLUMNS)
+
+
+def stream_monthly_item_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the trolley feed through the running month x item aggregate and return the latest result."""
+    from roastline.streaming.feeds import latest, start_monthly_item_units
+    prefix = input_version(spark, base_dir, "stream-units")
+    st = store(spark)
+    start_monthly_item_units(spark, base_dir, st, prefix, f"{_stream_root(spark, prefix)}/checkpoint").awaitTermination()
+    return st.read(latest(st, prefix), "item_month_units")
+
+
+def stream_posts_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the posts feed through the streaming review load and return the stored reviews."""
+    from roastline.streaming.feeds import start_posts_ingest
+    references = loaded(spark, base_dir)["references"]
+    root = _stream_root(spark, input_version(spark, base_dir, "stream-posts"))
+    start_posts_ingest(spark, base_dir, references, f"{root}/posts", f"{root}/checkpoint").awaitTermination()
+    return L.conform(spark.read.parquet(f"{root}/posts"), "posts")
+
+
+def stream_client_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the deletion-request feed as a stream to the loaded snapshot; return the final table counts."""
+    from roastline.streaming.deletions import start_client_deletions
+    from roastline.streaming.feeds import latest
+    base_version = publish_load(spark, base_dir)
+    prefix = input_version(spark, base_dir, "stream-deletions")
+    st = store(spark)
+    start_client_deletions(spark, base_dir, st, base_version, prefix,
+                           f"{_stream_root(spark, prefix)}/checkpoint").awaitTermination()
+    return st.counts(latest(st, prefix) or base_version)

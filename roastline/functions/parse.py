@@ -32,33 +32,29 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
-
-
 def timestamp_from_text(date_col: str | Column, time_col: str | Column | None = None) -> Column:
     """Combine a date text and an optional 12-hour time text into a ``timestamp_ntz``.
 
-    The value is built from its parts with ``try_make_timestamp_ntz``, so no
-    session time zone is involved and impossible dates give NULL.
+    One pattern test validates each text; the parts are cut with plain string
+    functions and the value is built by a single ``try_make_timestamp_ntz``
+    call, so no session time zone is involved and impossible dates give NULL.
+    A missing time means midnight.
     """
-    d = F.regexp_replace(_col(date_col), " ", "")
-    date_ok = d.rlike(DATE_PATTERN)
-    year, month, day = (_group(d, DATE_PATTERN, i) for i in (1, 2, 3))
+    d = F.replace(_col(date_col), F.lit(" "), F.lit(""))
+    year = F.substring_index(d, "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(d, "/", 2), "/", -1).try_cast("int")
+    day = F.substring_index(d, "/", -1).try_cast("int")
     if time_col is None:
-        return F.when(date_ok, F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)))
-    t = F.upper(F.regexp_replace(_col(time_col), " ", ""))
-    time_ok = t.rlike(TIME_PATTERN)
-    hour12 = _group(t, TIME_PATTERN, 1)
-    minute = _group(t, TIME_PATTERN, 2)
-    second = _group(t, TIME_PATTERN, 3)
-    pm = F.regexp_extract(t, TIME_PATTERN, 4) == F.lit("PM")
-    hour = F.when(hour12.between(1, 12), (hour12 % 12) + F.when(pm, 12).otherwise(0))
-    with_time = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return (F.when(~date_ok, F.lit(None).cast("timestamp_ntz"))
-            .when(t.isNull(), midnight)
-            .when(time_ok, with_time))
+        zero = F.lit(0)
+        return F.when(d.rlike(DATE_PATTERN), F.try_make_timestamp_ntz(year, month, day, zero, zero, zero))
+    t = F.upper(F.replace(_col(time_col), F.lit(" "), F.lit("")))
+    no_time = t.isNull()
+    hour12 = F.substring_index(t, ":", 1).try_cast("int")
+    hour = F.when(no_time, 0).when(hour12.between(1, 12), (hour12 % 12) + F.when(t.endswith("PM"), 12).otherwise(0))
+    minute = F.when(no_time, 0).otherwise(F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("int"))
+    second = F.when(no_time, 0).otherwise(F.substring(F.substring_index(t, ":", -1), 1, 2).try_cast("int"))
+    valid = d.rlike(DATE_PATTERN) & (no_time | t.rlike(TIME_PATTERN))
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def price(col: str | Column, precision: int = 12, scale: int = 2) -> Column:
@@ -89,8 +85,8 @@ def card_number(col: str | Column) -> Column:
 def card_expiry(col: str | Column) -> Column:
     """``mm/yy`` as midnight of the first day of that month, year 20yy."""
     c = _col(col)
-    month = _group(c, EXPIRY_PATTERN, 1)
-    year = _group(c, EXPIRY_PATTERN, 2) + F.lit(2000)
+    month = F.substring(c, 1, 2).try_cast("int")
+    year = F.substring(c, 4, 2).try_cast("int") + F.lit(2000)
     return F.when(c.rlike(EXPIRY_PATTERN),
                   F.try_make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
 

@@ -22,7 +22,7 @@ APPENDED_TABLES = ["products", "references", "clients", "orders_anonym", "lines_
 
 
 def batch_tables(catalogue: DataFrame, batch_trolley: DataFrame) -> dict[str, DataFrame]:
-    """The batch's rows of every table a sales batch can add to."""
+    """The batch's rows of every table a sales batch can add to (``batch_trolley`` is typed)."""
     sales = L.sales_lines(batch_trolley)
     return {
         "products": L.load_products(catalogue, batch_trolley),

@@ -60,55 +60,48 @@ def load_origins(catalogue: DataFrame) -> DataFrame:
 
 
 def load_products(catalogue: DataFrame, trolley: DataFrame) -> DataFrame:
-    """Catalogue products plus products sold but never catalogued.
+    """Catalogue products plus products sold but never catalogued (``trolley`` is typed, see :func:`typed_trolley`).
 
     A backfilled product is decaffeinated unless its ``dcafprocess`` starts
     with ``-``; a missing process counts as decaffeinated.
     """
     from_catalogue = _catalogue_product(catalogue)
     known = from_catalogue.select("product").where(F.col("product").isNotNull())
-    dcaf = clean("dcafprocess")
     sold = trolley.select(
-        clean("product").alias("product"),
-        initial(clean("coffea"), upper=False).alias("coffea"),
-        clean("varietal").alias("varietal"),
-        clean("origin").alias("origin"),
-        initial(clean("roasting")).alias("roast"),
-        F.when(dcaf.startswith("-"), F.lit("N")).otherwise(F.lit("Y")).alias("decaf"),
+        "product",
+        initial(F.col("coffea"), upper=False).alias("coffea"),
+        "varietal", "origin",
+        initial(F.col("roasting")).alias("roast"),
+        F.when(F.col("dcafprocess").startswith("-"), F.lit("N")).otherwise(F.lit("Y")).alias("decaf"),
     ).where(F.col("product").isNotNull())
     backfill = sold.join(known, "product", "left_anti")
     return conform(from_catalogue.unionByName(backfill).distinct(), "products")
 
 
-def _item_columns(fmt: Column, packaging: Column, price_text: Column) -> list[Column]:
-    pack_type, amount, unit = packaging_parts(packaging)
-    return [
-        F.when(fmt == F.lit("raw bean"), F.lit("B")).otherwise(initial(fmt)).alias("format"),
-        pack_type.alias("pack_type"),
-        unit.alias("pack_unit"),
-        amount.alias("quantity"),
-        price(price_text).alias("price"),
-    ]
+def _format_code(fmt: Column) -> Column:
+    return F.when(fmt == F.lit("raw bean"), F.lit("B")).otherwise(initial(fmt))
 
 
 def load_references(catalogue: DataFrame, trolley: DataFrame) -> DataFrame:
-    """Items (barcodes) from the catalogue plus items sold but not catalogued.
+    """Items (barcodes) from the catalogue plus items sold but not catalogued (``trolley`` is typed).
 
     Backfilled items take the default stock levels 0, 5 and 15.
     """
+    pack_type, amount, unit = packaging_parts(clean("packaging"))
     from_catalogue = catalogue.select(
         clean("barcode").alias("barcode"),
         trimmed("product").alias("product"),
-        *_item_columns(clean("format"), clean("packaging"), clean("retail_price")),
+        _format_code(clean("format")).alias("format"),
+        pack_type.alias("pack_type"), unit.alias("pack_unit"), amount.alias("quantity"),
+        price(clean("retail_price")).alias("price"),
         plain_int(clean("cur_stock")).alias("cur_stock"),
         plain_int(clean("min_stock")).alias("min_stock"),
         plain_int(clean("max_stock")).alias("max_stock"),
     ).where(F.col("barcode").isNotNull())
     known = from_catalogue.select("barcode")
     sold = trolley.select(
-        clean("barcode").alias("barcode"),
-        trimmed("product").alias("product"),
-        *_item_columns(clean("prodtype"), clean("packaging"), clean("base_price")),
+        "barcode", F.col("product_trimmed").alias("product"), _format_code(F.col("prodtype")).alias("format"),
+        "pack_type", "pack_unit", F.col("pack_amount").alias("quantity"), "price",
         F.lit(0).alias("cur_stock"), F.lit(5).alias("min_stock"), F.lit(15).alias("max_stock"),
     ).where(F.col("barcode").isNotNull())
     backfill = sold.join(known, "barcode", "left_anti")
@@ -144,19 +137,48 @@ def load_supply_lines(catalogue: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ trolley
+TEXT_COLUMNS = ["coffea", "varietal", "origin", "roasting", "dcafprocess", "barcode", "prodtype", "username",
+                "user_passw", "client_name", "client_surn1", "client_surn2", "client_email", "client_mobile",
+                "payment_type", "card_company", "card_holder"]
+
+
+def typed_trolley(trolley: DataFrame) -> DataFrame:
+    """The sales feed cleaned and parsed once: one typed row per raw row.
+
+    Text is cleaned (trailing blanks removed, blank as NULL) and dates, prices,
+    quantities, mobiles, card numbers, expiries and packaging are parsed. All
+    trolley-derived tables are projections of this frame, so a job that
+    stages it once never parses the feed twice.
+    """
+    pack_type, amount, unit = packaging_parts(clean("packaging"))
+    email, mobile = clean("client_email"), clean("client_mobile")
+    return trolley.select(
+        clean("product").alias("product"),
+        trimmed("product").alias("product_trimmed"),
+        *[clean(c).alias(c) for c in TEXT_COLUMNS],
+        pack_type.alias("pack_type"), unit.alias("pack_unit"), amount.alias("pack_amount"),
+        price(clean("base_price")).alias("price"),
+        timestamp_from_text(clean("reg_date"), clean("reg_time")).alias("reg_datetime"),
+        plain_int(mobile).alias("mobile"),
+        F.coalesce(email, mobile).alias("contact"),
+        timestamp_from_text(clean("orderdate"), clean("ordertime")).alias("orderdate"),
+        timestamp_from_text(clean("dliv_date"), clean("dliv_time")).alias("dliv_datetime"),
+        *[clean("bill_" + f).alias("bill_" + f) for f in ADDRESS_FIELDS],
+        *[clean("dliv_" + f).alias("dliv_" + f) for f in ADDRESS_FIELDS],
+        rounded_int(clean("quantity")).alias("quantity"),
+        timestamp_from_text(clean("payment_date"), clean("payment_time")).alias("pay_datetime"),
+        card_number(clean("card_number")).alias("card_num"),
+        card_expiry(clean("card_expiratn")).alias("card_expir"),
+    )
+
+
 def load_clients(trolley: DataFrame) -> DataFrame:
-    """Registered clients; preference is EMAIL with an e-mail, else SMS."""
-    email = clean("client_email")
+    """Registered clients; preference is EMAIL with an e-mail, else SMS (``trolley`` is typed)."""
     rows = trolley.select(
-        clean("username").alias("username"),
-        timestamp_from_text(clean("reg_date"), clean("reg_time")).alias("reg_datetime"),
-        clean("user_passw").alias("user_passw"),
-        clean("client_name").alias("name"),
-        clean("client_surn1").alias("surn1"),
-        clean("client_surn2").alias("surn2"),
-        email.alias("email"),
-        plain_int(clean("client_mobile")).alias("mobile"),
-        F.when(email.isNotNull(), F.lit("EMAIL")).otherwise(F.lit("SMS")).alias("preference"),
+        "username", "reg_datetime", "user_passw",
+        F.col("client_name").alias("name"), F.col("client_surn1").alias("surn1"),
+        F.col("client_surn2").alias("surn2"), F.col("client_email").alias("email"), "mobile",
+        F.when(F.col("client_email").isNotNull(), F.lit("EMAIL")).otherwise(F.lit("SMS")).alias("preference"),
         F.lit(0).alias("voucher"),
         null_ts().alias("voucher_exp"),
     ).where(F.col("username").isNotNull())
@@ -190,25 +212,20 @@ def load_posts(posts_raw: DataFrame, references: DataFrame) -> DataFrame:
 
 
 def load_orders_anonym(trolley: DataFrame) -> DataFrame:
-    """Guest order headers with contact and both addresses inline.
+    """Guest order headers with contact and both addresses inline (``trolley`` is typed).
 
     ``contact`` is the e-mail, else the mobile text; ``contact2`` is the mobile
     only when there is an e-mail.
     """
-    email = clean("client_email")
-    mobile = clean("client_mobile")
-    rows = trolley.select(
-        clean("username").alias("_username"),
-        timestamp_from_text(clean("orderdate"), clean("ordertime")).alias("orderdate"),
-        F.coalesce(email, mobile).alias("contact"),
-        F.when(email.isNotNull(), plain_int(mobile)).alias("contact2"),
-        timestamp_from_text(clean("dliv_date"), clean("dliv_time")).alias("dliv_datetime"),
-        clean("client_name").alias("name"),
-        clean("client_surn1").alias("surn1"),
-        clean("client_surn2").alias("surn2"),
-        *[clean("bill_" + f).alias("bill_" + f) for f in ADDRESS_FIELDS],
-        *[clean("dliv_" + f).alias("dliv_" + f) for f in ADDRESS_FIELDS],
-    ).where(F.col("_username").isNull()).drop("_username")
+    rows = trolley.where(F.col("username").isNull()).select(
+        "orderdate", "contact",
+        F.when(F.col("client_email").isNotNull(), F.col("mobile")).alias("contact2"),
+        "dliv_datetime",
+        F.col("client_name").alias("name"), F.col("client_surn1").alias("surn1"),
+        F.col("client_surn2").alias("surn2"),
+        *["bill_" + f for f in ADDRESS_FIELDS],
+        *["dliv_" + f for f in ADDRESS_FIELDS],
+    )
     return conform(rows.distinct(), "orders_anonym")
 
 
@@ -217,43 +234,37 @@ SALES_COLUMNS = ["channel", "buyer", "orderdate", "town", "country", "barcode",
 
 
 def sales_lines(trolley: DataFrame) -> DataFrame:
-    """De-duplicated sales lines of both channels from one scan of ``trolley``; see :func:`sales_line_rows`."""
+    """De-duplicated sales lines of both channels from one scan of the typed feed; see :func:`sales_line_rows`."""
     return sales_line_rows(trolley).distinct()
 
 
 def sales_line_rows(trolley: DataFrame) -> DataFrame:
-    """Sales lines of both channels, before de-duplication.
+    """Sales lines of both channels, before de-duplication (``trolley`` is typed).
 
     ``channel`` is ``client`` for rows with a username and ``guest`` otherwise;
     ``buyer`` is the username or the guest contact. Card details other than the
     number belong to guest lines only, so they are NULL on client lines before
     the distinct: identical lines collapse and quantities are never added.
     """
-    username = clean("username")
-    email = clean("client_email")
-    mobile = clean("client_mobile")
-    is_client = username.isNotNull()
+    is_client = F.col("username").isNotNull()
 
-    def guest_only(c: Column) -> Column:
-        return F.when(~is_client, c)
+    def guest_only(c: str) -> Column:
+        return F.when(~is_client, F.col(c))
 
-    rows = trolley.select(
+    return trolley.select(
         F.when(is_client, F.lit("client")).otherwise(F.lit("guest")).alias("channel"),
-        F.when(is_client, username).otherwise(F.coalesce(email, mobile)).alias("buyer"),
-        timestamp_from_text(clean("orderdate"), clean("ordertime")).alias("orderdate"),
-        clean("dliv_town").alias("town"),
-        clean("dliv_country").alias("country"),
-        clean("barcode").alias("barcode"),
-        price(clean("base_price")).alias("price"),
-        rounded_int(clean("quantity")).alias("quantity"),
-        clean("payment_type").alias("pay_type"),
-        timestamp_from_text(clean("payment_date"), clean("payment_time")).alias("pay_datetime"),
-        guest_only(clean("card_company")).alias("card_comp"),
-        card_number(clean("card_number")).alias("card_num"),
-        guest_only(clean("card_holder")).alias("card_holder"),
-        guest_only(card_expiry(clean("card_expiratn"))).alias("card_expir"),
+        F.when(is_client, F.col("username")).otherwise(F.col("contact")).alias("buyer"),
+        "orderdate",
+        F.col("dliv_town").alias("town"),
+        F.col("dliv_country").alias("country"),
+        "barcode", "price", "quantity",
+        F.col("payment_type").alias("pay_type"),
+        "pay_datetime",
+        guest_only("card_company").alias("card_comp"),
+        "card_num",
+        guest_only("card_holder").alias("card_holder"),
+        guest_only("card_expir").alias("card_expir"),
     )
-    return rows
 
 
 def client_lines(sales: DataFrame) -> DataFrame:
@@ -272,14 +283,12 @@ def lines_anonym(sales: DataFrame) -> DataFrame:
 
 
 def _address(trolley: DataFrame, prefix: str) -> DataFrame:
-    return trolley.select(
-        clean("username").alias("username"),
-        *[clean(prefix + f).alias(f) for f in ADDRESS_FIELDS],
-    ).where(F.col("username").isNotNull()).distinct()
+    return trolley.where(F.col("username").isNotNull()).select(
+        "username", *[F.col(prefix + f).alias(f) for f in ADDRESS_FIELDS]).distinct()
 
 
 def load_client_addresses(trolley: DataFrame) -> DataFrame:
-    """Billing addresses, then delivery addresses in towns a client does not hold yet.
+    """Billing addresses, then delivery addresses in towns a client does not hold yet (``trolley`` is typed).
 
     A delivery address is dropped when a billing address of the same client
     matches its (town, country); a NULL part on either side matches anything,
@@ -309,29 +318,18 @@ def load_client_addresses(trolley: DataFrame) -> DataFrame:
 
 
 def load_client_cards(trolley: DataFrame) -> DataFrame:
-    """Registered clients' cards that have a numeric card number."""
-    rows = trolley.select(
-        card_number(clean("card_number")).alias("cardnum"),
-        clean("username").alias("username"),
-        clean("card_company").alias("card_comp"),
-        clean("card_holder").alias("card_holder"),
-        card_expiry(clean("card_expiratn")).alias("card_expir"),
-    ).where(F.col("username").isNotNull() & F.col("cardnum").isNotNull())
+    """Registered clients' cards that have a numeric card number (``trolley`` is typed)."""
+    rows = trolley.where(F.col("username").isNotNull() & F.col("card_num").isNotNull()).select(
+        F.col("card_num").alias("cardnum"), "username", F.col("card_company").alias("card_comp"),
+        "card_holder", "card_expir")
     return conform(rows.distinct(), "client_cards")
 
 
 def load_orders_clients(trolley: DataFrame) -> DataFrame:
-    """Registered order headers; town and country are the delivery ones."""
-    rows = trolley.select(
-        timestamp_from_text(clean("orderdate"), clean("ordertime")).alias("orderdate"),
-        clean("username").alias("username"),
-        clean("dliv_town").alias("town"),
-        clean("dliv_country").alias("country"),
-        timestamp_from_text(clean("dliv_date"), clean("dliv_time")).alias("dliv_datetime"),
-        clean("bill_town").alias("bill_town"),
-        clean("bill_country").alias("bill_country"),
-        F.lit(0).alias("discount"),
-    ).where(F.col("username").isNotNull())
+    """Registered order headers; town and country are the delivery ones (``trolley`` is typed)."""
+    rows = trolley.where(F.col("username").isNotNull()).select(
+        "orderdate", "username", F.col("dliv_town").alias("town"), F.col("dliv_country").alias("country"),
+        "dliv_datetime", "bill_town", "bill_country", F.lit(0).alias("discount"))
     return conform(rows.distinct(), "orders_clients")
 
 
@@ -339,9 +337,10 @@ def load_model(catalogue: DataFrame, trolley: DataFrame, posts_raw: DataFrame,
                replacements: DataFrame) -> dict[str, DataFrame]:
     """All 16 tables of the model as lazy DataFrames, in parent-first order.
 
-    ``replacements`` is taken as its distinct rows and ``anonyposts`` starts
-    empty. The extra entry ``sales_lines`` holds both line tables in one
-    shape, built from a single pass over the feed, for reports that read both.
+    ``trolley`` is the typed sales feed (:func:`typed_trolley`). ``replacements``
+    is taken as its distinct rows and ``anonyposts`` starts empty. The extra
+    entry ``sales_lines`` holds both line tables in one shape, built from a
+    single pass over the feed, for reports that read both.
     """
     spark = catalogue.sparkSession
     references = load_references(catalogue, trolley)

@@ -179,13 +179,34 @@ def audit_widths(model: dict[str, DataFrame]) -> DataFrame:
     return _union(model["references"].sparkSession, parts)
 
 
-AUDITS = [audit_keys, audit_not_null, audit_foreign_keys, audit_composite_keys, audit_code_domains,
-          audit_score_range, audit_client_contact, audit_card_payments, audit_widths]
+def _row_level_rules(table: str, schema: StructType) -> list[tuple[str, Column]]:
+    """Every row-level rule of one table: required columns, codes, scores, contact, cards and widths."""
+    cols = list(dict.fromkeys(PRIMARY_KEYS[table] + REQUIRED_COLUMNS.get(table, [])))
+    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in cols]
+    rules += [(f"domain:{c}", F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
+              for t, c, allowed in CODE_DOMAINS if t == table]
+    if table in ("posts", "anonyposts"):
+        rules.append(("score_range", (F.col("score") < 0) | (F.col("score") > 5)))
+    if table == "clients":
+        rules.append(("contact", F.col("email").isNull() & F.col("mobile").isNull()))
+    is_card = F.upper(F.col("pay_type")) == F.lit("CREDIT CARD")
+    if table == "client_lines":
+        rules.append(("card_payment", is_card & F.col("cardnum").isNull()))
+    if table == "lines_anonym":
+        rules.append(("card_payment", is_card & (F.col("card_comp").isNull() | F.col("card_num").isNull()
+                                                 | F.col("card_holder").isNull() | F.col("card_expir").isNull())))
+    return rules + _width_rules(table, schema)
 
 
 def audit_snapshot(model: dict[str, DataFrame]) -> DataFrame:
-    """Every audit over the model in one job; each violation appears once."""
-    return reduce(DataFrame.unionByName, [a(model) for a in AUDITS])
+    """Every audit over the model in one job; each violation appears once.
+
+    All row-level rules of a table are checked in a single scan of it; keys
+    and foreign keys add one aggregate or anti-join each.
+    """
+    spark = model["references"].sparkSession
+    row_level = [_row_rules(t, model[t], _row_level_rules(t, MODEL_SCHEMAS[t])) for t in MODEL_TABLES]
+    return _union(spark, [audit_keys(model), audit_foreign_keys(model), audit_composite_keys(model), *row_level])
 
 
 def profile_tables(model: dict[str, DataFrame]) -> DataFrame:

@@ -29,7 +29,7 @@ from roastline.functions.parse import month_label
 from roastline.operators.common import (
     DEFAULT_SALT_BUCKETS, as_double_mean, desc_key, exact_share_above, salted_join, top_per_group,
 )
-from roastline.operators.sales import unified_lines
+from roastline.operators.sales import lines_between, unified_lines
 
 MONEY_OUT = "decimal(38,2)"
 
@@ -105,7 +105,7 @@ def monthly_bestsellers(model: dict[str, DataFrame], as_of: str | datetime,
     for the benefit. Ties go to the lowest barcode. Newest month first.
     """
     start = add_months(day_start(as_timestamp(as_of)), -12)
-    lines = unified_lines(model).where(F.col("orderdate") >= ts_literal(start))
+    lines = lines_between(model, lo=start)
     per_month = _item_month_sales(lines, [month_label("orderdate").alias("sale_period"), F.col("barcode")])
     counted = _counted(per_month, item_supply(model), count_once)
     payload = ["best_selling_reference", "number_of_purchases", "units_sold", "total_income", "total_benefit"]
@@ -127,7 +127,7 @@ def period_bestseller(model: dict[str, DataFrame], as_of: str | datetime, months
     """
     ts = as_timestamp(as_of)
     lo, hi = month_start(add_months(ts, -months)), month_start(ts)
-    lines = unified_lines(model).where((F.col("orderdate") >= ts_literal(lo)) & (F.col("orderdate") < ts_literal(hi)))
+    lines = lines_between(model, lo, hi, hi_inclusive=False)
     per_item = _item_month_sales(lines, [F.col("barcode")])
     counted = _counted(per_item, item_supply(model), count_once)
     payload = ["best_selling_reference", "units_sold", "total_income", "total_benefit"]
@@ -183,8 +183,8 @@ def _paired(p: str, value_client: str, value_guest: str) -> Column:
 
 
 def _pair_units_in_window(lines: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
-    """Per (barcode, country): units and income credited when only in-window lines pair up."""
-    sums = _with_item_totals(_channel_country_sums(lines.where(_in_window(lo, hi))), [""])
+    """Per (barcode, country): units and income credited when the (in-window) ``lines`` pair up."""
+    sums = _with_item_totals(_channel_country_sums(lines), [""])
     both = (F.col("n_b") > 0) & (F.col("m_b") > 0)
     return sums.select(
         "barcode", "country",
@@ -194,7 +194,7 @@ def _pair_units_in_window(lines: DataFrame, lo: datetime, hi: datetime) -> DataF
 
 
 def _buyer_targets(lines: DataFrame, lo: datetime, hi: datetime, buckets: int) -> DataFrame:
-    """Distinct (barcode, country, channel, buyer) credited when in-window lines pair up.
+    """Distinct (barcode, country, channel, buyer) credited when the (in-window) ``lines`` pair up.
 
     A client line goes to its own country; with no country, to every guest
     country of the item (or NULL when the item has no guest line). A guest
@@ -203,7 +203,7 @@ def _buyer_targets(lines: DataFrame, lo: datetime, hi: datetime, buckets: int) -
     when some client line of the item has no country. The expansion of guest
     contacts over client countries is salted by contact.
     """
-    win = lines.where(_in_window(lo, hi))
+    win = lines
     client = win.where(F.col("channel") == "client").select("barcode", "country", "buyer").distinct()
     guest = win.where(F.col("channel") == "guest").select("barcode", "country", "buyer").distinct()
     client_countries = client.where(F.col("country").isNotNull()).select("barcode", "country").distinct()
@@ -253,7 +253,7 @@ def country_varietal_sales(model: dict[str, DataFrame], as_of: str | datetime, c
     to its own delivery country.
     """
     lo, hi = last_year_window(as_of)
-    lines = unified_lines(model)
+    lines = lines_between(model, lo, hi)
     pairs = varietal_items(model)
     if count_once:
         return _country_varietal_sales_once(lines, pairs, lo, hi, salt_buckets)
@@ -306,14 +306,14 @@ def varietal_reach(model: dict[str, DataFrame], as_of: str | datetime, count_onc
     line once in its own country. The 1% test is exact integer arithmetic.
     """
     lo, hi = last_year_window(as_of)
-    lines = unified_lines(model)
     pairs = varietal_items(model)
     if count_once:
-        win = lines.where(_in_window(lo, hi))
+        win = lines_between(model, lo, hi)
         per_item = win.groupBy("barcode", "country").agg(F.sum(_q()).alias("units"))
         per_country = per_item.join(pairs.select("barcode", "varietal").distinct(), "barcode").groupBy(
             "varietal", "country").agg(F.sum("units").alias("units"))
     else:
+        lines = unified_lines(model)
         outside = ~_in_window(lo, hi) | F.col("orderdate").isNull()
         both_sums = _channel_country_sums_split(lines, outside)
         t = _with_item_totals(both_sums, ["", "o_"])
@@ -375,7 +375,7 @@ def varietal_line_quantity(model: dict[str, DataFrame], as_of: str | datetime, c
     established geographic report averages it.
     """
     lo, hi = last_year_window(as_of)
-    win = unified_lines(model).where(_in_window(lo, hi))
+    win = lines_between(model, lo, hi)
     per_item = win.groupBy("barcode").agg(F.count(F.lit(1)).alias("n"), F.sum(_q()).alias("q"))
     pairs = varietal_items(model)
     weight = F.lit(1) if count_once else F.col("n_pairs")

@@ -34,6 +34,29 @@ def unified_lines(model: dict[str, DataFrame]) -> DataFrame:
     return client.unionByName(guest).select(*SALES_COLUMNS)
 
 
+def lines_between(model: dict[str, DataFrame], lo=None, hi=None, hi_inclusive: bool = True) -> DataFrame:
+    """Lines with ``lo <= orderdate`` and ``orderdate <= hi`` (or ``< hi``); either bound may be omitted.
+
+    When the lines carry the ``order_month`` partition column of a published
+    snapshot, the same bounds are applied to it as well, so only the months
+    of the window are read.
+    """
+    from roastline.functions.dates import ts_literal
+    lines = unified_lines(model)
+    od = F.col("orderdate")
+    cond = F.lit(True)
+    month_cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (od >= ts_literal(lo))
+        month_cond = month_cond & (F.col("order_month") >= F.lit(lo.strftime("%Y-%m")))
+    if hi is not None:
+        cond = cond & ((od <= ts_literal(hi)) if hi_inclusive else (od < ts_literal(hi)))
+        month_cond = month_cond & (F.col("order_month") <= F.lit(hi.strftime("%Y-%m")))
+    if "order_month" in lines.columns:
+        cond = month_cond & cond
+    return lines.where(cond)
+
+
 def sales_lines_unified(model: dict[str, DataFrame]) -> DataFrame:
     """Every client and guest line, kept as loaded, in one shape."""
     return unified_lines(model).select(*UNIFIED_COLUMNS)

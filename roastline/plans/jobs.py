@@ -1,9 +1,11 @@
 """Jobs of the library, one per query, each a function of ``(spark, base_dir)``.
 
 ``base_dir`` holds the feeds as Parquet: ``catalogue``, ``trolley``,
-``posts``, ``replacements`` and ``client_deletions``. Every job builds the
-model lazily from the feeds, so Catalyst prunes each feed to the columns the
-job needs and pushes filters down; nothing is collected to the driver.
+``posts``, ``replacements`` and ``client_deletions``. The ``load_*`` jobs
+build their table lazily from the feeds (Catalyst prunes each feed to the
+columns the table needs). Reports, audits and operations read the published
+snapshot of the model (:func:`publish_load`), which is written once per input
+and reused by every later job; nothing is collected to the driver.
 
 Reports need a reporting instant. It is read from the session setting
 ``roastline.as_of`` (``yyyy-MM-dd HH:mm:ss``) and defaults to
@@ -13,8 +15,8 @@ Reports need a reporting instant. It is read from the session setting
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from roastline.functions.parse import month_label
 from roastline.operators import approx as A
 from roastline.operators import clients as C
 from roastline.operators import load as L
@@ -24,7 +26,7 @@ from roastline.operators import reports as R
 from roastline.operators import sales as SL
 from roastline.plans.publish import input_version, store
 from roastline.schema import MODEL_TABLES
-from roastline.sources.staging import read_client_deletions, read_replacements, read_staging
+from roastline.sources.staging import read_client_deletions, read_replacements, read_staging, spread
 
 AS_OF_SETTING = "roastline.as_of"
 # Reporting instant used when the session sets none: noon on the first day
@@ -36,20 +38,15 @@ def report_as_of(spark: SparkSession) -> str:
     return spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF)
 
 
-def feeds(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The raw feeds, read with their declared schemas."""
-    return {
-        "catalogue": read_staging(spark, base_dir, "catalogue"),
-        "trolley": read_staging(spark, base_dir, "trolley"),
-        "posts": read_staging(spark, base_dir, "posts"),
-        "replacements": read_replacements(spark, base_dir),
-    }
+def trolley(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales feed, typed (cleaned and parsed) lazily."""
+    return L.typed_trolley(spread(read_staging(spark, base_dir, "trolley")))
 
 
 def model(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The 16-table model (plus ``sales_lines``), built lazily from the feeds."""
-    f = feeds(spark, base_dir)
-    return L.load_model(f["catalogue"], f["trolley"], f["posts"], f["replacements"])
+    return L.load_model(read_staging(spark, base_dir, "catalogue"), trolley(spark, base_dir),
+                        read_staging(spark, base_dir, "posts"), read_replacements(spark, base_dir))
 
 
 # ------------------------------------------------------------------ loads
@@ -62,11 +59,11 @@ def load_origins(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.load_products(read_staging(spark, base_dir, "catalogue"), read_staging(spark, base_dir, "trolley"))
+    return L.load_products(read_staging(spark, base_dir, "catalogue"), trolley(spark, base_dir))
 
 
 def load_references(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.load_references(read_staging(spark, base_dir, "catalogue"), read_staging(spark, base_dir, "trolley"))
+    return L.load_references(read_staging(spark, base_dir, "catalogue"), trolley(spark, base_dir))
 
 
 def load_providers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +75,7 @@ def load_supply_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_clients(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.load_clients(read_staging(spark, base_dir, "trolley"))
+    return L.load_clients(trolley(spark, base_dir))
 
 
 def load_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,109 +84,112 @@ def load_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_orders_anonym(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.load_orders_anonym(read_staging(spark, base_dir, "trolley"))
+    return L.load_orders_anonym(trolley(spark, base_dir))
 
 
 def load_lines_anonym(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.lines_anonym(L.sales_lines(read_staging(spark, base_dir, "trolley")))
+    return L.lines_anonym(L.sales_lines(trolley(spark, base_dir)))
 
 
 def load_client_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.load_client_addresses(read_staging(spark, base_dir, "trolley"))
+    return L.load_client_addresses(trolley(spark, base_dir))
 
 
 def load_client_cards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.load_client_cards(read_staging(spark, base_dir, "trolley"))
+    return L.load_client_cards(trolley(spark, base_dir))
 
 
 def load_orders_clients(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.load_orders_clients(read_staging(spark, base_dir, "trolley"))
+    return L.load_orders_clients(trolley(spark, base_dir))
 
 
 def load_client_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.client_lines(L.sales_lines(read_staging(spark, base_dir, "trolley")))
+    return L.client_lines(L.sales_lines(trolley(spark, base_dir)))
 
 
 # ------------------------------------------------------------------ sales
 def sales_lines_unified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SL.sales_lines_unified({"sales_lines": L.sales_lines(read_staging(spark, base_dir, "trolley"))})
+    return SL.sales_lines_unified(loaded(spark, base_dir))
 
 
 def item_sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SL.item_sales_totals({"sales_lines": L.sales_lines(read_staging(spark, base_dir, "trolley"))})
+    return SL.item_sales_totals(loaded(spark, base_dir))
 
 
 def country_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SL.country_monthly_sales({"sales_lines": L.sales_lines(read_staging(spark, base_dir, "trolley"))})
+    return SL.country_monthly_sales(loaded(spark, base_dir))
 
 
 def client_purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SL.client_purchase_summary(model(spark, base_dir))
+    return SL.client_purchase_summary(loaded(spark, base_dir))
 
 
 def catalogue_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SL.catalogue_distinct_counts(model(spark, base_dir))
+    return SL.catalogue_distinct_counts(loaded(spark, base_dir))
 
 
 # ---------------------------------------------------------------- reports
 def monthly_bestsellers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.monthly_bestsellers(model(spark, base_dir), report_as_of(spark))
+    return R.monthly_bestsellers(loaded(spark, base_dir), report_as_of(spark))
 
 
 def monthly_bestsellers_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.monthly_bestsellers(model(spark, base_dir), report_as_of(spark), count_once=True)
+    return R.monthly_bestsellers(loaded(spark, base_dir), report_as_of(spark), count_once=True)
 
 
 def period_bestseller(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.period_bestseller(model(spark, base_dir), report_as_of(spark))
+    return R.period_bestseller(loaded(spark, base_dir), report_as_of(spark))
 
 
 def period_bestseller_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.period_bestseller(model(spark, base_dir), report_as_of(spark), count_once=True)
+    return R.period_bestseller(loaded(spark, base_dir), report_as_of(spark), count_once=True)
 
 
 def country_varietal_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.country_varietal_sales(model(spark, base_dir), report_as_of(spark))
+    return R.country_varietal_sales(loaded(spark, base_dir), report_as_of(spark))
 
 
 def country_varietal_sales_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.country_varietal_sales(model(spark, base_dir), report_as_of(spark), count_once=True)
+    return R.country_varietal_sales(loaded(spark, base_dir), report_as_of(spark), count_once=True)
 
 
 def varietal_reach(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.varietal_reach(model(spark, base_dir), report_as_of(spark))
+    return R.varietal_reach(loaded(spark, base_dir), report_as_of(spark))
 
 
 def varietal_reach_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.varietal_reach(model(spark, base_dir), report_as_of(spark), count_once=True)
+    return R.varietal_reach(loaded(spark, base_dir), report_as_of(spark), count_once=True)
 
 
 def geographic_bestsellers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.geographic_bestsellers(model(spark, base_dir), report_as_of(spark))
+    return R.geographic_bestsellers(loaded(spark, base_dir), report_as_of(spark))
 
 
 def geographic_bestsellers_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.geographic_bestsellers(model(spark, base_dir), report_as_of(spark), count_once=True)
+    return R.geographic_bestsellers(loaded(spark, base_dir), report_as_of(spark), count_once=True)
 
 
 def varietal_trademarks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.varietal_trademarks(model(spark, base_dir))
+    return R.varietal_trademarks(loaded(spark, base_dir))
 
 
 def varietal_line_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.varietal_line_quantity(model(spark, base_dir), report_as_of(spark), count_once=True)
+    return R.varietal_line_quantity(loaded(spark, base_dir), report_as_of(spark), count_once=True)
 
 
 # ----------------------------------------------------------- snapshots
 AUDIT_TABLE = "audit_violations"
+STAGED_TROLLEY = "staged_trolley"
 FAILED_AUDIT_MARK = "_FAILED_AUDIT"
 
 
 def publish_load(spark: SparkSession, base_dir: str) -> str:
     """Load the feeds into the 16-table model and publish it as one snapshot.
 
-    Both line tables are derived from one written ``sales_lines`` table, so
-    the sales feed is cleaned and de-duplicated once. After the tables are
+    The sales feed is parsed once into a staged typed copy, every
+    feed-derived table is projected from it, and both line tables come from
+    one written ``sales_lines`` table (partitioned by channel and order month,
+    so report windows read only their months). After the tables are
     written, every audit runs over the written tables; the violations are
     written beside them and a failing snapshot is flagged. A stopped run is
     resumed table by table. Returns the snapshot version.
@@ -198,13 +198,16 @@ def publish_load(spark: SparkSession, base_dir: str) -> str:
     st = store(spark)
     if st.is_published(version):
         return version
-    m = model(spark, base_dir)
-    st.write_table(version, "sales_lines", m["sales_lines"], partition_by=["channel"])
+    st.write_table(version, STAGED_TROLLEY, trolley(spark, base_dir))
+    staged = st.read(version, STAGED_TROLLEY)
+    m = L.load_model(read_staging(spark, base_dir, "catalogue"), staged, read_staging(spark, base_dir, "posts"),
+                     read_replacements(spark, base_dir))
+    st.write_table(version, "sales_lines", m["sales_lines"].withColumn("order_month", month_label("orderdate")),
+                   partition_by=["channel", "order_month"])
     sales = st.read(version, "sales_lines")
     m["client_lines"] = L.client_lines(sales)
     m["lines_anonym"] = L.lines_anonym(sales)
-    for table in MODEL_TABLES:
-        st.write_table(version, table, m[table])
+    st.write_tables(version, {t: m[t] for t in MODEL_TABLES})
     written = st.read_all(version, MODEL_TABLES)
     st.write_table(version, AUDIT_TABLE, Q.audit_snapshot(written))
     if st.read(version, AUDIT_TABLE).limit(1).count() > 0:
@@ -218,7 +221,7 @@ def loaded(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     version = publish_load(spark, base_dir)
     st = store(spark)
     tables = st.read_all(version, MODEL_TABLES)
-    tables["sales_lines"] = st.read(version, "sales_lines").select(*L.SALES_COLUMNS)
+    tables["sales_lines"] = st.read(version, "sales_lines").select(*L.SALES_COLUMNS, "order_month")
     return tables
 
 
@@ -262,39 +265,39 @@ def staging_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- providers
 def low_stock_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.low_stock_items(model(spark, base_dir))
+    return P.low_stock_items(loaded(spark, base_dir))
 
 
 def item_providers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.item_providers(model(spark, base_dir))
+    return P.item_providers(loaded(spark, base_dir))
 
 
 def item_cost_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.item_cost_range(model(spark, base_dir))
+    return P.item_cost_range(loaded(spark, base_dir))
 
 
 def replacement_delivery_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.replacement_delivery_days(model(spark, base_dir))
+    return P.replacement_delivery_days(loaded(spark, base_dir))
 
 
 def provider_monthly_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.provider_monthly_delivery(model(spark, base_dir))
+    return P.provider_monthly_delivery(loaded(spark, base_dir))
 
 
 def unordered_low_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.unordered_low_stock(model(spark, base_dir))
+    return P.unordered_low_stock(loaded(spark, base_dir))
 
 
 def provider_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.provider_order_summary(model(spark, base_dir), report_as_of(spark))
+    return P.provider_order_summary(loaded(spark, base_dir), report_as_of(spark))
 
 
 def provider_cost_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.provider_cost_comparison(model(spark, base_dir))
+    return P.provider_cost_comparison(loaded(spark, base_dir))
 
 
 def provider_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.provider_report_lines(model(spark, base_dir), report_as_of(spark))
+    return P.provider_report_lines(loaded(spark, base_dir), report_as_of(spark))
 
 
 def place_replacement_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -364,16 +367,16 @@ def endorse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def guest_client_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.guest_client_matches(model(spark, base_dir))
+    return C.guest_client_matches(loaded(spark, base_dir))
 
 
 def product_review_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.product_review_summary(model(spark, base_dir))
+    return C.product_review_summary(loaded(spark, base_dir))
 
 
 # ------------------------------------------------------------------ approx
 def approx_country_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.approx_country_buyers({"sales_lines": L.sales_lines(read_staging(spark, base_dir, "trolley"))})
+    return A.approx_country_buyers(loaded(spark, base_dir))
 
 
 def approx_delivery_day_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,7 +384,7 @@ def approx_delivery_day_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def frequent_items_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.frequent_items_approx({"sales_lines": L.sales_lines(read_staging(spark, base_dir, "trolley"))})
+    return A.frequent_items_approx(loaded(spark, base_dir))
 
 
 # ---------------------------------------------------------------- streams

@@ -10,10 +10,15 @@ overwritten, so a restart resumes without duplicating rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 MARKER = "_PUBLISHED"
+# Independent tables of a snapshot are written by concurrent Spark jobs; the
+# scheduler interleaves their tasks, so small tables do not wait for big ones.
+WRITE_THREADS = 6
 COUNTS_TABLE = "_counts"
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType(), False),
                             StructField("n_rows", LongType(), False)])
@@ -64,6 +69,15 @@ class SnapshotStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
+    def write_tables(self, version: str, tables: dict[str, DataFrame],
+                     partition_by: dict[str, list[str]] | None = None) -> None:
+        """Write several tables of a snapshot concurrently (each skipped when already complete)."""
+        parts = partition_by or {}
+        with ThreadPoolExecutor(WRITE_THREADS) as pool:
+            futures = [pool.submit(self.write_table, version, name, df, parts.get(name)) for name, df in tables.items()]
+            for f in futures:
+                f.result()
+
     def publish(self, version: str, tables: dict[str, DataFrame],
                 extra: dict[str, DataFrame] | None = None) -> DataFrame:
         """Write all tables, record their row counts, then write the marker.
@@ -72,11 +86,10 @@ class SnapshotStore:
         the model tables but are not counted as part of it. Returns the counts.
         """
         if not self.is_published(version):
-            for name, df in tables.items():
-                self.write_table(version, name, df)
-            for name, df in (extra or {}).items():
-                self.write_table(version, name, df)
-            counts = [(name, self.read(version, name).count()) for name in tables]
+            self.write_tables(version, {**tables, **(extra or {})})
+            with ThreadPoolExecutor(WRITE_THREADS) as pool:
+                sizes = list(pool.map(lambda n: self.read(version, n).count(), list(tables)))
+            counts = list(zip(tables, sizes))
             self.write_table(version, COUNTS_TABLE,
                              self.spark.createDataFrame(counts, COUNTS_SCHEMA).coalesce(1))
             self._touch(f"{self.root}/{version}/{MARKER}")

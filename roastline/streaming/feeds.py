@@ -26,7 +26,7 @@ def sales_lines_stream(trolley_stream: DataFrame) -> DataFrame:
     line's columns and kept in the checkpoint, so a repeated row in a later
     batch is dropped and a late row is never lost.
     """
-    return L.sales_line_rows(trolley_stream).dropDuplicates()
+    return L.sales_line_rows(L.typed_trolley(trolley_stream)).dropDuplicates()
 
 
 def start_sales_ingest(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,3 +79,19 @@ def rank_within_key(df: DataFrame, key: str, order: list[str], partitions: int |
     ).drop("_n")
     return local.join(offsets, [key, "_pid"]).withColumn(
         "pos", (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a stage that several branches of a job read, once.
+
+    Catalyst pushes each consumer's filters into a shared subplan, so the
+    copies diverge and Spark would recompute (and rescan) it per consumer.
+    Writing it once as a table in the cluster's shared checkpoint folder and
+    reading it back also cuts the lineage, so a lost executor does not force
+    the stage to be recomputed.
+    """
+    from roastline.session import checkpoint_dir
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/roastline-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -20,6 +20,7 @@ the map side, so a hot item or country never lands whole in one task.
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from roastline.functions.dates import add_months, as_timestamp, day_start, month_start, ts_literal, year_start
 from roastline.functions.parse import month_label
 from roastline.operators.common import (
-    DEFAULT_SALT_BUCKETS, as_double_mean, desc_key, exact_share_above, salted_join, top_per_group,
+    DEFAULT_SALT_BUCKETS, as_double_mean, desc_key, exact_share_above, materialize, salted_join, top_per_group,
 )
 from roastline.operators.sales import lines_between, unified_lines
 
@@ -159,6 +160,12 @@ def _channel_country_sums(lines: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
+def _item_buyers(lines: DataFrame) -> DataFrame:
+    """Distinct (barcode, country, channel, buyer) of ``lines``; built identically wherever it is
+    needed, so Spark computes it once per query and reuses the exchange."""
+    return lines.select("barcode", "country", "channel", "buyer").distinct()
+
+
 def _with_item_totals(per_country: DataFrame, prefixes: list[str]) -> DataFrame:
     """Add per-barcode totals (suffix ``_b``) and the NULL-country client sums (suffix ``0``)."""
     w = Window.partitionBy("barcode")
@@ -182,9 +189,27 @@ def _paired(p: str, value_client: str, value_guest: str) -> Column:
     return own + from_unknown
 
 
-def _pair_units_in_window(lines: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
-    """Per (barcode, country): units and income credited when the (in-window) ``lines`` pair up."""
-    sums = _with_item_totals(_channel_country_sums(lines), [""])
+class WindowParts(NamedTuple):
+    """The two aggregates of last year's lines that every geographic figure is derived from."""
+
+    sums: DataFrame    # per (barcode, country): client n/U/I and guest m/V/J
+    buyers: DataFrame  # distinct (barcode, country, channel, buyer)
+
+
+def window_parts(model: dict[str, DataFrame], as_of: str | datetime, shared: bool = True) -> WindowParts:
+    """Aggregate last calendar year's lines once; with ``shared`` both parts are materialized,
+    so the report's many branches read them instead of rescanning the lines."""
+    lo, hi = last_year_window(as_of)
+    lines = lines_between(model, lo, hi)
+    sums, buyers = _channel_country_sums(lines), _item_buyers(lines)
+    if shared:
+        sums, buyers = materialize(sums), materialize(buyers)
+    return WindowParts(sums, buyers)
+
+
+def _pair_units_in_window(window_sums: DataFrame) -> DataFrame:
+    """Per (barcode, country): units and income credited when the in-window lines pair up."""
+    sums = _with_item_totals(window_sums, [""])
     both = (F.col("n_b") > 0) & (F.col("m_b") > 0)
     return sums.select(
         "barcode", "country",
@@ -193,8 +218,8 @@ def _pair_units_in_window(lines: DataFrame, lo: datetime, hi: datetime) -> DataF
     )
 
 
-def _buyer_targets(lines: DataFrame, lo: datetime, hi: datetime, buckets: int) -> DataFrame:
-    """Distinct (barcode, country, channel, buyer) credited when the (in-window) ``lines`` pair up.
+def _buyer_targets(parts: WindowParts, buckets: int) -> DataFrame:
+    """Distinct (barcode, country, channel, buyer) credited when the in-window lines pair up.
 
     A client line goes to its own country; with no country, to every guest
     country of the item (or NULL when the item has no guest line). A guest
@@ -203,15 +228,14 @@ def _buyer_targets(lines: DataFrame, lo: datetime, hi: datetime, buckets: int) -
     when some client line of the item has no country. The expansion of guest
     contacts over client countries is salted by contact.
     """
-    win = lines
-    client = win.where(F.col("channel") == "client").select("barcode", "country", "buyer").distinct()
-    guest = win.where(F.col("channel") == "guest").select("barcode", "country", "buyer").distinct()
+    buyers = parts.buyers
+    client = buyers.where(F.col("channel") == "client").drop("channel")
+    guest = buyers.where(F.col("channel") == "guest").drop("channel")
     client_countries = client.where(F.col("country").isNotNull()).select("barcode", "country").distinct()
     guest_countries = guest.select("barcode", "country").distinct()
-    item_flags = win.groupBy("barcode").agg(
-        F.count_if(F.col("channel") == "client").alias("n_b"),
-        F.count_if(F.col("channel") == "guest").alias("m_b"),
-        F.count_if((F.col("channel") == "client") & F.col("country").isNull()).alias("n0_b"))
+    item_flags = parts.sums.groupBy("barcode").agg(
+        F.sum("n").alias("n_b"), F.sum("m").alias("m_b"),
+        F.sum(F.when(F.col("country").isNull(), F.col("n")).otherwise(0)).alias("n0_b"))
 
     users_known = client.where(F.col("country").isNotNull())
     users_unknown = client.where(F.col("country").isNull()).drop("country").join(item_flags, "barcode")
@@ -242,7 +266,7 @@ def _rank_in_country(df: DataFrame) -> DataFrame:
 
 
 def country_varietal_sales(model: dict[str, DataFrame], as_of: str | datetime, count_once: bool = False,
-                           salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                           salt_buckets: int = DEFAULT_SALT_BUCKETS, parts: WindowParts | None = None) -> DataFrame:
     """Buyers, units, income and rank of each varietal in each country, last calendar year.
 
     By default this reproduces the established report, which pairs every
@@ -252,17 +276,16 @@ def country_varietal_sales(model: dict[str, DataFrame], as_of: str | datetime, c
     sides, so totals are inflated. ``count_once=True`` credits every line once
     to its own delivery country.
     """
-    lo, hi = last_year_window(as_of)
-    lines = lines_between(model, lo, hi)
+    parts = parts or window_parts(model, as_of)
     pairs = varietal_items(model)
     if count_once:
-        return _country_varietal_sales_once(lines, pairs, lo, hi, salt_buckets)
+        return _country_varietal_sales_once(parts, pairs, salt_buckets)
 
-    per_item = _pair_units_in_window(lines, lo, hi)
+    per_item = _pair_units_in_window(parts.sums)
     sums = per_item.join(pairs, "barcode").groupBy("country", "varietal").agg(
         F.sum(F.col("units") * F.col("n_pairs")).alias("total_units_sold"),
         F.sum(F.col("income") * F.col("n_pairs")).alias("total_income"))
-    targets = _buyer_targets(lines, lo, hi, salt_buckets)
+    targets = _buyer_targets(parts, salt_buckets)
     item_varietals = pairs.select("barcode", "varietal")
     buyers = salted_join(targets, item_varietals, ["barcode"], F.col("buyer"), salt_buckets).groupBy(
         "country", "varietal").agg(F.count_distinct("channel", "buyer").alias("total_buyers"))
@@ -276,15 +299,13 @@ def country_varietal_sales(model: dict[str, DataFrame], as_of: str | datetime, c
         F.col("rn").cast("int"))
 
 
-def _country_varietal_sales_once(lines: DataFrame, pairs: DataFrame, lo: datetime, hi: datetime,
-                                 buckets: int) -> DataFrame:
-    win = lines.where(_in_window(lo, hi) & F.col("country").isNotNull())
+def _country_varietal_sales_once(parts: WindowParts, pairs: DataFrame, buckets: int) -> DataFrame:
     item_varietals = pairs.select("barcode", "varietal").distinct()
-    per_item = win.groupBy("barcode", "country").agg(
-        F.sum(_q()).alias("units"), F.sum(_income()).alias("income"))
+    per_item = parts.sums.where(F.col("country").isNotNull()).select(
+        "barcode", "country", (F.col("U") + F.col("V")).alias("units"), (F.col("I") + F.col("J")).alias("income"))
     sums = per_item.join(item_varietals, "barcode").groupBy("country", "varietal").agg(
         F.sum("units").alias("total_units_sold"), F.sum("income").alias("total_income"))
-    buyers_per_item = win.where(F.col("buyer").isNotNull()).select("barcode", "country", "channel", "buyer").distinct()
+    buyers_per_item = parts.buyers.where(F.col("country").isNotNull() & F.col("buyer").isNotNull())
     buyers = salted_join(buyers_per_item, item_varietals, ["barcode"], F.col("buyer"), buckets).groupBy(
         "country", "varietal").agg(F.count_distinct("channel", "buyer").alias("total_buyers"))
     joined = sums.join(buyers, ["country", "varietal"], "left").withColumn(
@@ -295,7 +316,8 @@ def _country_varietal_sales_once(lines: DataFrame, pairs: DataFrame, lo: datetim
         F.col("rn").cast("int"))
 
 
-def varietal_reach(model: dict[str, DataFrame], as_of: str | datetime, count_once: bool = False) -> DataFrame:
+def varietal_reach(model: dict[str, DataFrame], as_of: str | datetime, count_once: bool = False,
+                   parts: WindowParts | None = None) -> DataFrame:
     """Per varietal: units sold last year and how many countries bought more than 1% of them.
 
     By default this reproduces the established count, which pairs registered
@@ -308,8 +330,8 @@ def varietal_reach(model: dict[str, DataFrame], as_of: str | datetime, count_onc
     lo, hi = last_year_window(as_of)
     pairs = varietal_items(model)
     if count_once:
-        win = lines_between(model, lo, hi)
-        per_item = win.groupBy("barcode", "country").agg(F.sum(_q()).alias("units"))
+        window_sums = parts.sums if parts else _channel_country_sums(lines_between(model, lo, hi))
+        per_item = window_sums.select("barcode", "country", (F.col("U") + F.col("V")).alias("units"))
         per_country = per_item.join(pairs.select("barcode", "varietal").distinct(), "barcode").groupBy(
             "varietal", "country").agg(F.sum("units").alias("units"))
     else:
@@ -367,7 +389,8 @@ def varietal_trademarks(model: dict[str, DataFrame]) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("product")), ", ").alias("trademarks"))
 
 
-def varietal_line_quantity(model: dict[str, DataFrame], as_of: str | datetime, count_once: bool = True) -> DataFrame:
+def varietal_line_quantity(model: dict[str, DataFrame], as_of: str | datetime, count_once: bool = True,
+                           parts: WindowParts | None = None) -> DataFrame:
     """Lines and mean quantity per varietal over last calendar year (NULL quantity as 0).
 
     With ``count_once`` a line counts once for every distinct varietal of its
@@ -375,8 +398,9 @@ def varietal_line_quantity(model: dict[str, DataFrame], as_of: str | datetime, c
     established geographic report averages it.
     """
     lo, hi = last_year_window(as_of)
-    win = lines_between(model, lo, hi)
-    per_item = win.groupBy("barcode").agg(F.count(F.lit(1)).alias("n"), F.sum(_q()).alias("q"))
+    window_sums = parts.sums if parts else _channel_country_sums(lines_between(model, lo, hi))
+    per_item = window_sums.groupBy("barcode").agg(
+        F.sum(F.col("n") + F.col("m")).alias("n"), F.sum(F.col("U") + F.col("V")).alias("q"))
     pairs = varietal_items(model)
     weight = F.lit(1) if count_once else F.col("n_pairs")
     per_v = per_item.join(pairs, "barcode").groupBy("varietal").agg(
@@ -394,9 +418,10 @@ def geographic_bestsellers(model: dict[str, DataFrame], as_of: str | datetime, c
     dropped. Counting mode applies to every part. Rows are sorted by units
     descending.
     """
-    sales = country_varietal_sales(model, as_of, count_once, salt_buckets).where(F.col("rn") == 1)
-    reach = varietal_reach(model, as_of, count_once).where(F.col("potential_consumer_countries") >= 1)
-    mean = varietal_line_quantity(model, as_of, count_once).select(
+    parts = window_parts(model, as_of)
+    sales = country_varietal_sales(model, as_of, count_once, salt_buckets, parts).where(F.col("rn") == 1)
+    reach = varietal_reach(model, as_of, count_once, parts).where(F.col("potential_consumer_countries") >= 1)
+    mean = varietal_line_quantity(model, as_of, count_once, parts).select(
         "varietal", F.col("avg_quantity").alias("avg_units_sold_per_reference"))
     marks = varietal_trademarks(model)
     out = (sales.join(reach.select("varietal", "potential_consumer_countries"), "varietal")

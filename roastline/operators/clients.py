@@ -188,22 +188,23 @@ def guest_client_matches(model: dict[str, DataFrame]) -> DataFrame:
     """Guest orders whose contact is a registered client's e-mail (case and blanks ignored) or mobile.
 
     One row per (contact, username): number of matching guest orders and
-    their first and last order time. An order matching a client both ways
-    counts once.
+    their first and last order time. Guest orders are first aggregated per
+    contact, so a contact with very many orders never skews the join; a
+    contact matching one client both ways yields the same row twice, which
+    the final distinct merges.
     """
-    orders = model["orders_anonym"]
-    order_cols = orders.columns
+    per_contact = model["orders_anonym"].where(F.col("contact").isNotNull()).groupBy("contact").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.min("orderdate").alias("first_order"),
+        F.max("orderdate").alias("last_order"))
     clients = model["clients"]
     by_email = clients.where(F.col("email").isNotNull()).select(
         "username", F.lower(F.trim(F.col("email"))).alias("_k")).distinct()
     by_mobile = clients.where(F.col("mobile").isNotNull()).select(
         "username", F.col("mobile").cast("string").alias("_k")).distinct()
-    m1 = orders.withColumn("_k", F.lower(F.trim(F.col("contact")))).join(by_email, "_k")
-    m2 = orders.withColumn("_k", F.col("contact")).join(by_mobile, "_k")
-    matched = m1.unionByName(m2).select(*order_cols, "username").distinct()
-    return matched.groupBy("contact", "username").agg(
-        F.count(F.lit(1)).alias("n_orders"), F.min("orderdate").alias("first_order"),
-        F.max("orderdate").alias("last_order"))
+    m1 = per_contact.withColumn("_k", F.lower(F.trim(F.col("contact")))).join(by_email, "_k")
+    m2 = per_contact.withColumn("_k", F.col("contact")).join(by_mobile, "_k")
+    cols = ["contact", "username", "n_orders", "first_order", "last_order"]
+    return m1.select(*cols).unionByName(m2.select(*cols)).distinct()
 
 
 def product_review_summary(model: dict[str, DataFrame]) -> DataFrame:

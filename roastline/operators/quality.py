@@ -76,11 +76,19 @@ def audit_keys(model: dict[str, DataFrame]) -> DataFrame:
         dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
         parts.append(dup.select(F.lit(table).alias("table_name"), F.lit("pk").alias("rule"),
                                 row_key(table, df).alias("row_key"), "n_rows"))
-        if table in UNIQUE_KEYS:
-            shared = df.groupBy(*UNIQUE_KEYS[table]).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-            parts.append(shared.groupBy(row_key(table, df).alias("row_key")).agg(
-                F.sum("_n").cast("bigint").alias("n_rows")).select(
-                F.lit(table).alias("table_name"), F.lit("unique").alias("rule"), "row_key", "n_rows"))
+    parts.append(audit_keys_unique(model))
+    return _union(model["references"].sparkSession, parts)
+
+
+def audit_keys_unique(model: dict[str, DataFrame]) -> DataFrame:
+    """Rows sharing a declared unique key ('unique'), reported under their primary key."""
+    parts = []
+    for table, ukeys in UNIQUE_KEYS.items():
+        df = model[table]
+        shared = df.groupBy(*ukeys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        parts.append(shared.groupBy(row_key(table, df).alias("row_key")).agg(
+            F.sum("_n").cast("bigint").alias("n_rows")).select(
+            F.lit(table).alias("table_name"), F.lit("unique").alias("rule"), "row_key", "n_rows"))
     return _union(model["references"].sparkSession, parts)
 
 
@@ -198,15 +206,45 @@ def _row_level_rules(table: str, schema: StructType) -> list[tuple[str, Column]]
     return rules + _width_rules(table, schema)
 
 
+def _all_primary_key_duplicates(model: dict[str, DataFrame]) -> DataFrame:
+    """Primary-key duplicates of every table in one aggregate over the union of all keys.
+
+    A key is identified by the JSON of its values, so keys whose text forms
+    coincide are never merged.
+    """
+    keys = [model[t].select(F.lit(t).alias("table_name"),
+                            F.to_json(F.struct(*[F.col(c) for c in PRIMARY_KEYS[t]])).alias("_key"),
+                            row_key(t, model[t]).alias("row_key"))
+            for t in MODEL_TABLES]
+    dup = reduce(DataFrame.unionByName, keys).groupBy("table_name", "_key").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("row_key").alias("row_key")).where(F.col("n_rows") > 1)
+    return dup.select("table_name", F.lit("pk").alias("rule"), "row_key", "n_rows")
+
+
+def _all_row_level_rules(model: dict[str, DataFrame]) -> DataFrame:
+    """Every row-level rule of every table: one scan per table, one aggregate for all."""
+    rows = []
+    for t in MODEL_TABLES:
+        rules = _row_level_rules(t, MODEL_SCHEMAS[t])
+        broken = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in rules]), lambda x: x.isNotNull())
+        rows.append(model[t].select(F.lit(t).alias("table_name"), row_key(t, model[t]).alias("row_key"),
+                                    broken.alias("_rules")).where(F.size("_rules") > 0))
+    exploded = reduce(DataFrame.unionByName, rows).select(
+        "table_name", F.explode("_rules").alias("rule"), "row_key")
+    return exploded.groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def audit_snapshot(model: dict[str, DataFrame]) -> DataFrame:
     """Every audit over the model in one job; each violation appears once.
 
-    All row-level rules of a table are checked in a single scan of it; keys
-    and foreign keys add one aggregate or anti-join each.
+    All row-level rules are checked in one scan per table and counted by one
+    aggregate; all primary keys are checked by one aggregate; each foreign
+    key adds one anti-join.
     """
     spark = model["references"].sparkSession
-    row_level = [_row_rules(t, model[t], _row_level_rules(t, MODEL_SCHEMAS[t])) for t in MODEL_TABLES]
-    return _union(spark, [audit_keys(model), audit_foreign_keys(model), audit_composite_keys(model), *row_level])
+    unique = audit_keys_unique(model)
+    return _union(spark, [_all_primary_key_duplicates(model), unique, audit_foreign_keys(model),
+                          audit_composite_keys(model), _all_row_level_rules(model)])
 
 
 def profile_tables(model: dict[str, DataFrame]) -> DataFrame:

@@ -430,3 +430,24 @@ def geographic_bestsellers(model: dict[str, DataFrame], as_of: str | datetime, c
         "country", "varietal", "total_buyers", "total_units_sold", "total_income",
         "avg_units_sold_per_reference", "potential_consumer_countries", "trademarks",
     ).orderBy(F.col("total_units_sold").desc_nulls_first(), F.col("country").asc_nulls_last())
+
+
+def item_margins(model: dict[str, DataFrame], as_of: str | datetime) -> DataFrame:
+    """Per catalogued item over the trailing twelve months: lines, units, income, lowest
+    supply cost and gross margin (income minus lowest cost times units), each sale once.
+
+    The window starts at midnight of ``as_of`` minus 12 months, as in
+    :func:`monthly_bestsellers`. Margin is NULL for an item without a supply
+    line; ``margin_rate`` is margin over income.
+    """
+    start = add_months(day_start(as_timestamp(as_of)), -12)
+    per_item = lines_between(model, lo=start).groupBy("barcode").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("quantity"))).alias("units_priced"),
+        F.sum(F.col("price") * F.col("quantity")).alias("income"))
+    joined = per_item.join(item_supply(model), "barcode")
+    margin = F.col("income") - F.col("min_cost") * F.col("units_priced")
+    return joined.select(
+        "barcode", F.col("n_lines").cast("bigint"), F.col("units").cast("bigint"),
+        F.col("income").cast(MONEY_OUT), F.col("min_cost").alias("lowest_cost"), margin.cast(MONEY_OUT).alias("margin"),
+        F.when(F.col("income") != 0, margin.cast("double") / F.col("income").cast("double")).alias("margin_rate"))

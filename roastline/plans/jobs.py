@@ -173,6 +173,10 @@ def varietal_trademarks(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.varietal_trademarks(loaded(spark, base_dir))
 
 
+def item_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.item_margins(loaded(spark, base_dir), report_as_of(spark))
+
+
 def varietal_line_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.varietal_line_quantity(loaded(spark, base_dir), report_as_of(spark), count_once=True)
 

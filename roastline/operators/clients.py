@@ -158,7 +158,7 @@ def model_counts(model: dict[str, DataFrame]) -> DataFrame:
 
 
 def endorse_posts(model: dict[str, DataFrame]) -> DataFrame:
-    """Mark each review with the reviewer's last purchase of the item at or before the review.
+    """Mark each review with the review author's last purchase of the item at or before the review.
 
     This is an as-of lookup: reviews and purchase lines of the same
     (username, barcode) are merged in time order and each review takes the

@@ -205,7 +205,7 @@ def place_replacement_orders(model: dict[str, DataFrame], as_of: str | datetime)
 def cascade_delete_providers(model: dict[str, DataFrame], taxids: DataFrame) -> dict[str, DataFrame]:
     """Delete providers with their supply lines, refusing any still referenced by restocking orders.
 
-    Each requested tax id is judged on its own: it is refused when some
+    Each requested tax id is assessed on its own: it is refused when some
     restocking order names it together with an item it supplies. Returns
     ``result`` (taxid, deleted, supply_lines_removed, blocking_orders) and
     the new ``providers`` and ``supply_lines`` tables.
@@ -216,15 +216,15 @@ def cascade_delete_providers(model: dict[str, DataFrame], taxids: DataFrame) ->
         .join(requested, "taxid", "left_semi").groupBy("taxid").agg(F.count(F.lit(1)).alias("blocking_orders"))
     known = model["providers"].select("taxid").distinct().withColumn("_known", F.lit(True))
     lines = sl.join(requested, "taxid", "left_semi").groupBy("taxid").agg(F.count(F.lit(1)).alias("_lines"))
-    judged = (requested.join(blocking, "taxid", "left").join(known, "taxid", "left").join(lines, "taxid", "left")
+    assessed = (requested.join(blocking, "taxid", "left").join(known, "taxid", "left").join(lines, "taxid", "left")
               .withColumn("blocking_orders", F.coalesce("blocking_orders", F.lit(0)).cast("bigint"))
               .withColumn("deleted", F.col("_known").isNotNull() & (F.col("blocking_orders") == 0)))
-    result = judged.select(
+    result = assessed.select(
         "taxid", "deleted",
         F.when(F.col("deleted"), F.coalesce("_lines", F.lit(0))).otherwise(0).cast("bigint").alias(
             "supply_lines_removed"),
         "blocking_orders")
-    gone = judged.where("deleted").select("taxid")
+    gone = assessed.where("deleted").select("taxid")
     return {
         "result": result,
         "providers": model["providers"].join(gone, "taxid", "left_anti"),

@@ -147,6 +147,7 @@ def provider_report_lines(model: dict[str, DataFrame], as_of: str | datetime,
     large share of all items does not sort in a single task.
     """
     summary = provider_order_summary(model, as_of, taxid)
+    # Captions of the six header lines and of the item line, as the retailer's report prints them.
     headers = [
         F.concat(F.lit("Provider Name: "), _fmt_text(F.col("name"))),
         F.concat(F.lit("Address: "), _fmt_text(F.col("address"))),

@@ -25,6 +25,9 @@ from roastline.schema import ADDRESS_FIELDS, MODEL_TABLES
 ORDER_KEY = ["orderdate", "contact", "dliv_town", "dliv_country"]
 LINE_KEY = ORDER_KEY + ["barcode"]
 CLIENT_TABLES = ["clients", "posts", "client_addresses", "client_cards", "orders_clients", "client_lines"]
+# The nine tables a client deletion can change; the others stay as they are.
+CHANGED_BY_DELETION = ["clients", "posts", "anonyposts", "orders_anonym", "lines_anonym", "client_addresses",
+                       "client_cards", "orders_clients", "client_lines"]
 
 
 def requested_users(model: dict[str, DataFrame], requests: DataFrame) -> DataFrame:

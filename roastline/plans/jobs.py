@@ -355,9 +355,11 @@ def delete_clients(spark: SparkSession, base_dir: str) -> DataFrame:
     version = input_version(spark, base_dir, "delete-clients")
     st = store(spark)
     if not st.is_published(version):
+        base_version = publish_load(spark, base_dir)
         out = C.delete_clients(loaded(spark, base_dir), read_client_deletions(spark, base_dir))
-        st.publish(version, {t: out[t] for t in MODEL_TABLES},
-                   {k: v for k, v in out.items() if k.startswith("quarantined_")})
+        st.publish(version, {t: out[t] for t in C.CHANGED_BY_DELETION},
+                   {k: v for k, v in out.items() if k.startswith("quarantined_")},
+                   linked={t: base_version for t in MODEL_TABLES if t not in C.CHANGED_BY_DELETION})
     return st.counts(version)
 
 

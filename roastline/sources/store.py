@@ -6,6 +6,10 @@ that carry the marker, so they never see a half-written snapshot. Writing is
 idempotent: a table folder that Spark already completed (it holds
 ``_SUCCESS``) is kept when a stopped job is run again, and any other table is
 overwritten, so a restart resumes without duplicating rows.
+
+A snapshot may also *link* a table to an earlier version instead of copying
+it: a derived snapshot rewrites only the tables it changed. Links are listed
+in a small ``_links`` table and resolved on read.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ MARKER = "_PUBLISHED"
 # scheduler interleaves their tasks, so small tables do not wait for big ones.
 WRITE_THREADS = 6
 COUNTS_TABLE = "_counts"
+LINKS_TABLE = "_links"
+LINKS_SCHEMA = StructType([StructField("table_name", StringType(), False),
+                           StructField("source_version", StringType(), False)])
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType(), False),
                             StructField("n_rows", LongType(), False)])
 
@@ -79,17 +86,23 @@ class SnapshotStore:
                 f.result()
 
     def publish(self, version: str, tables: dict[str, DataFrame],
-                extra: dict[str, DataFrame] | None = None) -> DataFrame:
+                extra: dict[str, DataFrame] | None = None, linked: dict[str, str] | None = None) -> DataFrame:
         """Write all tables, record their row counts, then write the marker.
 
         ``extra`` tables (audit results, quarantined rows) are written beside
-        the model tables but are not counted as part of it. Returns the counts.
+        the model tables but are not counted as part of it. ``linked`` maps
+        unchanged table names to the published version that holds them; they
+        are counted but not copied. Returns the counts.
         """
         if not self.is_published(version):
             self.write_tables(version, {**tables, **(extra or {})})
+            if linked:
+                rows = [(name, self._source_version(src, name)) for name, src in linked.items()]
+                self.write_table(version, LINKS_TABLE, self.spark.createDataFrame(rows, LINKS_SCHEMA).coalesce(1))
+            names = list(tables) + list(linked or {})
             with ThreadPoolExecutor(WRITE_THREADS) as pool:
-                sizes = list(pool.map(lambda n: self.read(version, n).count(), list(tables)))
-            counts = list(zip(tables, sizes))
+                sizes = list(pool.map(lambda n: self.read(version, n).count(), names))
+            counts = list(zip(names, sizes))
             self.write_table(version, COUNTS_TABLE,
                              self.spark.createDataFrame(counts, COUNTS_SCHEMA).coalesce(1))
             self._touch(f"{self.root}/{version}/{MARKER}")
@@ -102,8 +115,25 @@ class SnapshotStore:
     def has_mark(self, version: str, name: str) -> bool:
         return self.exists(f"{self.root}/{version}/{name}")
 
+    def _links(self, version: str) -> dict[str, str]:
+        """The table links of a snapshot (at most one row per model table)."""
+        path = self.table_path(version, LINKS_TABLE)
+        if not self.exists(f"{path}/_SUCCESS"):
+            return {}
+        return {r.table_name: r.source_version for r in self.spark.read.parquet(path).collect()}
+
+    def _source_version(self, version: str, table: str) -> str:
+        """The version whose folder really holds ``table`` of ``version``."""
+        seen = set()
+        while True:
+            links = self._links(version)
+            if table not in links or version in seen:
+                return version
+            seen.add(version)
+            version = links[table]
+
     def read(self, version: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(version, table))
+        return self.spark.read.parquet(self.table_path(self._source_version(version, table), table))
 
     def counts(self, version: str) -> DataFrame:
         return self.read(version, COUNTS_TABLE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roastline.operators.clients import delete_clients
+from roastline.operators.clients import CHANGED_BY_DELETION, delete_clients
 from roastline.schema import CLIENT_DELETIONS_SCHEMA, MODEL_TABLES
 from roastline.sources.store import SnapshotStore
 from roastline.streaming.feeds import latest
@@ -32,8 +32,9 @@ def start_client_deletions(spark: SparkSession, base_dir: str, store: SnapshotSt
         current = latest(store, prefix) or base_version
         model = store.read_all(current, MODEL_TABLES)
         out = delete_clients(model, batch.select("username"))
-        store.publish(version, {t: out[t] for t in MODEL_TABLES},
-                      {k: v for k, v in out.items() if k.startswith("quarantined_")})
+        store.publish(version, {t: out[t] for t in CHANGED_BY_DELETION},
+                      {k: v for k, v in out.items() if k.startswith("quarantined_")},
+                      linked={t: current for t in MODEL_TABLES if t not in CHANGED_BY_DELETION})
 
     return (requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
             .trigger(availableNow=True).start())

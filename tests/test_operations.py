@@ -155,3 +155,15 @@ def test_stream_deletions_equal_batch_deletions(spark, small_dir):
     batch = sorted(map(tuple, jobs.delete_clients(spark, small_dir).collect()))
     streamed = sorted(map(tuple, jobs.stream_client_deletions(spark, small_dir).collect()))
     assert batch == streamed
+
+
+def test_snapshot_links_unchanged_tables_instead_of_copying(spark):
+    root = tempfile.mkdtemp(prefix="roastline-store-links-")
+    store = SnapshotStore(spark, root)
+    one = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    store.publish("v1", {"kept": one, "changed": one})
+    store.publish("v2", {"changed": one.where("x > 1")}, linked={"kept": "v1"})
+    store.publish("v3", {"changed": one.where("x > 2")}, linked={"kept": "v2"})
+    assert sorted(map(tuple, store.counts("v3").collect())) == [("changed", 1), ("kept", 3)]
+    assert sorted(r.x for r in store.read("v3", "kept").collect()) == [1, 2, 3]
+    assert not store.exists(f"{root}/v3/kept") and not store.exists(f"{root}/v2/kept")

@@ -202,16 +202,24 @@ def publish_load(spark: SparkSession, base_dir: str) -> str:
     st = store(spark)
     if st.is_published(version):
         return version
-    st.write_table(version, STAGED_TROLLEY, trolley(spark, base_dir))
+    catalogue = read_staging(spark, base_dir, "catalogue")
+    # Phase 1: parse the sales feed while the catalogue-only tables are written.
+    st.write_tables(version, {
+        STAGED_TROLLEY: trolley(spark, base_dir),
+        "varietals": L.load_varietals(catalogue), "origins": L.load_origins(catalogue),
+        "providers": L.load_providers(catalogue), "supply_lines": L.load_supply_lines(catalogue),
+        "replacements": L.conform(read_replacements(spark, base_dir).distinct(), "replacements"),
+    })
     staged = st.read(version, STAGED_TROLLEY)
-    m = L.load_model(read_staging(spark, base_dir, "catalogue"), staged, read_staging(spark, base_dir, "posts"),
-                     read_replacements(spark, base_dir))
-    st.write_table(version, "sales_lines", m["sales_lines"].withColumn("order_month", month_label("orderdate")),
-                   partition_by=["channel", "order_month"])
+    m = L.load_model(catalogue, staged, read_staging(spark, base_dir, "posts"), read_replacements(spark, base_dir))
+    # Phase 2: every table of the staged feed, with the lines of both channels in one table.
+    phase2 = [t for t in MODEL_TABLES if t not in ("client_lines", "lines_anonym")]
+    st.write_tables(version, {"sales_lines": m["sales_lines"].withColumn("order_month", month_label("orderdate")),
+                              **{t: m[t] for t in phase2}},
+                    partition_by={"sales_lines": ["channel", "order_month"]})
+    # Phase 3: both line tables are projections of the written lines.
     sales = st.read(version, "sales_lines")
-    m["client_lines"] = L.client_lines(sales)
-    m["lines_anonym"] = L.lines_anonym(sales)
-    st.write_tables(version, {t: m[t] for t in MODEL_TABLES})
+    st.write_tables(version, {"client_lines": L.client_lines(sales), "lines_anonym": L.lines_anonym(sales)})
     written = st.read_all(version, MODEL_TABLES)
     st.write_table(version, AUDIT_TABLE, Q.audit_snapshot(written))
     if st.read(version, AUDIT_TABLE).limit(1).count() > 0:

@@ -154,3 +154,41 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str = "text", most: int =
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+
+
+class Memo:
+    """Values of word keys that a worker has computed before, as rows of one array."""
+
+    def __init__(self, most: int = 1_500_000):
+        self._most, self._keys, self._rows = most, np.empty(0, np.uint64), None
+
+    def rows(self, keys: np.ndarray, compute) -> np.ndarray:
+        """The rows of distinct sorted ``keys``; ``compute(where)`` makes those of new ones."""
+        if len(self._keys) > self._most:
+            self._keys, self._rows = np.empty(0, np.uint64), None
+        at = np.searchsorted(self._keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self._keys)
+        new[inside] = self._keys[at[inside]] != keys[inside]
+        if new.any() or self._rows is None:
+            made = compute(np.flatnonzero(new))
+            joined = np.concatenate([self._keys, keys[new]])
+            by = np.argsort(joined)
+            self._keys = joined[by]
+            self._rows = made[by] if self._rows is None else np.concatenate([self._rows, made])[by]
+            at = np.searchsorted(self._keys, keys)
+        return self._rows[at]
+
+
+def gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the given spans, one after the other, and where each span begins in them."""
+    ends = np.cumsum(length, dtype=np.int64)
+    first = ends - length
+    return data[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(start - first, length)], first
+
+
+def sum_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of per-word values (or rows of them) over the words of each text."""
+    total = np.zeros((len(values) + 1, *values.shape[1:]), np.int64 if values.dtype.kind in "biu" else np.float64)
+    np.cumsum(values, axis=0, out=total[1:])
+    return total[first[1:]] - total[first[:-1]]

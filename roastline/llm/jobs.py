@@ -18,6 +18,7 @@ from roastline.llm.near_duplicates import near_duplicates
 from roastline.llm.packing import pack_documents
 from roastline.llm.quality_rules import judge_quality
 from roastline.llm.token_files import token_round_trip
+from roastline.llm.warc import archive_round_trip
 
 
 def tokenizer_file(name: str) -> str:
@@ -64,3 +65,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     found = identify_language(docs, fit_languages(docs.where(fold(3) != 1), vocabulary), vocabulary)
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list their records as read back."""
+    return archive_round_trip(table(spark, base_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

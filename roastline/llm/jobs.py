@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roastline.llm.decontamination import find_contamination
 from roastline.llm.language_id import fit_languages, identify_language
+from roastline.llm.language_model import score_texts
 from roastline.llm.near_duplicates import near_duplicates
 from roastline.llm.packing import pack_documents
 from roastline.llm.quality_rules import judge_quality
@@ -71,3 +72,9 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all pages as WARC archives and list their records as read back."""
     return archive_round_trip(table(spark, base_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six of seven folds."""
+    scores = score_texts(table(spark, base_dir, "documents"), fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

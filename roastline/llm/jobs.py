@@ -17,6 +17,7 @@ from roastline.llm.language_id import fit_languages, identify_language
 from roastline.llm.language_model import score_texts
 from roastline.llm.near_duplicates import near_duplicates
 from roastline.llm.packing import pack_documents
+from roastline.llm.quality_classifier import classify_quality
 from roastline.llm.quality_rules import judge_quality
 from roastline.llm.token_files import token_round_trip
 from roastline.llm.warc import archive_round_trip
@@ -78,3 +79,9 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from six of seven folds."""
     scores = score_texts(table(spark, base_dir, "documents"), fold(7) != 2)
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that a document is good, learned from two of three folds of the labels."""
+    scores = classify_quality(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), fold(3) != 1)
+    return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")

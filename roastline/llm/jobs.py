@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roastline.llm.decontamination import find_contamination
 from roastline.llm.language_id import fit_languages, identify_language
 from roastline.llm.language_model import score_texts
+from roastline.llm.license_scan import scan_licenses
 from roastline.llm.near_duplicates import near_duplicates
 from roastline.llm.packing import pack_documents
 from roastline.llm.quality_classifier import classify_quality
@@ -85,3 +86,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that a document is good, learned from two of three folds of the labels."""
     scores = classify_quality(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), fold(3) != 1)
     return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices of all documents."""
+    return scan_licenses(table(spark, base_dir, "documents"))

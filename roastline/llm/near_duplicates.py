@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from roastline.llm.words import SPACED, by_size, mix, split_words, window_keys
 _KEY_BITS = 48
 _KEY = np.uint64((1 << _KEY_BITS) - 1)
 _BUCKETS = 512
+_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +65,11 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def _node(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One key for every set; equal sets have equal keys."""
+    return mix(_sums(mix(keys + np.uint64(1)), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
     """How many of ``n`` ordered shingles a similar document must meet."""
     return n - (n * percent + 99) // 100 + 1
@@ -96,45 +103,61 @@ def _frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(loads / usual, 1))).astype(np.uint8)
 
 
-def _prefixes(docs: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
-    """One row per document (its set's key, size and group) and, per batch, its groups' prefixes by bucket."""
-    held = docs.sparkSession.sparkContext.broadcast(classes)
+def _bitmaps(keys: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """A parity bitmap per set: two sets differ in at least as many keys as their bitmaps in bits."""
+    bit = np.bincount(owner * _BITS + (mix(keys) % np.uint64(_BITS)).astype(np.int64), minlength=n * _BITS) & 1
+    return np.packbits(bit.astype(np.uint8).reshape(n, _BITS), axis=1)
+
+
+def _batches_of_sets(batches: Iterable[pa.RecordBatch], rank: np.ndarray, size: int, percent: int) -> Iterator[tuple]:
+    """Per batch: ids, sets, and the prefix tokens with their owner, place and group."""
+    for batch in _rows_below(batches):
+        owner, keys, bounds = shingle_sets(batch.column("text"), size)
+        n = np.diff(bounds)
+        order = owner.astype(np.uint64) << np.uint64(48)
+        order |= rank[(keys & np.uint64(len(rank) - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(40)
+        order |= keys >> np.uint64(8)
+        order.sort()
+        place = np.arange(len(order)) - bounds[owner]
+        first = place < prefix_length(n, percent)[owner]
+        token, holder, place = order[first] & _KEY, owner[first], place[first]
+        ends = np.searchsorted(holder, np.arange(len(n) + 1))
+        group = mix(_sums(mix(token), ends) * np.uint64(3) + n.astype(np.uint64)).view(np.int64)
+        yield batch.column("doc_id"), (owner, keys, bounds), (token, holder, place), group
+
+
+def _sets_and_groups(docs: DataFrame, classes: Broadcast, size: int, percent: int) -> DataFrame:
+    """Per document: the size, key and bitmap of its set, and its group's key."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = held.value
-        for batch in _rows_below(batches):
-            owner, keys, bounds = shingle_sets(batch.column("text"), size)
+        for ids, (owner, keys, bounds), _, group in _batches_of_sets(batches, classes.value, size, percent):
             n = np.diff(bounds)
-            node = mix(_sums(mix(keys + np.uint64(1)), bounds) + n.astype(np.uint64))
-            order = owner.astype(np.uint64) << np.uint64(48)
-            order |= rank[(keys & np.uint64(len(rank) - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(40)
-            order |= keys >> np.uint64(8)
-            order.sort()
-            place = np.arange(len(order)) - bounds[owner]
-            first = place < prefix_length(n, percent)[owner]
-            token, owner, place = order[first] & _KEY, owner[first], place[first]
-            ends = np.searchsorted(owner, np.arange(len(n) + 1))
-            group = mix(_sums(mix(token), ends) * np.uint64(3) + n.astype(np.uint64)).view(np.int64)
-            empty = pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n), pa.array(node.view(np.int64)), pa.array(group), *empty],
-                                  names=["doc_id", "n", "node", "grp", "bucket", "data"])
-            _, fresh = np.unique(group, return_index=True)
-            once = np.zeros(len(n), bool)
-            once[fresh] = True
-            keep = once[owner]
+            bits = [x.tobytes() for x in _bitmaps(keys, owner, len(n))]
+            yield pa.record_batch([ids, pa.array(n), pa.array(_node(keys, bounds)), pa.array(group), pa.array(bits, pa.binary())],
+                                  names=["doc_id", "n", "node", "grp", "bits"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, node long, grp long, bits binary")
+
+
+def _postings(docs: DataFrame, classes: Broadcast, size: int, percent: int) -> DataFrame:
+    """Per batch of documents and bucket of shingles: the prefixes of its distinct groups."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (_, _, bounds), (token, holder, place), group in _batches_of_sets(batches, classes.value, size, percent):
+            once = np.zeros(len(group), bool)
+            once[np.unique(group, return_index=True)[1]] = True
+            keep = once[holder]
             posts = np.empty(int(keep.sum()), _POST)
-            posts["token"], posts["grp"] = token[keep], group[owner[keep]]
-            posts["n"], posts["place"] = n[owner[keep]], place[keep]
+            posts["token"], posts["grp"] = token[keep], group[holder[keep]]
+            posts["n"], posts["place"] = np.diff(bounds)[holder[keep]], place[keep]
             bucket = (mix(posts["token"].astype(np.uint64)) % np.uint64(_BUCKETS)).astype(np.int16)
             by = np.argsort(bucket, kind="stable")
             posts, cuts = posts[by], np.searchsorted(bucket[by], np.arange(_BUCKETS + 1))
             full = np.flatnonzero(np.diff(cuts))
             blocks = [_pack(posts[cuts[b]:cuts[b + 1]]) for b in full]
-            gone = pa.nulls(len(full), pa.int64())
-            yield pa.record_batch([gone, gone, gone, gone, pa.array(full, pa.int32()), pa.array(blocks, pa.binary())],
-                                  names=["doc_id", "n", "node", "grp", "bucket", "data"])
+            yield pa.record_batch([pa.array(full, pa.int32()), pa.array(blocks, pa.binary())], names=["bucket", "data"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, grp long, bucket int, data binary")
+    return docs.mapInArrow(run, "bucket int, data binary")
 
 
 _POST = np.dtype([("token", "<i8"), ("grp", "<i8"), ("n", "<i4"), ("place", "<i4")])
@@ -226,18 +249,30 @@ def components(stages: Stages, links: DataFrame) -> DataFrame:
 
 
 def _verify(docs: DataFrame, stages: Stages, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Of the node pairs (a, b), those whose whole sets are similar enough."""
-    pairs = stages.keep(pairs)
+    """Of the node pairs (a, b), those whose whole sets are similar enough.
+
+    Bitmaps first rule out pairs whose sets must differ too much.
+    """
+
+    def possible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in "xy")
+                apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                total = batch.column("n").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * total))
+
+    bits = [classes.select(F.col("node").alias(c), F.col("bits").alias(d), F.col("n").alias(f"n_{c}")) for c, d in ("ax", "by")]
+    pairs = stages.keep(pairs.join(bits[0], "a").join(bits[1], "b").select("a", "b", "x", "y", (F.col("n_a") + F.col("n_b")).alias("n"))
+                        .mapInArrow(possible, "a long, b long"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = stages.keep(classes.join(wanted, "node", "left_semi").select("doc_id"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _rows_below(batches):
             _, keys, bounds = shingle_sets(batch.column("text"), size)
-            n = np.diff(bounds)
-            node = mix(_sums(mix(keys + np.uint64(1)), bounds) + n.astype(np.uint64)).view(np.int64)
             data = [keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.record_batch([pa.array(node), pa.array(data, pa.binary())], names=["node", "keys"])
+            yield pa.record_batch([pa.array(_node(keys, bounds)), pa.array(data, pa.binary())], names=["node", "keys"])
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,10 +285,10 @@ def _verify(docs: DataFrame, stages: Stages, classes: DataFrame, pairs: DataFram
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     texts = join_checked(docs.select("doc_id", "text"), ids, "doc_id", "left_semi")
-    found = stages.keep(texts.mapInArrow(sets, "node long, keys binary").dropDuplicates(["node"]))
+    found = stages.keep(texts.mapInArrow(sets, "node long, keys binary"))
     both = (pairs.join(found.select(F.col("node").alias("b"), F.col("keys").alias("y")), "b")
             .join(found.select(F.col("node").alias("a"), F.col("keys").alias("x")), "a"))
-    links = stages.keep(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
+    links = stages.keep(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct())
     stages.drop(pairs, ids, found)
     return links
 
@@ -280,15 +315,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, roun
     """
     stages = Stages(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranks = _frequency_classes(docs, size)
-    made = stages.keep(_prefixes(docs, ranks, size, percent))
-    rows = made.where("bucket is null")
-    classes = stages.keep(rows.where("doc_id is not null and n > 0").groupBy("node", "n", "grp")
+    ranks = documents.sparkSession.sparkContext.broadcast(_frequency_classes(docs, size))
+    rows = stages.keep(_sets_and_groups(docs, ranks, size, percent))
+    classes = stages.keep(rows.where("doc_id is not null and n > 0").groupBy("node", "n", "grp", "bits")
                           .agg(F.min("doc_id").alias("doc_id")))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    posts = stages.keep(made.where("bucket is not null").select("bucket", "data").repartition(min(parts, _BUCKETS), "bucket")
+    posts = stages.keep(_postings(docs, ranks, size, percent).repartition(min(parts, _BUCKETS), "bucket")
                         .mapInArrow(_shared_posts, "token long, grp long, n int, place int").distinct())
-
     # A group most of whose prefix other groups share is likely what they were copied from.
     typical = stages.keep(posts.groupBy("grp").agg((F.count("*") / F.max("n")).alias("typical")))
 

@@ -146,7 +146,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame, train: Column, mos
         marked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     sample = features.join(marked, "doc_id").orderBy("doc_id").select("x", "quality").toArrow()
     y = sample["quality"].to_numpy().astype(np.float64)
-    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(len(y), -1).astype(np.float64)
+    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(len(y), 2 * _WIDTH + 2).astype(np.float64)
     net = fit_network(x, y) if len(np.unique(y)) == 2 else None
     usual = float(y.mean()) if len(y) else 0.5
 

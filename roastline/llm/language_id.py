@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roastline.llm.stages import Stages, join_checked
 from roastline.llm.words import ALNUM, Memo, by_size, gather, split_words, sum_by_text, text_bytes
 
 UNKNOWN = "und"
@@ -119,8 +120,8 @@ def fit_languages(labelled: DataFrame, vocabulary: str, per_language: int = 400,
     hash of their text; the bound makes the fit's cost independent of the input.
     """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    chosen = rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    share = Stages(labelled.sparkSession).keep(rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")))
+    chosen = join_checked(rows, share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):

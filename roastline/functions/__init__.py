@@ -4,7 +4,7 @@ All of them are built from native Spark SQL functions, so they stay inside
 whole-stage code generation and never call Python per row.
 """
 
-from roastline.functions.text import clean, clean_columns, trimmed
+from roastline.functions.text import clean, trimmed
 from roastline.functions.parse import (
     card_expiry, card_number, initial, month_label, packaging_parts, plain_int, price, rounded_int,
     timestamp_from_text,
@@ -12,7 +12,7 @@ from roastline.functions.parse import (
 from roastline.functions.dates import add_months, as_timestamp, month_start, year_start
 
 __all__ = [
-    "clean", "clean_columns", "trimmed", "card_expiry", "card_number", "initial", "month_label",
+    "clean", "trimmed", "card_expiry", "card_number", "initial", "month_label",
     "packaging_parts", "plain_int", "price", "rounded_int", "timestamp_from_text",
     "add_months", "as_timestamp", "month_start", "year_start",
 ]

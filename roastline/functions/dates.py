@@ -57,12 +57,3 @@ def day_start(ts: datetime) -> datetime:
 def ts_literal(ts: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-
-
-def add_months_column(col: str | Column, months: int) -> Column:
-    """Column form of :func:`add_months`: month-end stays month-end."""
-    c = F.col(col) if isinstance(col, str) else col
-    shifted = F.timestampadd("MONTH", F.lit(months), c)
-    is_month_end = F.to_date(c) == F.last_day(c)
-    to_end = F.date_diff(F.last_day(shifted), F.to_date(shifted))
-    return F.when(is_month_end, F.timestampadd("DAY", to_end, shifted)).otherwise(shifted)

@@ -73,7 +73,7 @@ def rounded_int(col: str | Column) -> Column:
     """Any number, rounded half up to an integer (``1.5`` gives 2)."""
     c = _col(col)
     return F.when(c.rlike(NUMBER_PATTERN),
-                  c.try_cast("decimal(38,6)").try_cast("decimal(38,0)").try_cast("int"))
+                  c.try_cast("decimal(38,0)").try_cast("int"))
 
 
 def card_number(col: str | Column) -> Column:

@@ -14,13 +14,11 @@ model defines them; moving a client does not erase personal data.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastline.operators.load import conform
-from roastline.schema import ADDRESS_FIELDS, MODEL_TABLES
+from roastline.schema import ADDRESS_FIELDS
 
 ORDER_KEY = ["orderdate", "contact", "dliv_town", "dliv_country"]
 LINE_KEY = ORDER_KEY + ["barcode"]
@@ -36,9 +34,14 @@ def requested_users(model: dict[str, DataFrame], requests: DataFrame) -> DataFra
     return asked.join(model["clients"].select("username"), "username", "left_semi").distinct()
 
 
+def _lowest(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the lowest, comparing all columns in order, NULL lowest."""
+    return df.groupBy(*keys).agg(F.min(F.struct(*df.columns)).alias("_row")).select("_row.*")
+
+
 def _contact_of(model: dict[str, DataFrame], users: DataFrame) -> DataFrame:
     """Per client of ``users``: guest contact (e-mail, else mobile) and the guest header fields."""
-    c = model["clients"].join(users, "username", "left_semi")
+    c = _lowest(model["clients"].join(users, "username", "left_semi"), ["username"])
     return c.select(
         "username",
         F.coalesce(F.col("email"), F.col("mobile").cast("string")).alias("contact"),
@@ -63,13 +66,16 @@ def move_purchases_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dic
 
     Headers take name and contact from ``clients`` and both addresses from
     ``client_addresses`` (billing by bill town/country, delivery by town/country).
-    Lines take card details from ``client_cards`` by card number. Returns the
+    Lines take card details from the client's card of that number. Where several
+    rows match, the lowest counts, so every order and line is moved or
+    quarantined exactly once. Lines whose header was not kept are quarantined
+    with it. Returns the
     new ``orders_anonym``, ``lines_anonym``, ``orders_clients`` and
     ``client_lines`` plus ``quarantined_orders`` and ``quarantined_lines``
     (with their username).
     """
     who = _contact_of(model, users)
-    addr = model["client_addresses"]
+    addr = _lowest(model["client_addresses"].join(users, "username", "left_semi"), ["username", "town", "country"])
     bill = addr.select("username", *[F.col(f).alias("bill_" + f) for f in ADDRESS_FIELDS])
     dliv = addr.select(F.col("username").alias("_du"), F.col("town").alias("_dt"), F.col("country").alias("_dc"),
                        *[F.col(f).alias("dliv_" + f) for f in ADDRESS_FIELDS if f not in ("town", "country")])
@@ -82,29 +88,30 @@ def move_purchases_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dic
                .withColumnsRenamed({"town": "dliv_town", "country": "dliv_country"}))
     header_cols = [f for f in conform(model["orders_anonym"], "orders_anonym").columns]
     headers = headers.select("username", *header_cols)
-    row_order = [F.col("username").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in header_cols]
+    row_order = [F.col("username").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in header_cols]
     headers = _first_wins(headers, model["orders_anonym"], ORDER_KEY, row_order)
 
-    cards = model["client_cards"].select("cardnum", "card_comp", "card_holder", F.col("card_expir"))
+    cards = _lowest(model["client_cards"].join(users, "username", "left_semi"), ["username", "cardnum"]).select(
+        "username", "cardnum", "card_comp", "card_holder", "card_expir")
     lines = model["client_lines"].join(users, "username", "left_semi")
     moved_lines = (lines.join(who.select("username", "contact"), "username")
-                   .join(cards, "cardnum", "left")
+                   .join(cards, ["username", "cardnum"], "left")
                    .select("username", "orderdate", "contact", F.col("town").alias("dliv_town"),
                            F.col("country").alias("dliv_country"), "barcode", "price", "quantity", "pay_type",
                            "pay_datetime", "card_comp", F.col("cardnum").alias("card_num"), "card_holder",
                            "card_expir"))
     header_id = ["username", "orderdate", "dliv_town", "dliv_country"]
-    bad_headers = headers.where("_quarantine").select(
-        *[F.col(c).alias("_h_" + c) for c in header_id]).distinct().withColumn("_bad_header", F.lit(True))
+    kept_headers = headers.where("not _quarantine").select(
+        *[F.col(c).alias("_h_" + c) for c in header_id]).distinct().withColumn("_has_header", F.lit(True))
     line_cols = conform(model["lines_anonym"], "lines_anonym").columns
     moved_lines = moved_lines.join(
-        bad_headers, [moved_lines[c].eqNullSafe(bad_headers["_h_" + c]) for c in header_id], "left").drop(
+        kept_headers, [moved_lines[c].eqNullSafe(kept_headers["_h_" + c]) for c in header_id], "left").drop(
         *["_h_" + c for c in header_id])
-    line_order = [F.col("_bad_header").asc_nulls_first(), F.col("username").asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in line_cols]
+    line_order = [F.col("_has_header").asc_nulls_last(), F.col("username").asc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in line_cols]
     kept_keys = model["lines_anonym"].select(*LINE_KEY)
     moved_lines = _first_wins(moved_lines, kept_keys, LINE_KEY, line_order).withColumn(
-        "_quarantine", F.col("_quarantine") | F.col("_bad_header").isNotNull()).drop("_bad_header")
+        "_quarantine", F.col("_quarantine") | F.col("_has_header").isNull()).drop("_has_header")
 
     return {
         "orders_anonym": model["orders_anonym"].unionByName(
@@ -153,13 +160,6 @@ def delete_clients(model: dict[str, DataFrame], requests: DataFrame) -> dict[str
     return out
 
 
-def model_counts(model: dict[str, DataFrame]) -> DataFrame:
-    """One row per model table with its row count."""
-    parts = [model[t].agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table_name"), "n_rows")
-             for t in MODEL_TABLES]
-    return reduce(DataFrame.unionByName, parts).select("table_name", F.col("n_rows").cast("bigint"))
-
-
 def endorse_posts(model: dict[str, DataFrame]) -> DataFrame:
     """Mark each review with the review author's last purchase of the item at or before the review.
 

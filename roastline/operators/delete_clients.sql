@@ -9,12 +9,18 @@
 who AS (
   SELECT username, COALESCE(email, CAST(mobile AS VARCHAR)) AS contact FROM clients
   WHERE username IN (SELECT username FROM users)
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY username ORDER BY reg_datetime NULLS FIRST, user_passw NULLS FIRST, name NULLS FIRST, surn1 NULLS FIRST,
+                                   surn2 NULLS FIRST, email NULLS FIRST, mobile NULLS FIRST) = 1
+),
+cards AS (
+  SELECT * FROM client_cards
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY username, cardnum ORDER BY card_comp NULLS FIRST, card_holder NULLS FIRST, card_expir NULLS FIRST) = 1
 ),
 headers AS (
   SELECT o.username, o.orderdate, w.contact, o.town AS dliv_town, o.country AS dliv_country
   FROM orders_clients o JOIN who w ON w.username = o.username
-  LEFT JOIN client_addresses b ON b.username = o.username AND b.town = o.bill_town AND b.country = o.bill_country
-  LEFT JOIN client_addresses d ON d.username = o.username AND d.town = o.town AND d.country = o.country
 ),
 header_flags AS (
   SELECT h.*,
@@ -24,15 +30,15 @@ header_flags AS (
                  AND a.dliv_country IS NOT DISTINCT FROM h.dliv_country) AS taken
   FROM headers h
 ),
-bad_headers AS (
-  SELECT DISTINCT username, orderdate, dliv_town, dliv_country FROM header_flags WHERE taken OR pos > 1
+kept_headers AS (
+  SELECT DISTINCT username, orderdate, dliv_town, dliv_country FROM header_flags WHERE pos = 1 AND NOT taken
 ),
 moved_lines AS (
   SELECT l.username, l.orderdate, w.contact, l.town AS dliv_town, l.country AS dliv_country, l.barcode,
-         EXISTS (SELECT 1 FROM bad_headers b WHERE b.username = l.username AND b.orderdate IS NOT DISTINCT FROM l.orderdate
+         NOT EXISTS (SELECT 1 FROM kept_headers b WHERE b.username = l.username AND b.orderdate IS NOT DISTINCT FROM l.orderdate
                  AND b.dliv_town IS NOT DISTINCT FROM l.town AND b.dliv_country IS NOT DISTINCT FROM l.country) AS bad
   FROM client_lines l JOIN who w ON w.username = l.username
-  LEFT JOIN client_cards k ON k.cardnum = l.cardnum
+  LEFT JOIN cards k ON k.cardnum = l.cardnum AND k.username = l.username
 ),
 line_flags AS (
   SELECT m.*,

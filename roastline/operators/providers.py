@@ -190,7 +190,7 @@ def place_replacement_orders(model: dict[str, DataFrame], as_of: str | datetime)
         shortfall.where(F.col("_variants") == 1), "barcode", "left_semi")
     key = ["taxid", "barcode"]
     per_key = drafts.groupBy(*key).agg(F.count(F.lit(1)).alias("_drafts"))
-    existing = repl.where(F.col("orderdate") == ts).select(*key).distinct().withColumn("_taken", F.lit(True))
+    existing = repl.exceptAll(drafts.select(*repl.columns)).where(F.col("orderdate") == ts).select(*key).distinct().withColumn("_taken", F.lit(True))
     flagged = (drafts.join(per_key, key).join(existing, key, "left")
                .withColumn("_collides", (F.col("_drafts") > 1) | F.col("_taken").isNotNull()))
     placed = flagged.where(~F.col("_collides")).join(shortfall.select("barcode", "_units"), "barcode").select(

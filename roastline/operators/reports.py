@@ -289,7 +289,7 @@ def country_varietal_sales(model: dict[str, DataFrame], as_of: str | datetime, c
     item_varietals = pairs.select("barcode", "varietal")
     buyers = salted_join(targets, item_varietals, ["barcode"], F.col("buyer"), salt_buckets).groupBy(
         "country", "varietal").agg(F.count_distinct("channel", "buyer").alias("total_buyers"))
-    joined = sums.join(buyers, (sums["varietal"] == buyers["varietal"])
+    joined = sums.join(buyers, sums["varietal"].eqNullSafe(buyers["varietal"])
                        & sums["country"].eqNullSafe(buyers["country"])).select(
         sums["country"], sums["varietal"], "total_buyers", "total_units_sold", "total_income")
     joined = joined.where(F.col("total_buyers") > 0)
@@ -308,8 +308,8 @@ def _country_varietal_sales_once(parts: WindowParts, pairs: DataFrame, buckets:
     buyers_per_item = parts.buyers.where(F.col("country").isNotNull() & F.col("buyer").isNotNull())
     buyers = salted_join(buyers_per_item, item_varietals, ["barcode"], F.col("buyer"), buckets).groupBy(
         "country", "varietal").agg(F.count_distinct("channel", "buyer").alias("total_buyers"))
-    joined = sums.join(buyers, ["country", "varietal"], "left").withColumn(
-        "total_buyers", F.coalesce("total_buyers", F.lit(0)))
+    joined = sums.join(buyers, (sums["country"] == buyers["country"]) & sums["varietal"].eqNullSafe(buyers["varietal"]), "left").select(
+        sums["country"], sums["varietal"], F.coalesce("total_buyers", F.lit(0)).alias("total_buyers"), "total_units_sold", "total_income")
     return _rank_in_country(joined).select(
         "country", "varietal", F.col("total_buyers").cast("bigint"),
         F.col("total_units_sold").cast("bigint"), F.col("total_income").cast(MONEY_OUT),

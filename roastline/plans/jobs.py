@@ -8,7 +8,7 @@ snapshot of the model (:func:`publish_load`), which is written once per input
 and reused by every later job; nothing is collected to the driver.
 
 Reports need a reporting instant. It is read from the session setting
-``roastline.as_of`` (``yyyy-MM-dd HH:mm:ss``) and defaults to
+``spark.roastline.as_of`` (``yyyy-MM-dd HH:mm:ss``) and defaults to
 :data:`DEFAULT_AS_OF`, the instant just after the feeds' last full month.
 """
 
@@ -26,9 +26,9 @@ from roastline.operators import reports as R
 from roastline.operators import sales as SL
 from roastline.plans.publish import input_version, store
 from roastline.schema import MODEL_TABLES
-from roastline.sources.staging import read_client_deletions, read_replacements, read_staging, spread
+from roastline.sources.staging import read_client_deletions, read_replacements, read_staging
 
-AS_OF_SETTING = "roastline.as_of"
+AS_OF_SETTING = "spark.roastline.as_of"
 # Reporting instant used when the session sets none: noon on the first day
 # after the feeds end (they cover 2021-01-01 to 2024-06-30).
 DEFAULT_AS_OF = "2024-07-01 12:00:00"
@@ -40,7 +40,7 @@ def report_as_of(spark: SparkSession) -> str:
 
 def trolley(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales feed, typed (cleaned and parsed) lazily."""
-    return L.typed_trolley(spread(read_staging(spark, base_dir, "trolley")))
+    return L.typed_trolley(read_staging(spark, base_dir, "trolley"))
 
 
 def model(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

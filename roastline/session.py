@@ -18,7 +18,7 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
-STORE_SETTING = "roastline.store.dir"
+STORE_SETTING = "spark.roastline.store.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "roastline",
@@ -60,7 +60,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession) -> str:
-    """Root folder of published snapshots: ``roastline.store.dir`` or a folder
+    """Root folder of published snapshots: ``spark.roastline.store.dir`` or a folder
     beside the checkpoints."""
     configured = spark.conf.get(STORE_SETTING, None)
     if configured:

@@ -25,18 +25,6 @@ def read_staging(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast("string").alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split feed over the cluster before CPU-heavy parsing.
-
-    A feed stored as a few large row groups is scanned by few tasks. When the
-    scan has fewer splits than the default parallelism, the rows are
-    redistributed round-robin (a deterministic repartition); a feed that is
-    already split finely, as any large one is, is left untouched.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def _read_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     df = spark.read.schema(schema).parquet(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -10,31 +10,36 @@ from roastline.schema import CLIENT_DELETIONS_SCHEMA, MODEL_TABLES
 from roastline.sources.store import SnapshotStore
 from roastline.streaming.feeds import latest
 
+#: Beside each snapshot: the usernames that it and all earlier ones were asked to delete.
+REQUESTS_TABLE = "deletion_requests"
+
 
 def start_client_deletions(spark: SparkSession, base_dir: str, store: SnapshotStore, base_version: str,
                            prefix: str, checkpoint: str) -> StreamingQuery:
-    """Apply each micro-batch of deletion requests to the latest snapshot and publish the result.
-
-    Batch ``n`` reads the newest published ``<prefix>-*`` snapshot (or
-    ``base_version`` at first), deletes the requested clients and publishes
-    ``<prefix>-<n>``. A batch whose snapshot is already published (a replay
-    after a restart) is skipped. Deletion is idempotent and order-free, so
-    repeated or late requests change nothing.
+    """Publish, for each micro-batch, the model without all clients requested so far.
+
+    Batch ``n`` deletes from ``base_version`` the clients of this and all
+    earlier batches and publishes ``<prefix>-<n>``, with the requests beside
+    it. Which guest rows are kept depends on all clients that are deleted, so
+    starting from the base each time makes the result independent of how
+    requests are divided into batches, and of their order. A batch whose
+    snapshot is already published (a replay after a restart) is skipped.
     """
     base = base_dir.rstrip("/")
-    requests = (spark.readStream.schema(CLIENT_DELETIONS_SCHEMA).option("maxFilesPerTrigger", 1)
-                .option("basePath", base).parquet(f"{base}/client_deletions.parquet*"))
+    requests = (spark.readStream.schema(CLIENT_DELETIONS_SCHEMA).option("basePath", base).parquet(f"{base}/client_deletions.parquet*"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = f"{prefix}-{batch_id:012d}"
         if store.is_published(version):
             return
-        current = latest(store, prefix) or base_version
-        model = store.read_all(current, MODEL_TABLES)
-        out = delete_clients(model, batch.select("username"))
+        asked, before = batch.select("username"), latest(store, prefix)
+        if before:
+            asked = asked.union(store.read(before, REQUESTS_TABLE))
+        asked = asked.distinct()
+        out = delete_clients(store.read_all(base_version, MODEL_TABLES), asked)
         store.publish(version, {t: out[t] for t in CHANGED_BY_DELETION},
-                      {k: v for k, v in out.items() if k.startswith("quarantined_")},
-                      linked={t: current for t in MODEL_TABLES if t not in CHANGED_BY_DELETION})
+                      {k: v for k, v in out.items() if k.startswith("quarantined_")} | {REQUESTS_TABLE: asked},
+                      linked={t: base_version for t in MODEL_TABLES if t not in CHANGED_BY_DELETION})
 
     return (requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
             .trigger(availableNow=True).start())

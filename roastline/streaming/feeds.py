@@ -12,11 +12,10 @@ from roastline.schema import STAGING_SCHEMAS
 from roastline.sources.store import SnapshotStore
 
 
-def read_feed_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A raw feed (``<base_dir>/<name>.parquet`` and any later files matching it) as a stream."""
     base = base_dir.rstrip("/")
-    return (spark.readStream.schema(STAGING_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .option("basePath", base).parquet(f"{base}/{name}.parquet*"))
+    return (spark.readStream.schema(STAGING_SCHEMAS[name]).option("basePath", base).parquet(f"{base}/{name}.parquet*"))
 
 
 def sales_lines_stream(trolley_stream: DataFrame) -> DataFrame:

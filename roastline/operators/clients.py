@@ -174,7 +174,8 @@ def endorse_posts(model: dict[str, DataFrame]) -> DataFrame:
                                 F.col("postdate").alias("_t"), F.lit(1).alias("_kind"),
                                 F.lit(None).cast("timestamp_ntz").alias("_bought"))
     purchases = model["client_lines"].where(F.col("username").isNotNull() & F.col("barcode").isNotNull()).select(
-        "username", "barcode", F.col("orderdate").alias("_t")).distinct()
+        "username", "barcode", F.col("orderdate").alias("_t")).join(
+        posts.select("username", "barcode").distinct(), ["username", "barcode"], "left_semi").distinct()
     filler = {c: F.lit(None).cast(posts.schema[c].dataType) for c in post_cols
               if c not in ("username", "barcode", "endorsed")}
     tagged_lines = purchases.select("username", "barcode", *[v.alias(k) for k, v in filler.items()], "_t",

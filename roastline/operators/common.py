@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,8 +92,24 @@ def materialize(df: DataFrame) -> DataFrame:
     reading it back also cuts the lineage, so a lost executor does not force
     the stage to be recomputed.
     """
+    return _write_stage(df)[0]
+
+
+def _write_stage(df: DataFrame) -> tuple[DataFrame, str]:
     from roastline.session import checkpoint_dir
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/roastline-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for jobs that finish inside the ``with`` block; the files are removed after it."""
+    stage, path = _write_stage(df)
+    try:
+        yield stage
+    finally:
+        context = df.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

@@ -21,7 +21,7 @@ from roastline.functions.parse import (
     timestamp_from_text,
 )
 from roastline.functions.text import clean, trimmed
-from roastline.schema import ADDRESS_FIELDS, MODEL_SCHEMAS
+from roastline.schema import ADDRESS_FIELDS, COLUMN_DEFAULTS, MODEL_SCHEMAS
 
 def null_ts() -> Column:
     return F.lit(None).cast("timestamp_ntz")
@@ -36,6 +36,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_SCHEMAS[name].fields])
 
 
+def with_defaults(df: DataFrame, name: str) -> DataFrame:
+    """Add the columns of a model table that ``df`` leaves out, with their declared default or NULL."""
+    declared = COLUMN_DEFAULTS.get(name, {})
+    return df.withColumns({f.name: F.lit(declared.get(f.name)).cast(f.dataType)
+                           for f in MODEL_SCHEMAS[name].fields if f.name not in df.columns})
+
+
 # ---------------------------------------------------------------- catalogue
 def _catalogue_product(c: DataFrame) -> DataFrame:
     return c.select(
@@ -74,7 +81,7 @@ def load_products(catalogue: DataFrame, trolley: DataFrame) -> DataFrame:
         initial(F.col("roasting")).alias("roast"),
         F.when(F.col("dcafprocess").startswith("-"), F.lit("N")).otherwise(F.lit("Y")).alias("decaf"),
     ).where(F.col("product").isNotNull())
-    backfill = sold.join(known, "product", "left_anti")
+    backfill = sold.distinct().join(known, "product", "left_anti")
     return conform(from_catalogue.unionByName(backfill).distinct(), "products")
 
 
@@ -85,7 +92,7 @@ def _format_code(fmt: Column) -> Column:
 def load_references(catalogue: DataFrame, trolley: DataFrame) -> DataFrame:
     """Items (barcodes) from the catalogue plus items sold but not catalogued (``trolley`` is typed).
 
-    Backfilled items take the default stock levels 0, 5 and 15.
+    Backfilled items take the default stock levels.
     """
     pack_type, amount, unit = packaging_parts(clean("packaging"))
     from_catalogue = catalogue.select(
@@ -102,9 +109,8 @@ def load_references(catalogue: DataFrame, trolley: DataFrame) -> DataFrame:
     sold = trolley.select(
         "barcode", F.col("product_trimmed").alias("product"), _format_code(F.col("prodtype")).alias("format"),
         "pack_type", "pack_unit", F.col("pack_amount").alias("quantity"), "price",
-        F.lit(0).alias("cur_stock"), F.lit(5).alias("min_stock"), F.lit(15).alias("max_stock"),
     ).where(F.col("barcode").isNotNull())
-    backfill = sold.join(known, "barcode", "left_anti")
+    backfill = with_defaults(sold.distinct().join(known, "barcode", "left_anti"), "references")
     return conform(from_catalogue.unionByName(backfill).distinct(), "references")
 
 
@@ -179,10 +185,8 @@ def load_clients(trolley: DataFrame) -> DataFrame:
         F.col("client_name").alias("name"), F.col("client_surn1").alias("surn1"),
         F.col("client_surn2").alias("surn2"), F.col("client_email").alias("email"), "mobile",
         F.when(F.col("client_email").isNotNull(), F.lit("EMAIL")).otherwise(F.lit("SMS")).alias("preference"),
-        F.lit(0).alias("voucher"),
-        null_ts().alias("voucher_exp"),
     ).where(F.col("username").isNotNull())
-    return conform(rows.distinct(), "clients")
+    return conform(with_defaults(rows.distinct(), "clients"), "clients")
 
 
 def post_rows(posts_raw: DataFrame) -> DataFrame:
@@ -329,8 +333,8 @@ def load_orders_clients(trolley: DataFrame) -> DataFrame:
     """Registered order headers; town and country are the delivery ones (``trolley`` is typed)."""
     rows = trolley.where(F.col("username").isNotNull()).select(
         "orderdate", "username", F.col("dliv_town").alias("town"), F.col("dliv_country").alias("country"),
-        "dliv_datetime", "bill_town", "bill_country", F.lit(0).alias("discount"))
-    return conform(rows.distinct(), "orders_clients")
+        "dliv_datetime", "bill_town", "bill_country")
+    return conform(with_defaults(rows.distinct(), "orders_clients"), "orders_clients")
 
 
 def load_model(catalogue: DataFrame, trolley: DataFrame, posts_raw: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roastline.functions.dates import add_months, as_timestamp, ts_literal
 from roastline.functions.parse import month_label
 from roastline.operators.common import rank_within_key
+from roastline.operators.load import conform, with_defaults
 
 SECONDS_PER_DAY = 86400
 
@@ -203,6 +204,32 @@ def place_replacement_orders(model: dict[str, DataFrame], as_of: str | datetime)
     return after, collisions
 
 
+def draft_replacement_orders(model: dict[str, DataFrame], as_of: str | datetime) -> tuple[DataFrame, DataFrame]:
+    """Draft a restocking order with the cheapest provider for every low-stock item without an open order.
+
+    An order is open while its status is ``D`` or ``P``. The draft fills the
+    stock up to its maximum; ties in cost go to the lowest tax id. Returns the
+    drafts, and the items that got none with the ``reason``: no provider has a
+    cost, the item's rows disagree on the units, or there is nothing to order.
+    """
+    missing = (F.col("max_stock").cast("bigint") - F.col("cur_stock")).try_cast("int")
+    low = model["references"].where(F.col("cur_stock") < F.col("min_stock")).groupBy("barcode").agg(
+        F.min(missing).alias("units"), F.max(missing).alias("_most"), F.count_if(missing.isNull()).alias("_unknown"))
+    open_orders = model["replacements"].where(F.col("status").isin("D", "P")).select("barcode")
+    cheapest = model["supply_lines"].where(F.col("cost").isNotNull()).groupBy("barcode").agg(
+        F.min(F.struct("cost", "taxid")).alias("_best"))
+    reason = (F.when(F.col("_best").isNull(), "no provider has a cost")
+              .when((F.col("_unknown") > 0) | (F.col("units") != F.col("_most")), "units are unclear")
+              .when(F.col("units") < 1, "nothing to order"))
+    judged = low.join(open_orders, "barcode", "left_anti").join(cheapest, "barcode", "left").withColumn("reason", reason)
+    payment = (F.col("_best.cost") * F.col("units")).try_cast("decimal(12,2)")
+    drafts = judged.where("reason is null").select(
+        F.col("_best.taxid").alias("taxid"), "barcode", ts_literal(as_timestamp(as_of)).alias("orderdate"), "units",
+        F.coalesce(payment, F.lit(0)).alias("payment"))
+    return (conform(with_defaults(drafts, "replacements"), "replacements"),
+            judged.where("reason is not null").select("barcode", "reason"))
+
+
 def cascade_delete_providers(model: dict[str, DataFrame], taxids: DataFrame) -> dict[str, DataFrame]:
     """Delete providers with their supply lines, refusing any still referenced by restocking orders.
 

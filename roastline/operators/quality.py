@@ -51,15 +51,6 @@ def _count_violations(table: str, rows: DataFrame) -> DataFrame:
         F.lit(table).alias("table_name"), "rule", "row_key", "n_rows")
 
 
-def _row_rules(table: str, df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame | None:
-    """Evaluate several row-level rules in one scan; ``rules`` pairs a rule name with a 'broken' test."""
-    if not rules:
-        return None
-    broken = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in rules]), lambda x: x.isNotNull())
-    rows = df.select(row_key(table, df).alias("row_key"), broken.alias("_rules")).where(F.size("_rules") > 0)
-    return _count_violations(table, rows.select(F.explode("_rules").alias("rule"), "row_key"))
-
-
 def _union(spark, parts: list[DataFrame | None]) -> DataFrame:
     parts = [p for p in parts if p is not None]
     if not parts:
@@ -94,72 +85,55 @@ def audit_keys_unique(model: dict[str, DataFrame]) -> DataFrame:
 
 def audit_not_null(model: dict[str, DataFrame]) -> DataFrame:
     """NULL in a primary-key or required column ('not_null:<column>')."""
-    parts = []
-    for table in MODEL_TABLES:
-        cols = list(dict.fromkeys(PRIMARY_KEYS[table] + REQUIRED_COLUMNS.get(table, [])))
-        parts.append(_row_rules(table, model[table], [(f"not_null:{c}", F.col(c).isNull()) for c in cols]))
-    return _union(model["references"].sparkSession, parts)
+    return _broken_row_rules(model, "not_null")
+
+
+def _orphans(model: dict[str, DataFrame], child: str, cols: list[str], parent: str, pcols: list[str]) -> DataFrame:
+    """Rows of ``child`` whose complete key no ``parent`` row has.
+
+    Distinct keys are compared first, so a key of many rows is joined once;
+    rows are looked up only for the keys that are missing.
+    """
+    df = model[child]
+    parents = model[parent].select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)]).dropna().distinct()
+    missing = df.select(*cols).dropna().distinct().join(parents, cols, "left_anti")
+    return _count_violations(child, df.join(missing, cols, "left_semi").select(
+        F.lit(f"fk:{child}.{','.join(cols)}").alias("rule"), row_key(child, df).alias("row_key")))
 
 
 def audit_foreign_keys(model: dict[str, DataFrame]) -> DataFrame:
     """Orphans under the single-column foreign keys ('fk:<table>.<column>'); NULL passes."""
-    parts = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        df = model[child]
-        parents = model[parent].select(F.col(pcol).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-        orphans = df.where(F.col(col).isNotNull()).join(parents, F.col(col) == F.col("_p"), "left_anti")
-        parts.append(_count_violations(child, orphans.select(
-            F.lit(f"fk:{child}.{col}").alias("rule"), row_key(child, df).alias("row_key"))))
-    return _union(model["references"].sparkSession, parts)
+    return _union(model["references"].sparkSession, [_orphans(model, c, [col], p, [pcol]) for c, col, p, pcol in FOREIGN_KEYS])
 
 
 def audit_composite_keys(model: dict[str, DataFrame]) -> DataFrame:
     """Orphans under the composite foreign keys ('fk:<table>.<c1>,<c2>'); any NULL part passes."""
-    parts = []
-    for child, cols, parent, pcols in COMPOSITE_KEYS:
-        df = model[child]
-        aliases = [f"_p{i}" for i in range(len(pcols))]
-        parents = model[parent].select(*[F.col(p).alias(a) for p, a in zip(pcols, aliases)]).dropna().distinct()
-        complete = df.dropna(subset=cols)
-        cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(a) for c, a in zip(cols, aliases)])
-        orphans = complete.join(parents, cond, "left_anti")
-        parts.append(_count_violations(child, orphans.select(
-            F.lit(f"fk:{child}.{','.join(cols)}").alias("rule"), row_key(child, df).alias("row_key"))))
-    return _union(model["references"].sparkSession, parts)
+    return _union(model["references"].sparkSession, [_orphans(model, *key) for key in COMPOSITE_KEYS])
 
 
 def audit_code_domains(model: dict[str, DataFrame]) -> DataFrame:
     """Coded values outside their allowed sets ('domain:<column>'); NULL passes."""
-    by_table: dict[str, list[tuple[str, Column]]] = {}
-    for table, col, allowed in CODE_DOMAINS:
-        by_table.setdefault(table, []).append(
-            (f"domain:{col}", F.col(col).isNotNull() & ~F.col(col).isin(*allowed)))
-    parts = [_row_rules(t, model[t], rules) for t, rules in by_table.items()]
-    return _union(model["references"].sparkSession, parts)
+    return _broken_row_rules(model, "domain")
 
 
 def audit_score_range(model: dict[str, DataFrame]) -> DataFrame:
     """Review scores outside 0 to 5 ('score_range'); NULL passes."""
-    test = (F.col("score") < 0) | (F.col("score") > 5)
-    parts = [_row_rules(t, model[t], [("score_range", test)]) for t in ("posts", "anonyposts")]
-    return _union(model["references"].sparkSession, parts)
+    return _broken_row_rules(model, "score_range")
 
 
 def audit_client_contact(model: dict[str, DataFrame]) -> DataFrame:
     """Clients with neither an e-mail nor a mobile ('contact')."""
-    test = F.col("email").isNull() & F.col("mobile").isNull()
-    return _union(model["references"].sparkSession, [_row_rules("clients", model["clients"], [("contact", test)])])
+    return _broken_row_rules(model, "contact")
 
 
 def audit_card_payments(model: dict[str, DataFrame]) -> DataFrame:
     """Card payments without their card details ('card_payment'); only letter case is ignored."""
-    is_card = F.upper(F.col("pay_type")) == F.lit("CREDIT CARD")
-    client = is_card & F.col("cardnum").isNull()
-    guest = is_card & (F.col("card_comp").isNull() | F.col("card_num").isNull()
-                       | F.col("card_holder").isNull() | F.col("card_expir").isNull())
-    parts = [_row_rules("client_lines", model["client_lines"], [("card_payment", F.coalesce(client, F.lit(False)))]),
-             _row_rules("lines_anonym", model["lines_anonym"], [("card_payment", F.coalesce(guest, F.lit(False)))])]
-    return _union(model["references"].sparkSession, parts)
+    return _broken_row_rules(model, "card_payment")
+
+
+def audit_widths(model: dict[str, DataFrame]) -> DataFrame:
+    """Values longer or larger than the declared widths ('width:<column>')."""
+    return _broken_row_rules(model, "width")
 
 
 def _width_rules(table: str, schema: StructType) -> list[tuple[str, Column]]:
@@ -181,12 +155,6 @@ def _width_rules(table: str, schema: StructType) -> list[tuple[str, Column]]:
     return [(n, F.coalesce(t, F.lit(False))) for n, t in rules]
 
 
-def audit_widths(model: dict[str, DataFrame]) -> DataFrame:
-    """Values longer or larger than the declared widths ('width:<column>')."""
-    parts = [_row_rules(t, model[t], _width_rules(t, MODEL_SCHEMAS[t])) for t in MODEL_TABLES]
-    return _union(model["references"].sparkSession, parts)
-
-
 def _row_level_rules(table: str, schema: StructType) -> list[tuple[str, Column]]:
     """Every row-level rule of one table: required columns, codes, scores, contact, cards and widths."""
     cols = list(dict.fromkeys(PRIMARY_KEYS[table] + REQUIRED_COLUMNS.get(table, [])))
@@ -206,45 +174,23 @@ def _row_level_rules(table: str, schema: StructType) -> list[tuple[str, Column]]
     return rules + _width_rules(table, schema)
 
 
-def _all_primary_key_duplicates(model: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key duplicates of every table in one aggregate over the union of all keys.
-
-    A key is identified by the JSON of its values, so keys whose text forms
-    coincide are never merged.
-    """
-    keys = [model[t].select(F.lit(t).alias("table_name"),
-                            F.to_json(F.struct(*[F.col(c) for c in PRIMARY_KEYS[t]])).alias("_key"),
-                            row_key(t, model[t]).alias("row_key"))
-            for t in MODEL_TABLES]
-    dup = reduce(DataFrame.unionByName, keys).groupBy("table_name", "_key").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("row_key").alias("row_key")).where(F.col("n_rows") > 1)
-    return dup.select("table_name", F.lit("pk").alias("rule"), "row_key", "n_rows")
-
-
-def _all_row_level_rules(model: dict[str, DataFrame]) -> DataFrame:
-    """Every row-level rule of every table: one scan per table, one aggregate for all."""
+def _broken_row_rules(model: dict[str, DataFrame], kind: str | None = None) -> DataFrame:
+    """Violations of row-level rules, or of one ``kind`` of them: one scan per table, one aggregate for all."""
     rows = []
     for t in MODEL_TABLES:
-        rules = _row_level_rules(t, MODEL_SCHEMAS[t])
-        broken = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in rules]), lambda x: x.isNotNull())
-        rows.append(model[t].select(F.lit(t).alias("table_name"), row_key(t, model[t]).alias("row_key"),
-                                    broken.alias("_rules")).where(F.size("_rules") > 0))
-    exploded = reduce(DataFrame.unionByName, rows).select(
-        "table_name", F.explode("_rules").alias("rule"), "row_key")
+        rules = [r for r in _row_level_rules(t, MODEL_SCHEMAS[t]) if kind in (None, r[0].split(":")[0])]
+        if rules:
+            broken = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in rules]), lambda x: x.isNotNull())
+            rows.append(model[t].select(F.lit(t).alias("table_name"), row_key(t, model[t]).alias("row_key"),
+                                        broken.alias("_rules")).where(F.size("_rules") > 0))
+    exploded = reduce(DataFrame.unionByName, rows).select("table_name", F.explode("_rules").alias("rule"), "row_key")
     return exploded.groupBy("table_name", "rule", "row_key").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def audit_snapshot(model: dict[str, DataFrame]) -> DataFrame:
-    """Every audit over the model in one job; each violation appears once.
-
-    All row-level rules are checked in one scan per table and counted by one
-    aggregate; all primary keys are checked by one aggregate; each foreign
-    key adds one anti-join.
-    """
-    spark = model["references"].sparkSession
-    unique = audit_keys_unique(model)
-    return _union(spark, [_all_primary_key_duplicates(model), unique, audit_foreign_keys(model),
-                          audit_composite_keys(model), _all_row_level_rules(model)])
+    """Every audit over the model in one job; each violation appears once."""
+    return _union(model["references"].sparkSession, [
+        audit_keys(model), audit_foreign_keys(model), audit_composite_keys(model), _broken_row_rules(model)])
 
 
 def profile_tables(model: dict[str, DataFrame]) -> DataFrame:

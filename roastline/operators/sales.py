@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastline.functions.parse import month_label
@@ -21,17 +21,23 @@ def unified_lines(model: dict[str, DataFrame]) -> DataFrame:
     """
     if "sales_lines" in model:
         return model["sales_lines"]
+    return union_lines(model["client_lines"], model["lines_anonym"])
+
+
+def union_lines(client_lines: DataFrame, lines_anonym: DataFrame) -> DataFrame:
+    """Client and guest lines in one shape, with their stored ``order_month`` if they have it."""
     null = F.lit(None)
-    client = model["client_lines"].select(
+    month = [c for c in client_lines.columns if c == "order_month"]
+    client = client_lines.select(
         F.lit("client").alias("channel"), F.col("username").alias("buyer"), "orderdate", "town",
         "country", "barcode", "price", "quantity", "pay_type", "pay_datetime",
         null.cast("string").alias("card_comp"), F.col("cardnum").alias("card_num"),
-        null.cast("string").alias("card_holder"), null.cast("timestamp_ntz").alias("card_expir"))
-    guest = model["lines_anonym"].select(
+        null.cast("string").alias("card_holder"), null.cast("timestamp_ntz").alias("card_expir"), *month)
+    guest = lines_anonym.select(
         F.lit("guest").alias("channel"), F.col("contact").alias("buyer"), "orderdate",
         F.col("dliv_town").alias("town"), F.col("dliv_country").alias("country"), "barcode", "price",
-        "quantity", "pay_type", "pay_datetime", "card_comp", "card_num", "card_holder", "card_expir")
-    return client.unionByName(guest).select(*SALES_COLUMNS)
+        "quantity", "pay_type", "pay_datetime", "card_comp", "card_num", "card_holder", "card_expir", *month)
+    return client.unionByName(guest).select(*SALES_COLUMNS, *month)
 
 
 def lines_between(model: dict[str, DataFrame], lo=None, hi=None, hi_inclusive: bool = True) -> DataFrame:
@@ -136,3 +142,40 @@ def catalogue_distinct_counts(model: dict[str, DataFrame]) -> DataFrame:
             "measure", F.col("n").cast("bigint").alias("n"))
 
     return as_rows(by_channel).unionByName(as_rows(products))
+
+
+def client_cohorts(model: dict[str, DataFrame]) -> DataFrame:
+    """How many clients who first ordered in a month (``cohort``) order again in each later month.
+
+    Only months in which someone of the cohort ordered have a row; month 0
+    holds the whole cohort. Undated orders are ignored.
+    """
+    month = F.year("orderdate") * 12 + F.month("orderdate")
+    active = model["orders_clients"].where("orderdate is not null and username is not null").groupBy(
+        "username", month.alias("_month")).agg(F.min("orderdate").alias("_date"))
+    first = active.groupBy("username").agg(F.min("_date").alias("_first"), F.min("_month").alias("_start"))
+    counts = active.join(first, "username").groupBy(
+        month_label("_first").alias("cohort"), (F.col("_month") - F.col("_start")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_clients"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_clients"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort", "months_since", "cohort_size", "n_clients", (F.col("n_clients") / F.col("cohort_size")).alias("retention"))
+
+
+def bought_together(model: dict[str, DataFrame]) -> DataFrame:
+    """Pairs of items that share an order, in how many, and how far above chance (``lift``).
+
+    An order is one buyer, time, town and country; lines that lack one of them
+    or the barcode are left out. ``lift`` is the share of orders with both
+    items over what it would be if they were bought independently.
+    """
+    order = ["channel", "buyer", "orderdate", "town", "country"]
+    items = unified_lines(model).select(*order, "barcode").dropna().distinct()
+    total = items.select(*order).distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
+    per_item = items.groupBy("barcode").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (items.withColumnRenamed("barcode", "barcode_a").join(items.withColumnRenamed("barcode", "barcode_b"), order)
+             .where("barcode_a < barcode_b").groupBy("barcode_a", "barcode_b").agg(F.count(F.lit(1)).alias("n_orders")))
+    out = (pairs.join(per_item.select(F.col("barcode").alias("barcode_a"), F.col("n").alias("n_a")), "barcode_a")
+           .join(per_item.select(F.col("barcode").alias("barcode_b"), F.col("n").alias("n_b")), "barcode_b"))
+    return out.select("barcode_a", "barcode_b", "n_orders", "n_a", "n_b",
+                      (F.col("n_orders") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))

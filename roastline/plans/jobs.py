@@ -15,6 +15,7 @@ Reports need a reporting instant. It is read from the session setting
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roastline.functions.parse import month_label
 from roastline.operators import approx as A
@@ -24,7 +25,8 @@ from roastline.operators import providers as P
 from roastline.operators import quality as Q
 from roastline.operators import reports as R
 from roastline.operators import sales as SL
-from roastline.plans.publish import input_version, store
+from roastline.operators.common import staged
+from roastline.plans.publish import input_version, read_model, store, stream_name
 from roastline.schema import MODEL_TABLES
 from roastline.sources.staging import read_client_deletions, read_replacements, read_staging
 
@@ -128,6 +130,14 @@ def catalogue_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return SL.catalogue_distinct_counts(loaded(spark, base_dir))
 
 
+def client_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SL.client_cohorts(loaded(spark, base_dir))
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SL.bought_together(loaded(spark, base_dir))
+
+
 # ---------------------------------------------------------------- reports
 def monthly_bestsellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.monthly_bestsellers(loaded(spark, base_dir), report_as_of(spark))
@@ -183,58 +193,43 @@ def varietal_line_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- snapshots
 AUDIT_TABLE = "audit_violations"
-STAGED_TROLLEY = "staged_trolley"
 FAILED_AUDIT_MARK = "_FAILED_AUDIT"
+LINE_TABLES = ("client_lines", "lines_anonym")
 
 
 def publish_load(spark: SparkSession, base_dir: str) -> str:
     """Load the feeds into the 16-table model and publish it as one snapshot.
 
-    The sales feed is parsed once into a staged typed copy, every
-    feed-derived table is projected from it, and both line tables come from
-    one written ``sales_lines`` table (partitioned by channel and order month,
-    so report windows read only their months). After the tables are
-    written, every audit runs over the written tables; the violations are
-    written beside them and a failing snapshot is flagged. A stopped run is
-    resumed table by table. Returns the snapshot version.
+    The sales feed is parsed once into a typed stage, which is removed when all
+    tables are written. Both line tables are partitioned by order month, so
+    report windows read only their months; rows are rebalanced by month before
+    the write, so the number of files follows the amount of data. Every audit
+    then runs over the written tables; the violations are written beside them
+    and a failing snapshot is flagged. A stopped run is resumed table by table.
+    Returns the snapshot version.
     """
     version = input_version(spark, base_dir, "load")
     st = store(spark)
     if st.is_published(version):
         return version
-    catalogue = read_staging(spark, base_dir, "catalogue")
-    # Phase 1: parse the sales feed while the catalogue-only tables are written.
-    st.write_tables(version, {
-        STAGED_TROLLEY: trolley(spark, base_dir),
-        "varietals": L.load_varietals(catalogue), "origins": L.load_origins(catalogue),
-        "providers": L.load_providers(catalogue), "supply_lines": L.load_supply_lines(catalogue),
-        "replacements": L.conform(read_replacements(spark, base_dir).distinct(), "replacements"),
-    })
-    staged = st.read(version, STAGED_TROLLEY)
-    m = L.load_model(catalogue, staged, read_staging(spark, base_dir, "posts"), read_replacements(spark, base_dir))
-    # Phase 2: every table of the staged feed, with the lines of both channels in one table.
-    phase2 = [t for t in MODEL_TABLES if t not in ("client_lines", "lines_anonym")]
-    st.write_tables(version, {"sales_lines": m["sales_lines"].withColumn("order_month", month_label("orderdate")),
-                              **{t: m[t] for t in phase2}},
-                    partition_by={"sales_lines": ["channel", "order_month"]})
-    # Phase 3: both line tables are projections of the written lines.
-    sales = st.read(version, "sales_lines")
-    st.write_tables(version, {"client_lines": L.client_lines(sales), "lines_anonym": L.lines_anonym(sales)})
-    written = st.read_all(version, MODEL_TABLES)
+    with staged(trolley(spark, base_dir)) as feed:
+        tables = L.load_model(read_staging(spark, base_dir, "catalogue"), feed, read_staging(spark, base_dir, "posts"),
+                              read_replacements(spark, base_dir))
+        for t in LINE_TABLES:
+            tables[t] = tables[t].withColumn("order_month", month_label("orderdate")).hint("rebalance", F.col("order_month"))
+        st.write_tables(version, {t: tables[t] for t in (*LINE_TABLES, *MODEL_TABLES)},
+                        partition_by={t: ["order_month"] for t in LINE_TABLES})
+    written = read_model(st, version)
     st.write_table(version, AUDIT_TABLE, Q.audit_snapshot(written))
-    if st.read(version, AUDIT_TABLE).limit(1).count() > 0:
+    if not st.read(version, AUDIT_TABLE).isEmpty():
         st.mark(version, FAILED_AUDIT_MARK)
-    st.publish(version, written)
+    st.publish(version, {t: written[t] for t in MODEL_TABLES})
     return version
 
 
 def loaded(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The published model of ``base_dir`` (published first when needed)."""
-    version = publish_load(spark, base_dir)
-    st = store(spark)
-    tables = st.read_all(version, MODEL_TABLES)
-    tables["sales_lines"] = st.read(version, "sales_lines").select(*L.SALES_COLUMNS, "order_month")
-    return tables
+    return read_model(store(spark), publish_load(spark, base_dir))
 
 
 def load_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -323,6 +318,19 @@ def place_replacement_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.read(version, "replacements")
 
 
+def draft_replacement_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draft missing restocking orders, publish them with the restocking table, and return the drafts."""
+    as_of = report_as_of(spark)
+    version = input_version(spark, base_dir, "draft", as_of)
+    st = store(spark)
+    if not st.is_published(version):
+        model = loaded(spark, base_dir)
+        drafts, left_out = P.draft_replacement_orders(model, as_of)
+        st.publish(version, {"replacements": model["replacements"].unionByName(drafts)},
+                   {"replacement_drafts": drafts, "items_without_draft": left_out})
+    return st.read(version, "replacement_drafts")
+
+
 def cascade_delete_providers_for(spark: SparkSession, base_dir: str, taxids: DataFrame, tag: str) -> DataFrame:
     """Delete the given providers (refusing blocked ones) and publish the new provider tables."""
     version = input_version(spark, base_dir, "drop-providers", tag)
@@ -402,34 +410,28 @@ def frequent_items_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streams
-def _stream_root(spark: SparkSession, version: str) -> str:
-    return f"{store(spark).root}/streams/{version}"
-
-
 def stream_sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the trolley feed through the streaming load and return the stored lines."""
-    from roastline.streaming.feeds import start_sales_ingest
-    root = _stream_root(spark, input_version(spark, base_dir, "stream-sales"))
-    start_sales_ingest(spark, base_dir, f"{root}/lines", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/lines").select(*SL.UNIFIED_COLUMNS)
+    from roastline.streaming.feeds import start_sales_ingest, stored_rows
+    st, name = store(spark), stream_name(spark, base_dir, "stream-sales")
+    start_sales_ingest(spark, base_dir, st, name).awaitTermination()
+    return SL.sales_lines_unified({t: stored_rows(st, name, t) for t in LINE_TABLES})
 
 
 def stream_monthly_item_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the trolley feed through the running month x item aggregate and return the latest result."""
     from roastline.streaming.feeds import latest, start_monthly_item_units
-    prefix = input_version(spark, base_dir, "stream-units")
-    st = store(spark)
-    start_monthly_item_units(spark, base_dir, st, prefix, f"{_stream_root(spark, prefix)}/checkpoint").awaitTermination()
-    return st.read(latest(st, prefix), "item_month_units")
+    st, name = store(spark), stream_name(spark, base_dir, "stream-units")
+    start_monthly_item_units(spark, base_dir, st, name, st.table_path(name, "checkpoint")).awaitTermination()
+    return st.read(latest(st, name), "item_month_units")
 
 
 def stream_posts_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain the posts feed through the streaming review load and return the stored reviews."""
-    from roastline.streaming.feeds import start_posts_ingest
-    references = loaded(spark, base_dir)["references"]
-    root = _stream_root(spark, input_version(spark, base_dir, "stream-posts"))
-    start_posts_ingest(spark, base_dir, references, f"{root}/posts", f"{root}/checkpoint").awaitTermination()
-    return L.conform(spark.read.parquet(f"{root}/posts"), "posts")
+    from roastline.streaming.feeds import start_posts_ingest, stored_rows
+    st, name = store(spark), stream_name(spark, base_dir, "stream-posts")
+    start_posts_ingest(spark, base_dir, loaded(spark, base_dir)["references"], st, name).awaitTermination()
+    return L.conform(stored_rows(st, name, "posts"), "posts")
 
 
 def stream_client_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,8 +439,6 @@ def stream_client_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
     from roastline.streaming.deletions import start_client_deletions
     from roastline.streaming.feeds import latest
     base_version = publish_load(spark, base_dir)
-    prefix = input_version(spark, base_dir, "stream-deletions")
-    st = store(spark)
-    start_client_deletions(spark, base_dir, st, base_version, prefix,
-                           f"{_stream_root(spark, prefix)}/checkpoint").awaitTermination()
-    return st.counts(latest(st, prefix) or base_version)
+    st, name = store(spark), stream_name(spark, base_dir, "stream-deletions")
+    start_client_deletions(spark, base_dir, st, base_version, name, st.table_path(name, "checkpoint")).awaitTermination()
+    return st.counts(latest(st, name) or base_version)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from roastline.operators.sales import union_lines
+from roastline.schema import MODEL_SCHEMAS, MODEL_TABLES
 from roastline.session import store_dir
 from roastline.sources.staging import table_path
 from roastline.sources.store import SnapshotStore
@@ -40,5 +42,19 @@ def input_version(spark: SparkSession, base_dir: str, job: str, extra: str = "")
     return f"{job}-{digest.hexdigest()[:16]}"
 
 
+def stream_name(spark: SparkSession, base_dir: str, job: str) -> str:
+    """The name of a continuous job over a folder; new or changed files don't change it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base_dir)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"{job}-{hashlib.sha256(whole.encode()).hexdigest()[:16]}"
+
+
+def read_model(snapshots: SnapshotStore, version: str) -> dict[str, DataFrame]:
+    """The model's tables of a snapshot, and both line tables as one under ``sales_lines``."""
+    stored = snapshots.read_all(version, MODEL_TABLES)
+    tables = {t: df.select(*MODEL_SCHEMAS[t].names) for t, df in stored.items()}
+    return tables | {"sales_lines": union_lines(stored["client_lines"], stored["lines_anonym"])}
+
+
 def store(spark: SparkSession) -> SnapshotStore:
     return SnapshotStore(spark, store_dir(spark))

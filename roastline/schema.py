@@ -206,3 +206,11 @@ INTEGER_DIGIT_OVERRIDES = {("references", "quantity"): 6}
 
 # Declared decimal shapes (precision, scale) per column name.
 DECIMAL_SHAPES = {"price": (12, 2), "cost": (10, 2), "cardnum": (20, 0), "card_num": (20, 0)}
+
+# Values of columns that a new row leaves out; other omitted columns are NULL.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
+    "references": {"cur_stock": 0, "min_stock": 5, "max_stock": 15},
+    "replacements": {"status": "D"},
+    "clients": {"voucher": 0},
+    "orders_clients": {"discount": 0},
+}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roastline.operators.clients import CHANGED_BY_DELETION, delete_clients
+from roastline.plans.publish import read_model
 from roastline.schema import CLIENT_DELETIONS_SCHEMA, MODEL_TABLES
 from roastline.sources.store import SnapshotStore
 from roastline.streaming.feeds import latest
@@ -36,7 +37,7 @@ def start_client_deletions(spark: SparkSession, base_dir: str, store: SnapshotSt
         if before:
             asked = asked.union(store.read(before, REQUESTS_TABLE))
         asked = asked.distinct()
-        out = delete_clients(store.read_all(base_version, MODEL_TABLES), asked)
+        out = delete_clients(read_model(store, base_version), asked)
         store.publish(version, {t: out[t] for t in CHANGED_BY_DELETION},
                       {k: v for k, v in out.items() if k.startswith("quarantined_")} | {REQUESTS_TABLE: asked},
                       linked={t: base_version for t in MODEL_TABLES if t not in CHANGED_BY_DELETION})

@@ -1,46 +1,80 @@
-"""Continuous loads from the sales and review feeds."""
+"""Continuous loads from the sales and review feeds.
+
+A load appends to model tables below ``<store>/<stream>/``, one folder per
+micro-batch, and keeps its progress beside them. Started again, also by another
+process, it goes on with the files that it has not seen.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roastline.functions.parse import month_label
 from roastline.operators import load as L
-from roastline.schema import STAGING_SCHEMAS
+from roastline.schema import MODEL_SCHEMAS, STAGING_SCHEMAS
 from roastline.sources.store import SnapshotStore
 
 
 def read_feed_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A raw feed (``<base_dir>/<name>.parquet`` and any later files matching it) as a stream."""
+    """A raw feed (``<base_dir>/<name>.parquet`` and any later files matching it) as a stream.
+
+    Files are taken whatever their age; by default Spark would skip those a
+    week older than the newest.
+    """
     base = base_dir.rstrip("/")
-    return (spark.readStream.schema(STAGING_SCHEMAS[name]).option("basePath", base).parquet(f"{base}/{name}.parquet*"))
+    return (spark.readStream.schema(STAGING_SCHEMAS[name]).option("basePath", base).option("maxFileAge", "36500d")
+            .parquet(f"{base}/{name}.parquet*"))
 
 
-def sales_lines_stream(trolley_stream: DataFrame) -> DataFrame:
-    """Both channels' sales lines, each distinct line once however late or often it arrives.
+def stored_rows(store: SnapshotStore, stream: str, table: str) -> DataFrame:
+    """What a stream has appended to ``table``, with the ``batch`` and ``month`` of each row."""
+    schema = StructType([*MODEL_SCHEMAS[table].fields, StructField("batch", LongType()), StructField("month", StringType())])
+    return store.spark.read.schema(schema).parquet(store.table_path(stream, table))
 
-    De-duplication is a stateful operator whose state is partitioned by the
-    line's columns and kept in the checkpoint, so a repeated row in a later
-    batch is dropped and a late row is never lost.
+
+def append_new_rows(store: SnapshotStore, stream: str, table: str, rows: DataFrame, date: str, batch_id: int) -> None:
+    """Append the distinct ``rows`` that no earlier batch has stored.
+
+    Only stored months that the batch touches are read, so no state grows with
+    the feed. A replayed batch finds its folder complete and writes nothing.
     """
-    return L.sales_line_rows(L.typed_trolley(trolley_stream)).dropDuplicates()
+    columns = MODEL_SCHEMAS[table].names
+    rows = rows.distinct().withColumn("month", F.coalesce(month_label(date), F.lit("none")))
+    if batch_id > 0:
+        months = [r.month for r in rows.select("month").distinct().collect()]  # at most one per calendar month
+        earlier = stored_rows(store, stream, table).where((F.col("batch") < batch_id) & F.col("month").isin(months))
+        rows = rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in columns], "left_anti")
+    store.write_table(stream, f"{table}/batch={batch_id}", rows, ["month"])
+
+
+def _start(stream: DataFrame, store: SnapshotStore, name: str, append) -> StreamingQuery:
+    return (stream.writeStream.option("checkpointLocation", store.table_path(name, "checkpoint"))
+            .foreachBatch(append).trigger(availableNow=True).start())
+
+
+def start_sales_ingest(spark: SparkSession, base_dir: str, store: SnapshotStore, stream: str) -> StreamingQuery:
+    """Append the trolley feed's lines to ``client_lines`` and ``lines_anonym`` until the feed is drained."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lines = L.sales_lines(L.typed_trolley(batch)).persist()
+        append_new_rows(store, stream, "client_lines", L.client_lines(lines), "orderdate", batch_id)
+        append_new_rows(store, stream, "lines_anonym", L.lines_anonym(lines), "orderdate", batch_id)
+        lines.unpersist()
+
+    return _start(read_feed_stream(spark, base_dir, "trolley"), store, stream, append)
 
 
-def start_sales_ingest(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Append the trolley feed's lines to ``out_dir`` (one folder per channel) until the feed is drained."""
-    lines = sales_lines_stream(read_feed_stream(spark, base_dir, "trolley"))
-    return (lines.writeStream.format("parquet").outputMode("append").partitionBy("channel")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_dir))
+def start_posts_ingest(spark: SparkSession, base_dir: str, references: DataFrame, store: SnapshotStore,
+                       stream: str) -> StreamingQuery:
+    """Append reviews of products that have an item to ``posts``, each distinct review once."""
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(store, stream, "posts", L.load_posts(batch, references), "postdate", batch_id)
 
-def start_posts_ingest(spark: SparkSession, base_dir: str, references: DataFrame, out_dir: str,
-                       checkpoint: str) -> StreamingQuery:
-    """Append reviews of products that have an item to ``out_dir``, each distinct review once."""
-    posts = L.reviewed_items(L.post_rows(read_feed_stream(spark, base_dir, "posts")), references)
-    return (posts.dropDuplicates().writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_dir))
+    return _start(read_feed_stream(spark, base_dir, "posts"), store, stream, append)
 
 
 def start_monthly_item_units(spark: SparkSession, base_dir: str, store: SnapshotStore, prefix: str,
@@ -49,9 +83,11 @@ def start_monthly_item_units(spark: SparkSession, base_dir: str, store: Snapshot
 
     The aggregate state lives in the checkpoint; after each batch the whole
     result is published as snapshot ``<prefix>-<batch>``, so readers always see
-    a complete table and a replayed batch republishes nothing.
+    a complete table and a replayed batch republishes nothing. A line repeated
+    in a later batch is recognised by the de-duplication state, which keeps
+    every line, as late rows always count.
     """
-    lines = sales_lines_stream(read_feed_stream(spark, base_dir, "trolley"))
+    lines = L.sales_line_rows(L.typed_trolley(read_feed_stream(spark, base_dir, "trolley"))).dropDuplicates()
     agg = lines.groupBy(month_label("orderdate").alias("month"), "barcode").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum(F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("income"))

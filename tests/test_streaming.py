@@ -10,54 +10,56 @@ from pyspark.sql import functions as F
 
 from roastline.functions.parse import month_label
 from roastline.operators import load as L
+from roastline.operators.sales import UNIFIED_COLUMNS, sales_lines_unified
 from roastline.sources.staging import read_staging
 from roastline.sources.store import SnapshotStore
-from roastline.streaming.feeds import latest, start_monthly_item_units, start_sales_ingest
+from roastline.streaming.feeds import latest, start_monthly_item_units, start_sales_ingest, stored_rows
 from tests.compare import normalise
 
-UNIFIED = ["channel", "buyer", "orderdate", "town", "country", "barcode", "price", "quantity", "pay_type"]
-
-
-def _split_feed(source_dir: str) -> str:
-    """A feed folder whose trolley arrives as two files: the second repeats some rows of the
-    first and carries the oldest rows last (late arrivals)."""
-    table = pq.read_table(os.path.join(source_dir, "trolley.parquet"))
-    n = table.num_rows
-    first = table.slice(n // 3, n - n // 3)
-    second = pq.ParquetFile(os.path.join(source_dir, "trolley.parquet")).read().slice(0, n // 3 + 50)
+def _first_part(source_dir: str) -> str:
+    """A feed folder with the later two thirds of the sales rows."""
+    table = pq.ParquetFile(os.path.join(source_dir, "trolley.parquet")).read()
     folder = tempfile.mkdtemp(prefix="roastline-feed-")
-    pq.write_table(first, os.path.join(folder, "trolley.parquet"))
-    pq.write_table(second, os.path.join(folder, "trolley.parquet-late"))
+    pq.write_table(table.slice(table.num_rows // 3), os.path.join(folder, "trolley.parquet"))
     return folder
 
 
+def _add_late_part(source_dir: str, folder: str) -> None:
+    """A second file: the oldest rows, and some that the first file has too."""
+    table = pq.ParquetFile(os.path.join(source_dir, "trolley.parquet")).read()
+    pq.write_table(table.slice(0, table.num_rows // 3 + 50), os.path.join(folder, "trolley.parquet-late"))
+
+
+def _whole(spark, folder: str):
+    raw = read_staging(spark, folder, "trolley")
+    return L.sales_lines(L.typed_trolley(raw.unionByName(spark.read.schema(raw.schema).parquet(f"{folder}/trolley.parquet-late"))))
+
+
 def _rows(df):
-    return normalise(tuple(r) for r in df.select(*UNIFIED).collect())
+    return normalise(tuple(r) for r in df.select(*UNIFIED_COLUMNS).collect())
 
 
-def test_sales_stream_equals_batch_load_across_files_and_replays(spark, odd_dir):
-    folder = _split_feed(odd_dir)
-    out = tempfile.mkdtemp(prefix="roastline-stream-out-")
-    start_sales_ingest(spark, folder, f"{out}/lines", f"{out}/ck").awaitTermination()
-    start_sales_ingest(spark, folder, f"{out}/lines", f"{out}/ck").awaitTermination()
-    streamed = spark.read.parquet(f"{out}/lines")
-    whole = read_staging(spark, folder, "trolley").unionByName(
-        spark.read.schema(read_staging(spark, folder, "trolley").schema).parquet(f"{folder}/trolley.parquet-late"))
-    batch = L.sales_lines(L.typed_trolley(whole))
-    assert _rows(streamed) == _rows(batch)
+def test_sales_stream_goes_on_with_new_files_and_equals_batch_load(spark, odd_dir):
+    folder = _first_part(odd_dir)
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="roastline-stream-out-"))
+    start_sales_ingest(spark, folder, store, "sales").awaitTermination()
+    _add_late_part(odd_dir, folder)
+    other = spark.newSession()
+    for _ in range(2):  # the second start finds nothing new
+        start_sales_ingest(other, folder, SnapshotStore(other, store.root), "sales").awaitTermination()
+    tables = {t: stored_rows(store, "sales", t) for t in ("client_lines", "lines_anonym")}
+    assert {r.batch for r in tables["client_lines"].select("batch").distinct().collect()} == {0, 1}
+    assert _rows(sales_lines_unified(tables)) == _rows(_whole(spark, folder))
 
 
 def test_running_item_units_equal_batch_totals(spark, odd_dir):
-    folder = _split_feed(odd_dir)
+    folder = _first_part(odd_dir)
+    _add_late_part(odd_dir, folder)
     store = SnapshotStore(spark, tempfile.mkdtemp(prefix="roastline-stream-store-"))
     start_monthly_item_units(spark, folder, store, "units", f"{store.root}/ck").awaitTermination()
     final = store.read(latest(store, "units"), "item_month_units")
-    raw = read_staging(spark, folder, "trolley")
-    whole = raw.unionByName(spark.read.schema(raw.schema).parquet(f"{folder}/trolley.parquet-late"))
-    lines = L.sales_lines(L.typed_trolley(whole))
-    expected = lines.groupBy(month_label("orderdate").alias("month"), "barcode").agg(
+    expected = _whole(spark, folder).groupBy(month_label("orderdate").alias("month"), "barcode").agg(
         F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("u"))
     got = {(r.month, r.barcode): (r.n_lines, r.units) for r in final.collect()}
     want = {(r.month, r.barcode): (r.n, r.u) for r in expected.collect()}
-    assert len(store.list_versions()) == 2
     assert got == want

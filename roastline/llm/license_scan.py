@@ -1,16 +1,21 @@
-"""License notices in documents, found by patience alignment with templates.
+"""License notices and texts in documents, found by patience alignment with templates.
 
-A document is a candidate for a template if it holds enough of its words. The
-two word sequences are then aligned: words that are unique in both are anchors,
-the longest increasing run of anchors is kept, and the gaps between them are
-aligned in the same way. The aligned share of the template is its coverage.
+A document is a candidate for a template if it holds enough of its words. Equal
+words of a copy lie at about the same distance in text and template, which
+tells where each copy begins. There the two word sequences are aligned: words
+that are unique in both are anchors, the longest increasing run of anchors is
+kept, and the gaps between them are aligned in the same way. The aligned share
+of the template is its coverage. Licenses repeat each other's sentences, so
+words that fit several templates belong to the one that fits best.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from importlib.resources import files
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +24,54 @@ from pyspark.sql import functions as F
 
 from roastline.llm.words import ALNUM, by_size, split_words
 
-#: Notices by SPDX identifier. Longer texts of licenses can be given as templates too.
+_GRANT = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+_GNU = {"GPL-2.0": ("General Public License", "2"), "GPL-3.0": ("General Public License", "3"),
+        "LGPL-2.1": ("Lesser General Public License", "2.1"), "LGPL-3.0": ("Lesser General Public License", "3"),
+        "AGPL-3.0": ("Affero General Public License", "3")}
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Short notices and standard headers by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                    "the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+                   "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+                   "law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT "
+                   "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    # The sentence that all BSD licenses begin with; alone it doesn't tell which one is meant.
+    "LicenseRef-BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                       "the following conditions are met"],
+    "MIT": ["Released under the MIT License"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    **{f"CC-{k}-4.0": [f"This work is licensed under a Creative Commons {v} 4.0 International License", f"Licensed under CC {k} 4.0"]
+       for k, v in _COMMONS.items()},
+    **{f"{k}-only": [f"This work is licensed under the GNU {v}, version {n}", _GRANT.format(v) + f"version {n}"] for k, (v, n) in _GNU.items()},
+    **{f"{k}-or-later": [_GRANT.format(v) + f"either version {n} of the License, or (at your option) any later version"]
+       for k, (v, n) in _GNU.items()},
 }
 
 
+def standard_templates() -> dict[str, list[str]]:
+    """The notices, and the full texts in ``license_texts``, by SPDX identifier.
+
+    A GNU license has the same text with and without later versions; the text
+    alone is told as ``-only``.
+    """
+    out = {name: list(texts) for name, texts in NOTICES.items()}
+    for file in files("roastline.llm").joinpath("license_texts").iterdir():
+        if file.name.endswith(".txt"):
+            out.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return out
+
+
+#: Templates of fewer words are notices and headers, not license texts.
+_SHORT = 80
+
+
 def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     """Pairs of equal words (place in text, place in template), increasing in both."""
     pairs, todo = [], [(0, len(text), 0, len(template))]
@@ -75,65 +114,142 @@ def _densest(pairs: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
     return pairs[-best[1]:best[0] - best[1]]
 
 
-def scan_licenses(documents: DataFrame, templates: Mapping[str, str] = NOTICES, least_coverage: float = 0.8) -> DataFrame:
-    """License notices of every whole document.
+class _Place(NamedTuple):
+    """Where a template was found: the aligned words of the text, and how well they fit."""
+
+    name: str
+    coverage: float
+    words: list[int]
+    fit: int
+
+
+class _Template:
+    """A template's words as numbers, and the search for its copies."""
+
+    def __init__(self, name: str, sequence: list[int], marks: set[int], least_coverage: float):
+        self.name, self.sequence = name, sequence
+        self.size = len(sequence)
+        self.span = self.size + self.size // 2 + 1
+        self.need = max(1, self.size - int((1 - least_coverage) * self.size + 1e-9))
+        self.limit = Counter(sequence)
+        # A short notice may lack a word, but none that its license is named by.
+        self.marks = marks & set(sequence) if self.size < _SHORT else set()
+        rare = [(w, j) for j, w in enumerate(sequence) if self.limit[w] <= 3]
+        self.rare = np.array(sorted(rare), np.int64).reshape(-1, 2)
 
-    Takes ``doc_id`` and ``text``, whatever other columns there are. Returns
-    per document ``doc_id``, ``n_licenses`` and ``licenses``: the name of each
-    template of which at least ``least_coverage`` is found within half as many
-    words again as it has, with its ``coverage`` and the first and last ``word``
-    of the place (counted from 0), by name. Null texts have none; of repeated
-    notices the one that covers most, then the first, is told.
+    def _dense(self, text: list[int], at: np.ndarray) -> list[list[int]]:
+        """Stretches of the text where windows of ``span`` words hold enough words of the template."""
+        seen, common, first, out = Counter(), 0, 0, []
+        places = at.tolist()
+        for last, word in enumerate(text):
+            seen[word] += 1
+            common += seen[word] <= self.limit[word]
+            while places[last] - places[first] >= self.span:
+                gone = text[first]
+                common -= seen[gone] <= self.limit[gone]
+                seen[gone] -= 1
+                first += 1
+            if common >= self.need:
+                if out and first < out[-1][1] and last - out[-1][0] < 4 * self.span:
+                    out[-1][1] = last + 1
+                else:
+                    out.append([first, last + 1])
+        return out
+
+    def _aligned(self, text: list[int], at: np.ndarray, begin: int, end: int) -> _Place | None:
+        a, b = np.searchsorted(at, [begin, end])
+        pairs = _densest([(int(at[a + i]), j) for i, j in align(text[a:b], self.sequence)], self.span)
+        if len(pairs) < self.need or not self.marks <= {self.sequence[j] for _, j in pairs}:
+            return None
+        words = [i for i, _ in pairs]
+        return _Place(self.name, len(pairs) / self.size, words, 3 * len(pairs) - self.size - (words[-1] - words[0] + 1))
+
+    def find(self, word: np.ndarray, place: np.ndarray) -> Iterator[_Place]:
+        """All copies in a text, given its known words and their places."""
+        own = np.isin(word, self.sequence)
+        word, place = word[own], place[own]
+        todo = self._dense(word.tolist(), place)
+        wide = self.size // 4 + 1
+        while todo:
+            a, b = todo.pop()
+            if b - a < self.need:
+                continue
+            text, at = word[a:b], place[a:b]
+            low, high = (np.searchsorted(self.rare[:, 0], text, side) for side in ("left", "right"))
+            n = high - low
+            which = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+            begins = np.sort(np.repeat(at, n) - self.rare[which, 1])
+            votes = np.searchsorted(begins, begins + wide, "right") - np.arange(len(begins))
+            text = text.tolist()
+            while len(votes) and votes.max() >= max(1, len(self.rare) / 5):
+                k = int(votes.argmax())
+                begin, end = int(begins[k]), int(begins[k]) + wide + self.size
+                found = self._aligned(text, at, begin, end) or self._aligned(text, at, begin - self.size // 2, end + self.size // 2)
+                if found:
+                    yield found
+                    todo += [[a, a + int(np.searchsorted(at, found.words[0]))], [a + int(np.searchsorted(at, found.words[-1], "right")), b]]
+                    break
+                votes[k:k + votes[k]] = 0
+
+
+def _best_fits(found: Iterable[_Place]) -> list[_Place]:
+    """Places most of whose words don't belong to a place that fits better."""
+    taken: set[int] = set()
+    kept = []
+    for place in sorted(found, key=lambda p: (-p.fit, p.words[0], p.name)):
+        if 2 * len(taken.intersection(place.words)) <= len(place.words):
+            taken.update(place.words)
+            kept.append(place)
+    return kept
+
+
+def scan_licenses(documents: DataFrame, templates: Mapping[str, str | Sequence[str]] | None = None, least_coverage: float = 0.8) -> DataFrame:
+    """License notices and texts of every whole document.
+
+    Takes ``doc_id`` and ``text``, whatever other columns there are.
+    ``templates`` has one or more texts for every name; without it, the
+    standard ones are used. Returns per document ``doc_id``, ``n_licenses`` and
+    ``licenses``: the name of each license of which a template is found, at
+    least ``least_coverage`` of it within half as many words again as it has,
+    with its ``coverage`` and the first and last ``word`` of the place (counted
+    from 0), by name. Null texts have none; of repeated notices the one that
+    fits best, then the first, is told.
     """
-    names = sorted(templates)
-    held = split_words(pa.array([templates[n] for n in names], pa.string()), ALNUM)
+    given = standard_templates() if templates is None else templates
+    texts = [(name, text) for name in sorted(given) for text in ([given[name]] if isinstance(given[name], str) else given[name])]
+    held = split_words(pa.array([text for _, text in texts] + [name for name, _ in texts], pa.string()), ALNUM)
     vocabulary, ids = np.unique(held.key, return_inverse=True)
     sequences = [ids[a:b].tolist() for a, b in zip(held.first, held.first[1:])]
-    wanted = np.zeros((len(vocabulary), len(names)), np.float32)
-    for i, sequence in enumerate(sequences):
-        wanted[sequence, i] = 1
-    # Fewer distinct words than this can't cover enough of the template.
-    lengths = np.array([len(s) for s in sequences])
-    least = np.maximum(1, wanted.sum(axis=0) - np.floor((1 - least_coverage) * lengths + 1e-9))
+    known = [_Template(name, words, set(marks), least_coverage)
+             for (name, _), words, marks in zip(texts, sequences, sequences[len(texts):]) if words]
+    limits = np.zeros((len(known), len(vocabulary)), np.int32)
+    for i, template in enumerate(known):
+        limits[i, list(template.limit)] = list(template.limit.values())
     found_type = pa.list_(pa.struct([("name", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
 
-    def places(text: np.ndarray, at: np.ndarray, sequence: list[int]) -> tuple | None:
-        """Align the template with each part of the text in which its words are dense."""
-        span = len(sequence) + len(sequence) // 2 + 1
-        distinct = len(set(sequence))
-        need = max(1, distinct - int((1 - least_coverage) * len(sequence) + 1e-9))
-        own = np.flatnonzero(np.isin(text, sequence))
-        text, at = text[own], at[own]
-        best, count, first, free = None, Counter(), 0, 0
-        for last, word in enumerate(text.tolist()):
-            count[word] += 1
-            while at[last] - at[first] >= span:
-                count[int(text[first])] -= 1
-                count += Counter()
-                first += 1
-            if len(count) >= need and (last + 1 == len(text) or at[last + 1] - at[first] >= span or len(count) == distinct) and last >= free:
-                begin, end = first, int(np.searchsorted(at, at[last] + span))
-                pairs = _densest([(int(at[begin + i]), j) for i, j in align(text[begin:end].tolist(), sequence)], span)
-                found = (len(pairs) / len(sequence), -pairs[0][0], pairs[-1][0])
-                if found[0] >= least_coverage:
-                    best = max(best or found, found)
-                    free = last + len(pairs)
-        return best
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
             words = split_words(batch.column("text"), ALNUM)
             at = np.minimum(np.searchsorted(vocabulary, words.key), len(vocabulary) - 1)
-            place = np.flatnonzero(vocabulary[at] == words.key)
+            place = np.flatnonzero(vocabulary[at] == words.key) if len(vocabulary) else np.zeros(0, np.int64)
             word, doc = at[place], words.doc[place]
-            has = np.zeros((batch.num_rows, len(vocabulary)), np.float32)
-            has[doc, word] = 1
             bounds = np.searchsorted(doc, np.arange(batch.num_rows + 1))
-            rows: list[list] = [[] for _ in range(batch.num_rows)]
-            for d, t in np.argwhere(has @ wanted >= least):
-                a, b = bounds[d], bounds[d + 1]
-                if best := places(word[a:b], place[a:b] - words.first[d], sequences[t]):
-                    rows[d].append({"name": names[t], "coverage": best[0], "first_word": -best[1], "last_word": best[2]})
+            pair, often = np.unique(doc.astype(np.int64) * len(vocabulary) + word, return_counts=True)
+            holder, kind = np.divmod(pair, max(1, len(vocabulary)))
+            found: list[list[_Place]] = [[] for _ in range(batch.num_rows)]
+            for template, limit in zip(known, limits):
+                long = np.diff(bounds)[holder] >= template.need
+                common = np.bincount(holder[long], np.minimum(often[long], limit[kind[long]]), batch.num_rows)
+                for d in np.flatnonzero(common >= template.need):
+                    a, b = bounds[d], bounds[d + 1]
+                    found[d] += template.find(word[a:b], place[a:b] - words.first[d])
+            rows = []
+            for places in found:
+                best: dict[str, _Place] = {}
+                for p in _best_fits(places):
+                    best.setdefault(p.name, p)
+                rows.append([{"name": p.name, "coverage": p.coverage, "first_word": p.words[0], "last_word": p.words[-1]}
+                             for _, p in sorted(best.items())])
             yield pa.record_batch([batch.column("doc_id"), pa.array(rows, found_type)], names=["doc_id", "licenses"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from roastline.llm.decontamination import find_contamination
-from roastline.llm.license_scan import align, scan_licenses
+from roastline.llm.license_scan import align, scan_licenses, standard_templates
 from roastline.llm.near_duplicates import near_duplicates
 from roastline.llm.quality_rules import document_statistics, judge_quality
 from tests.llm.conftest import LOWER
@@ -114,3 +114,25 @@ def test_alignment_keeps_order_and_finds_notices(spark, odd_documents):
     found = {r.doc_id: [(x.name, x.first_word) for x in r.licenses] for r in scan_licenses(docs).collect()}
     assert found == {1: [("MIT", 3)], 2: [], 3: [("Apache-2.0", 0)]}
     assert scan_licenses(odd_documents).where("n_licenses > 0").count() == 0
+
+
+def test_license_texts_and_headers_are_told_apart(spark):
+    texts = {name: given[-1] for name, given in standard_templates().items() if len(given[-1]) > 600}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "AGPL-3.0-only"} <= set(texts)
+    header = """# This program is free software; you can redistribute it and/or modify
+        # it under the terms of the GNU {}General Public License as published by
+        # the Free Software Foundation; either version {} of the License, or
+        # (at your option) any later version."""
+    cases = [*texts.items(), ("GPL-2.0-or-later", header.format("", 2)), ("GPL-3.0-or-later", header.format("", 3)),
+             ("LGPL-2.1-or-later", header.format("Lesser ", 2.1)), ("AGPL-3.0-or-later", header.format("Affero ", 3)),
+             ("MIT", texts["MIT"][texts["MIT"].index("Permission is"):]), ("CC-BY-4.0", "Licensed under CC BY 4.0")]
+    docs = spark.createDataFrame([(i, f"some words {text} and more") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [x.name for x in r.licenses] for r in scan_licenses(docs).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(cases)}
+
+
+def test_other_licenses_are_no_near_matches(spark):
+    docs = spark.createDataFrame([(1, "Released under the Foo License"), (2, "Licensed under the Apache License, Version 1.1"),
+                                  (3, "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                                      "that the following conditions are met")], "doc_id long, text string")
+    assert {r.doc_id: [x.name for x in r.licenses] for r in scan_licenses(docs).collect()} == {1: [], 2: [], 3: ["LicenseRef-BSD"]}

@@ -208,12 +208,12 @@ def scan_licenses(documents: DataFrame, templates: Mapping[str, str | Sequence[s
 
     Takes ``doc_id`` and ``text``, whatever other columns there are.
     ``templates`` has one or more texts for every name; without it, the
-    standard ones are used. Returns per document ``doc_id``, ``n_licenses`` and
-    ``licenses``: the name of each license of which a template is found, at
-    least ``least_coverage`` of it within half as many words again as it has,
-    with its ``coverage`` and the first and last ``word`` of the place (counted
-    from 0), by name. Null texts have none; of repeated notices the one that
-    fits best, then the first, is told.
+    standard ones are used. Returns per document ``doc_id``, ``n_licenses`` (how
+    many different ones) and ``licenses``: every place where at least
+    ``least_coverage`` of a template is found within half as many words again
+    as it has, with the license's ``name``, the ``coverage`` and the first and
+    last ``word`` of the place (counted from 0), by name and place. Null texts
+    have none.
     """
     given = standard_templates() if templates is None else templates
     texts = [(name, text) for name in sorted(given) for text in ([given[name]] if isinstance(given[name], str) else given[name])]
@@ -243,15 +243,10 @@ def scan_licenses(documents: DataFrame, templates: Mapping[str, str | Sequence[s
                 for d in np.flatnonzero(common >= template.need):
                     a, b = bounds[d], bounds[d + 1]
                     found[d] += template.find(word[a:b], place[a:b] - words.first[d])
-            rows = []
-            for places in found:
-                best: dict[str, _Place] = {}
-                for p in _best_fits(places):
-                    best.setdefault(p.name, p)
-                rows.append([{"name": p.name, "coverage": p.coverage, "first_word": p.words[0], "last_word": p.words[-1]}
-                             for _, p in sorted(best.items())])
+            rows = [[{"name": p.name, "coverage": p.coverage, "first_word": p.words[0], "last_word": p.words[-1]}
+                     for p in sorted(_best_fits(places), key=lambda p: (p.name, p.words[0]))] for places in found]
             yield pa.record_batch([batch.column("doc_id"), pa.array(rows, found_type)], names=["doc_id", "licenses"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, licenses array<struct<name: string, coverage: double, first_word: long, last_word: long>>").select(
-        "doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+        "doc_id", F.size(F.array_distinct("licenses.name")).alias("n_licenses"), "licenses")

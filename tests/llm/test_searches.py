@@ -136,3 +136,12 @@ def test_other_licenses_are_no_near_matches(spark):
                                   (3, "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                                       "that the following conditions are met")], "doc_id long, text string")
     assert {r.doc_id: [x.name for x in r.licenses] for r in scan_licenses(docs).collect()} == {1: [], 2: [], 3: ["LicenseRef-BSD"]}
+
+
+def test_every_place_of_a_license_is_told(spark):
+    full, short = standard_templates()["MIT"][-1], "Released under the MIT License."
+    docs = spark.createDataFrame([(1, f"{short} {short} a b {short}"), (2, f"{full} {full} Licensed under the Apache License, Version 2.0. {full}")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r for r in scan_licenses(docs).collect()}
+    assert [(x.name, x.first_word) for x in found[1].licenses] == [("MIT", 0), ("MIT", 5), ("MIT", 12)]
+    assert [x.name for x in found[2].licenses] == ["Apache-2.0", "MIT", "MIT", "MIT"] and found[2].n_licenses == 2

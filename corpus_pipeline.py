@@ -56,8 +56,8 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 1024 tokens; a row per piece of a document."""
-    return pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
+    """Pack what is left into sequences of 1024 tokens; a row per piece of a document, with its token ids."""
+    return pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024, with_ids=True)
 
 
 STAGES = [

@@ -43,8 +43,8 @@ def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents as pieces of training sequences of 1024 tokens."""
-    return pack_documents(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
+    """All documents as pieces of training sequences of 1024 tokens, with their token ids."""
+    return pack_documents(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024, with_ids=True)
 
 
 def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:

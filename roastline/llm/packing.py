@@ -105,7 +105,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES
 
     Every sequence is filled from offset 0 without gaps. Full pieces are a
     sequence each. Equal lengths and repeated rows need no order: any of them
-    may take either place.
+    may take either place. Pieces with ``ids`` need a unique ``row``.
     """
     short = pieces.where(F.col("length") < capacity)
     lanes = max(1, math.ceil(short.count() / lane_pieces))
@@ -116,8 +116,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, lane_pieces: int = LANE_PIECES
         sequence = sequence * lanes + table["lane"][0].as_py()
         return table.drop_columns(["lane"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    packed = short.select("*", lane).groupBy("lane").applyInArrow(fill, f"{kinds}, sequence_id long, offset long")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "ids")
+    packed = short.drop("ids").select("*", lane).groupBy("lane").applyInArrow(fill, f"{kinds}, sequence_id long, offset long")
+    if "ids" in pieces.columns:  # far larger than what decides the places, so no lane holds them
+        packed = packed.join(short.select("row", "ids"), "row")
     full = pieces.where(F.col("length") == capacity).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return packed.unionByName(full)
@@ -128,7 +130,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, capaci
     """Cut all documents into token pieces and pack them into as few sequences as best fit finds.
 
     Takes ``doc_id`` and ``text``, whatever other columns there are. Returns the
-    columns of ``cut_documents`` and ``pack_pieces``, a row per piece.
+    columns of ``cut_documents`` and ``pack_pieces``, a row per piece. The ids
+    of a sequence are those of its pieces in order of ``offset``.
     """
-    pieces = Stages(documents.sparkSession).keep(cut_documents(documents, tokenizer, end_id, capacity, with_ids))
-    return pack_pieces(pieces, capacity)
+    pieces = cut_documents(documents, tokenizer, end_id, capacity, with_ids)
+    if not with_ids:
+        return pack_pieces(Stages(documents.sparkSession).keep(pieces), capacity)
+    pieces = Stages(documents.sparkSession).keep(pieces.withColumn("row", F.monotonically_increasing_id()))
+    return pack_pieces(pieces, capacity).drop("row").withColumn("ids_crc32", F.crc32("ids"))

@@ -14,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roastline.llm import range_coder
+import corpus_pipeline
+from roastline.llm import jobs, range_coder
 from roastline.llm.packing import best_fit, pack_documents
 from roastline.llm.stages import shared_path
 from roastline.llm.token_files import read_token_files, write_token_files
@@ -56,6 +57,22 @@ def test_pieces_cover_every_document(odd_documents, tokenizers):
     assert all(p.length == 64 for p in own[1:])
 
 
+def test_packed_sequences_hold_the_tokens_of_all_documents(spark, small_dir, documents, tokenizers):
+    whole = encoder(f"{tokenizers}/byte_bpe_50k.json")
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    for packed in (jobs.packed_sequences(spark, small_dir), corpus_pipeline.training_sequences(spark, documents, small_dir)):
+        sequences, own = defaultdict(bytes), defaultdict(bytes)
+        rows = packed.collect()
+        for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+            assert len(sequences[r.sequence_id]) == 4 * r.offset and zlib.crc32(r.ids) == r.ids_crc32
+            sequences[r.sequence_id] += r.ids
+        assert max(map(len, sequences.values())) <= 4 * 1024
+        for r in sorted(rows, key=lambda r: r.piece):
+            own[r.doc_id] += r.ids
+        ids, bounds = whole.encode(pa.array(list(texts.values()), pa.string()))
+        assert own == {i: np.r_[ids[a:b], 2].astype("<u4").tobytes() for i, a, b in zip(texts, bounds, bounds[1:])}
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(0, 60_000), min_size=1, max_size=3000))
 def test_coded_ids_come_back(ids):

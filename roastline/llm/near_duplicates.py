@@ -11,6 +11,8 @@ Only connected classes are returned, so no step lists all pairs of a group of
 copies: equal sets are one node, every shared shingle first compares its
 documents with a pivot, and shingles whose documents are then all connected
 are settled. Documents that are not connected yet are compared pair by pair.
+Similar sets are always in one class, so the links of a set are then counted
+among the sets of its class, block by block.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ _KEY_BITS = 48
 _KEY = np.uint64((1 << _KEY_BITS) - 1)
 _BUCKETS = 512
 _BITS = 1024
+_BLOCK = 256  # sets of a class that are compared at once with as many others
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,6 +251,65 @@ def components(stages: Stages, links: DataFrame) -> DataFrame:
         state = now
 
 
+def _key_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(node, keys) of the documents with the given stored ids."""
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _rows_below(batches):
+            _, keys, bounds = shingle_sets(batch.column("text"), size)
+            data = [keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+            yield pa.record_batch([pa.array(_node(keys, bounds)), pa.array(data, pa.binary())], names=["node", "keys"])
+
+    texts = join_checked(docs.select("doc_id", "text"), ids, "doc_id", "left_semi")
+    return texts.mapInArrow(sets, "node long, keys binary")
+
+
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the given sets of keys are similar enough, as a square matrix; a set is not similar to itself."""
+    size = np.array([len(s) for s in sets], np.int64)
+    _, key, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = often[key] > 1
+    owner, key = np.repeat(np.arange(len(sets)), size)[shared], key[shared]
+    by = np.argsort(key, kind="stable")
+    owner, key = owner[by], key[by]
+    column = np.cumsum(np.r_[False, key[1:] != key[:-1]]) if len(key) else key
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    width = 4096
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [begin, begin + width])
+        has = np.zeros((len(sets), int(column[b - 1]) + 1 - begin), np.float32)
+        has[owner[a:b], column[a:b] - begin] = 1
+        both += (has @ has.T).astype(np.int64)
+    close = 100 * both >= percent * (size[:, None] + size - both)
+    np.fill_diagonal(close, False)
+    return close
+
+
+def _count_links(docs: DataFrame, stages: Stages, classes: DataFrame, comps: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, n_links): how many other sets each set of a class is similar to.
+
+    Every class is dealt into blocks, and every pair of blocks is a task's
+    work, so that a large class is neither held nor compared by one task.
+    """
+    comps = comps.union(comps.select(F.col("comp").alias("node"), "comp").distinct())  # the smallest node has no row of its own
+    sizes = comps.groupBy("comp").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    members = stages.keep(comps.join(sizes, "comp").join(classes.select("node", "doc_id"), "node").select(
+        "node", "doc_id", "comp", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
+    sets = _key_sets(docs, members.select("doc_id"), size).dropDuplicates(["node"]).join(members.drop("doc_id"), "node")
+    dealt = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "node", "keys", "comp", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def count(table: pa.Table) -> pa.Table:
+        close = similar_sets([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]], percent)
+        if table["low"][0].as_py() != table["high"][0].as_py():
+            block = table["block"].to_numpy()
+            close &= block[:, None] != block
+        return pa.table({"node": table["node"], "n_links": close.sum(axis=1)})
+
+    return dealt.groupBy("comp", "low", "high").applyInArrow(count, "node long, n_links long").groupBy("node").agg(
+        F.sum("n_links").alias("n_links"))
+
+
 def _verify(docs: DataFrame, stages: Stages, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Of the node pairs (a, b), those whose whole sets are similar enough.
 
@@ -268,12 +330,6 @@ def _verify(docs: DataFrame, stages: Stages, classes: DataFrame, pairs: DataFram
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = stages.keep(classes.join(wanted, "node", "left_semi").select("doc_id"))
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _rows_below(batches):
-            _, keys, bounds = shingle_sets(batch.column("text"), size)
-            data = [keys[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.record_batch([pa.array(_node(keys, bounds)), pa.array(data, pa.binary())], names=["node", "keys"])
-
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -284,8 +340,7 @@ def _verify(docs: DataFrame, stages: Stages, classes: DataFrame, pairs: DataFram
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    texts = join_checked(docs.select("doc_id", "text"), ids, "doc_id", "left_semi")
-    found = stages.keep(texts.mapInArrow(sets, "node long, keys binary"))
+    found = stages.keep(_key_sets(docs, ids, size))
     both = (pairs.join(found.select(F.col("node").alias("b"), F.col("keys").alias("y")), "b")
             .join(found.select(F.col("node").alias("a"), F.col("keys").alias("x")), "a"))
     links = stages.keep(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct())
@@ -306,8 +361,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, roun
     Takes ``doc_id`` and ``text``, whatever other columns there are. Returns a
     row per document: ``doc_id``, ``n_shingles`` (the size of its set of
     ``size``-word shingles), ``component_id`` (the smallest doc_id reachable by
-    links, itself included) and ``n_links``, the links to other texts that
-    were verified to connect it. A null or wordless text has no shingles and
+    links, itself included) and ``n_links``, the number of different other sets
+    that its set is similar to. A null or wordless text has no shingles and
     is linked with nothing. Repeated rows are kept. A row without doc_id has
     no component. In each of ``rounds`` rounds the documents that share a shingle
     are compared with the one that shares most; the rest is then compared pair
@@ -363,7 +418,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, roun
 
     linked = classes.join(comps, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
     lowest = linked.groupBy("comp").agg(F.min("doc_id").alias("component_id"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    degree = _count_links(docs, stages, classes, comps, size, percent)
     known = linked.select("node", "comp").join(lowest, "comp").join(degree, "node", "left").drop("comp")
     return rows.select("doc_id", F.col("n").alias("n_shingles"), "node").join(known, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),

@@ -34,21 +34,32 @@ def _classes(rows):
             i = root[i]
         return i
 
+    links = defaultdict(set)
     for a, b in combinations(sorted(sets), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((find(a), find(b)))
             root[high] = low
-    return {i: (len(s), find(i)) for i, s in sets.items()}
+            links[a].add(sets[b])
+            links[b].add(sets[a])
+    return {i: (len(s), find(i), len(links[i] - {s})) for i, s in sets.items()}
 
 
 def test_classes_equal_all_pairs(documents, odd_documents):
     for docs in (documents, odd_documents):
         found = near_duplicates(docs).collect()
         assert len(found) == docs.count()
-        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == _classes(_rows(docs))
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found if r.doc_id is not None} == _classes(_rows(docs))
         assert all(r.component_id is None for r in found if r.doc_id is None)
 
 
+def test_all_links_of_a_large_class_are_counted(spark):
+    base = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join([*base[:i % 97], f"x{i}", *base[i % 97 + 1:]])) for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, rows[0][1])], "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_duplicates(docs).collect()}
+    assert found == _classes(_rows(docs)) and found[0][2] > 500
+
+
 def test_no_documents_no_classes(documents):
     assert near_duplicates(documents.limit(0)).count() == 0
 

@@ -130,11 +130,13 @@ def fit_languages(labelled: DataFrame, vocabulary: str, per_language: int = 400,
             lang = langs.indices.to_numpy()[words.doc]
             pair, n = np.unique(which * len(langs.dictionary) + lang, return_counts=True)
             data, first, size, owner = spell(np.arange(len(keys)))
-            part = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else owner  # the first part stands for a word
-            word = [bytes(data[a:a + s]) for a, s in zip(first[part], size[part])]
-            yield pa.record_batch([langs.dictionary.take(pa.array(pair % max(1, len(langs.dictionary)))),
-                                   pa.array(word, pa.binary()).take(pa.array(pair // max(1, len(langs.dictionary)))), pa.array(n)],
-                                  names=["lang", "word", "n"])
+            parts = [bytes(data[a:a + s]) for a, s in zip(first, size)]
+            word, lang = np.divmod(pair, max(1, len(langs.dictionary)))
+            begin, end = np.searchsorted(owner, word), np.searchsorted(owner, word, "right")
+            many = end - begin  # a long word counts with all its parts
+            part = np.arange(many.sum()) + np.repeat(begin - np.cumsum(many) + many, many)
+            yield pa.record_batch([langs.dictionary.take(pa.array(np.repeat(lang, many))), pa.array(parts, pa.binary()).take(pa.array(part)),
+                                   pa.array(np.repeat(n, many))], names=["lang", "word", "n"])
 
     counts = chosen.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow()
     langs = sorted(set(counts["lang"].to_pylist()))
@@ -148,9 +150,13 @@ def fit_languages(labelled: DataFrame, vocabulary: str, per_language: int = 400,
     np.add.at(weight, (words.indices.to_numpy(), np.searchsorted(langs, counts["lang"].to_pylist())), counts["n"].to_numpy())
     length = pc.binary_length(words.dictionary).to_numpy().astype(np.int64)
     data = np.frombuffer(b"".join(words.dictionary.to_pylist()), np.uint8)
-    lattice = Lattice(data, np.cumsum(length) - length, length, keys)
+    ends = np.cumsum(length)
     for _ in range(rounds):
-        found = lattice.expected(prob, weight)[:-1] + 0.05
+        found = np.full((len(keys), len(langs)), 0.05)
+        for a in range(0, len(length), 100_000):  # a lattice is many times as large as its words
+            size, begin = length[a:a + 100_000], ends[a] - length[a]
+            lattice = Lattice(data[begin:begin + size.sum()], np.cumsum(size) - size, size, keys)
+            found += lattice.expected(prob, weight[a:a + 100_000])[:-1]
         prob[:-1] = found / found.sum(axis=0)
     return langs, prob
 

@@ -28,6 +28,14 @@ def test_languages_of_held_out_texts(documents, odd_documents, tokenizers):
     assert {r.lang_pred for r in identify_language(odd_documents, nothing, vocabulary).collect()} == {"und"}
 
 
+def test_texts_without_blanks_are_learned_whole(spark, tokenizers):
+    vocabulary, same = f"{tokenizers}/byte_bpe_multi_50k.tiktoken", "一二三四五六七八九十百"
+    labelled = spark.createDataFrame([(same + "春夏秋冬" * 9, "a"), (same + "東西南北" * 9, "b")], "text string, lang string")
+    texts = spark.createDataFrame([(1, "冬秋夏春"), (2, "北南西東")], "doc_id long, text string")
+    found = identify_language(texts, fit_languages(labelled, vocabulary), vocabulary).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "a", 2: "b"}
+
+
 def test_quality_of_held_out_texts(spark, odd_documents):
     docs, labels = (spark.read.parquet(f"{jobs.os.environ['TEST_DATA_DIR']}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     found = classify_quality(docs, labels, jobs.fold(3) != 1).where(jobs.fold(3) == 1).join(labels, "doc_id").where("quality is not null")

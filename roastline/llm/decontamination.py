@@ -61,14 +61,14 @@ class Phrases(NamedTuple):
     items: list[list[str]]
 
 
-def phrases_of(items: Iterable[tuple[str, str | None]], size: int) -> Phrases:
+def phrases_of(items: Iterable[tuple[str | None, str | None]], size: int) -> Phrases:
     """All windows of ``size`` words of every text; a shorter text is one phrase, a wordless one none."""
     names, texts = zip(*items) if items else ((), ())
     words = split_words(pa.array(texts, pa.string()), ALNUM)
     found: dict[bytes, set[str]] = {}
     for name, a, b in zip(names, words.first.tolist(), words.first[1:].tolist()):
         for i in range(a, max(b - size + 1, min(a + 1, b))):
-            found.setdefault(words.key[i:min(i + size, b)].tobytes(), set()).add(name)
+            found.setdefault(words.key[i:min(i + size, b)].tobytes(), set()).update([] if name is None else [name])
     terms = np.zeros((len(found), size), np.uint64)
     for row, phrase in zip(terms, found):
         row[:len(phrase) // 8] = np.frombuffer(phrase, np.uint64)
@@ -158,7 +158,7 @@ def _rank_terms(index: DataFrame, phrases: Phrases) -> np.ndarray:
 
 def _stored_blocks(index: DataFrame, benchmark: DataFrame, size: int, folder: str) -> list[tuple[str, int]]:
     """Write the benchmark's phrases and their term order to shared files, some items at a time."""
-    rows = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     blocks, items, length = [], [], 0
 
     def store() -> None:
@@ -197,8 +197,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = 1
     found passage; with ``near``, their rarest words), ``items`` (sorted ids of
     the items found), ``n_items``, ``items_sha256`` of the comma-joined ids, and
     ``contaminated``.
-    Null and wordless texts have no words and no hits; items without an id are
-    left out. A large benchmark is searched in blocks of ``BLOCK_CHARS``
+    Null and wordless texts have no words and no hits; passages of items
+    without an id count, but not among the items. A large benchmark is searched in blocks of ``BLOCK_CHARS``
     characters, of which a task holds one at a time.
     """
     index = build_index(documents)

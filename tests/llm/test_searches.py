@@ -70,16 +70,16 @@ def test_hits_equal_a_scan_of_all_windows(spark, documents, odd_documents, small
     given = spark.read.parquet(f"{small_dir}/benchmark.parquet").selectExpr("string(item_id) item_id", "text")
     for docs, items in ((documents, given), (odd_documents, own), (odd_documents, own.limit(0))):
         windows = defaultdict(set)
-        for r in items.where("item_id is not null").collect():
+        for r in items.collect():
             words = re.findall(ALNUM, (r.text or "").translate(LOWER))
             for i in range(max(len(words) - 9, 1) if words else 0):
-                windows[tuple(words[i:i + 10])].add(r.item_id)
+                windows[tuple(words[i:i + 10])].update([r.item_id] if r.item_id is not None else [])
         wanted = []
         for doc, text in _rows(docs):
             words, hit, names = re.findall(ALNUM, (text or "").translate(LOWER)), set(), set()
             for size in {len(w) for w in windows}:
                 for i in range(len(words) - size + 1):
-                    if own_names := windows.get(tuple(words[i:i + size])):
+                    if (own_names := windows.get(tuple(words[i:i + size]))) is not None:
                         hit.update(range(i, i + size))
                         names |= own_names
             digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastline.llm.byte_pairs import round_trip
 from roastline.llm.decontamination import find_contamination
 from roastline.llm.language_id import fit_languages, identify_language
 from roastline.llm.language_model import score_texts
@@ -91,3 +92,10 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices of all documents."""
     return scan_licenses(table(spark, base_dir, "documents"))
+
+
+def encoded_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count and digests of every document, encoded to byte-level BPE ids and decoded again."""
+    coded = round_trip(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -21,6 +21,7 @@ from roastline.llm.near_duplicates import near_duplicates
 from roastline.llm.packing import pack_documents
 from roastline.llm.quality_classifier import classify_quality
 from roastline.llm.quality_rules import judge_quality
+from roastline.llm.ranked_search import search
 from roastline.llm.token_files import token_round_trip
 from roastline.llm.warc import archive_round_trip
 
@@ -99,3 +100,8 @@ def encoded_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     coded = round_trip(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return search(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), k=20)

@@ -155,8 +155,8 @@ def _width_rules(table: str, schema: StructType) -> list[tuple[str, Column]]:
     return [(n, F.coalesce(t, F.lit(False))) for n, t in rules]
 
 
-def _row_level_rules(table: str, schema: StructType) -> list[tuple[str, Column]]:
-    """Every row-level rule of one table: required columns, codes, scores, contact, cards and widths."""
+def row_rules(table: str) -> list[tuple[str, Column]]:
+    """Every row-level rule of one table and whether a row breaks it: required columns, codes, scores, contact, cards and widths."""
     cols = list(dict.fromkeys(PRIMARY_KEYS[table] + REQUIRED_COLUMNS.get(table, [])))
     rules = [(f"not_null:{c}", F.col(c).isNull()) for c in cols]
     rules += [(f"domain:{c}", F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
@@ -171,14 +171,14 @@ def _row_level_rules(table: str, schema: StructType) -> list[tuple[str, Column]]
     if table == "lines_anonym":
         rules.append(("card_payment", is_card & (F.col("card_comp").isNull() | F.col("card_num").isNull()
                                                  | F.col("card_holder").isNull() | F.col("card_expir").isNull())))
-    return rules + _width_rules(table, schema)
+    return rules + _width_rules(table, MODEL_SCHEMAS[table])
 
 
 def _broken_row_rules(model: dict[str, DataFrame], kind: str | None = None) -> DataFrame:
     """Violations of row-level rules, or of one ``kind`` of them: one scan per table, one aggregate for all."""
     rows = []
     for t in MODEL_TABLES:
-        rules = [r for r in _row_level_rules(t, MODEL_SCHEMAS[t]) if kind in (None, r[0].split(":")[0])]
+        rules = [r for r in row_rules(t) if kind in (None, r[0].split(":")[0])]
         if rules:
             broken = F.filter(F.array(*[F.when(test, F.lit(name)) for name, test in rules]), lambda x: x.isNotNull())
             rows.append(model[t].select(F.lit(t).alias("table_name"), row_key(t, model[t]).alias("row_key"),

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.functions.parse import month_label
 from roastline.operators import approx as A
 from roastline.operators import clients as C
 from roastline.operators import load as L
@@ -25,7 +24,10 @@ from roastline.operators import providers as P
 from roastline.operators import quality as Q
 from roastline.operators import reports as R
 from roastline.operators import sales as SL
+from roastline.operators.changes import snapshot_changes
 from roastline.operators.common import staged
+from roastline.operators.deletions import cascade_delete
+from roastline.plans.admission import LINE_TABLES, SUMMARY_TABLE, append_valid, by_month, publish_valid
 from roastline.plans.publish import input_version, read_model, store, stream_name
 from roastline.schema import MODEL_TABLES
 from roastline.sources.staging import read_client_deletions, read_replacements, read_staging
@@ -194,7 +196,6 @@ def varietal_line_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------- snapshots
 AUDIT_TABLE = "audit_violations"
 FAILED_AUDIT_MARK = "_FAILED_AUDIT"
-LINE_TABLES = ("client_lines", "lines_anonym")
 
 
 def publish_load(spark: SparkSession, base_dir: str) -> str:
@@ -216,7 +217,7 @@ def publish_load(spark: SparkSession, base_dir: str) -> str:
         tables = L.load_model(read_staging(spark, base_dir, "catalogue"), feed, read_staging(spark, base_dir, "posts"),
                               read_replacements(spark, base_dir))
         for t in LINE_TABLES:
-            tables[t] = tables[t].withColumn("order_month", month_label("orderdate")).hint("rebalance", F.col("order_month"))
+            tables[t] = by_month(tables[t])
         st.write_tables(version, {t: tables[t] for t in (*LINE_TABLES, *MODEL_TABLES)},
                         partition_by={t: ["order_month"] for t in LINE_TABLES})
     written = read_model(st, version)
@@ -237,6 +238,42 @@ def load_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return store(spark).counts(publish_load(spark, base_dir))
 
 
+def enforce_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the loaded rows that keep every constraint, put the others in quarantine, and count both per table."""
+    version = input_version(spark, base_dir, "valid")
+    st = store(spark)
+    if not st.is_published(version):
+        publish_valid(st, version, loaded(spark, base_dir))
+    return st.read(version, SUMMARY_TABLE)
+
+
+def append_checked_batch_to(spark: SparkSession, base_dir: str, base_version: str, batch: DataFrame, tag: str) -> DataFrame:
+    """Add typed sales rows to a valid snapshot, publish the result, and count skipped, added and rejected rows."""
+    version = input_version(spark, base_dir, "valid-append", f"{base_version} {tag}")
+    st = store(spark)
+    if not st.is_published(version):
+        append_valid(st, version, base_version, read_staging(spark, base_dir, "catalogue"), batch)
+    return st.read(version, SUMMARY_TABLE)
+
+
+def cascade_delete_rows_for(spark: SparkSession, base_dir: str, requests: dict[str, DataFrame], tag: str) -> DataFrame:
+    """Delete requested keys with what depends on them, publish the new model, and return a verdict per request."""
+    version = input_version(spark, base_dir, "cascade-delete", tag)
+    st = store(spark)
+    if not st.is_published(version):
+        base_version = publish_load(spark, base_dir)
+        verdicts, changed = cascade_delete(read_model(st, base_version), requests)
+        st.publish(version, changed, {"deletion_verdicts": verdicts},
+                   linked={t: base_version for t in MODEL_TABLES if t not in changed})
+    return st.read(version, "deletion_verdicts")
+
+
+def snapshot_changes_between(spark: SparkSession, old_version: str, new_version: str) -> DataFrame:
+    """Keys that differ between two published versions of the model."""
+    st = store(spark)
+    return snapshot_changes(read_model(st, old_version), read_model(st, new_version))
+
+
 def profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.profile_tables(loaded(spark, base_dir))
 

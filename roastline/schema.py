@@ -178,6 +178,14 @@ COMPOSITE_KEYS = [
      ["orderdate", "username", "town", "country"]),
 ]
 
+# Foreign keys whose rows are deleted with the last row they name; others forbid the deletion.
+CASCADING_KEYS = [
+    ("references", ["product"]),
+    ("supply_lines", ["barcode"]),
+    ("lines_anonym", ["orderdate", "contact", "dliv_town", "dliv_country"]),
+    ("client_lines", ["orderdate", "username", "town", "country"]),
+]
+
 # Allowed one-letter codes: species (Arabica, Canephora, Liberica), roast
 # (natural, high, blend), decaffeinated flag, item format and restocking status.
 CODE_DOMAINS = [

@@ -8,13 +8,15 @@ idempotent: a table folder that Spark already completed (it holds
 overwritten, so a restart resumes without duplicating rows.
 
 A snapshot may also *link* a table to an earlier version instead of copying
-it: a derived snapshot rewrites only the tables it changed. Links are listed
-in a small ``_links`` table and resolved on read.
+it: a derived snapshot rewrites only the tables it changed. A linked table that
+the new version writes too has the rows of both, so an append writes only its
+new rows. Links are listed in a small ``_links`` table and resolved on read.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -48,6 +50,10 @@ class SnapshotStore:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def _has_folders(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return any(s.isDirectory() for s in fs.listStatus(p))
+
     def _touch(self, path: str) -> None:
         fs, p = self._path(path)
         fs.create(p, True).close()
@@ -75,6 +81,8 @@ class SnapshotStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if partition_by and not self._has_folders(path):  # without rows there is no file that tells the schema
+            df.limit(0).write.mode("overwrite").parquet(path)
 
     def write_tables(self, version: str, tables: dict[str, DataFrame],
                      partition_by: dict[str, list[str]] | None = None) -> None:
@@ -91,15 +99,16 @@ class SnapshotStore:
 
         ``extra`` tables (audit results, quarantined rows) are written beside
         the model tables but are not counted as part of it. ``linked`` maps
-        unchanged table names to the published version that holds them; they
-        are counted but not copied. Returns the counts.
+        table names to the published version that holds them; they are counted
+        but not copied. Of a table in both, ``tables`` has the added rows.
+        Returns the counts.
         """
         if not self.is_published(version):
             self.write_tables(version, {**tables, **(extra or {})})
             if linked:
-                rows = [(name, self._source_version(src, name)) for name, src in linked.items()]
+                rows = [(name, part) for name, src in linked.items() for part in self._sources(src, name)]
                 self.write_table(version, LINKS_TABLE, self.spark.createDataFrame(rows, LINKS_SCHEMA).coalesce(1))
-            names = list(tables) + list(linked or {})
+            names = list(dict.fromkeys([*tables, *(linked or {})]))
             with ThreadPoolExecutor(WRITE_THREADS) as pool:
                 sizes = list(pool.map(lambda n: self.read(version, n).count(), names))
             counts = list(zip(names, sizes))
@@ -115,25 +124,25 @@ class SnapshotStore:
     def has_mark(self, version: str, name: str) -> bool:
         return self.exists(f"{self.root}/{version}/{name}")
 
-    def _links(self, version: str) -> dict[str, str]:
-        """The table links of a snapshot (at most one row per model table)."""
+    def _links(self, version: str) -> list[tuple[str, str]]:
+        """Tables of a snapshot that other versions hold, with each such version."""
         path = self.table_path(version, LINKS_TABLE)
         if not self.exists(f"{path}/_SUCCESS"):
-            return {}
-        return {r.table_name: r.source_version for r in self.spark.read.parquet(path).collect()}
-
-    def _source_version(self, version: str, table: str) -> str:
-        """The version whose folder really holds ``table`` of ``version``."""
-        seen = set()
-        while True:
-            links = self._links(version)
-            if table not in links or version in seen:
-                return version
-            seen.add(version)
-            version = links[table]
+            return []
+        return [(r.table_name, r.source_version) for r in self.spark.read.parquet(path).collect()]
+
+    def _sources(self, version: str, table: str) -> list[str]:
+        """The versions whose folders hold the rows of ``table``, oldest first."""
+        links = [source for name, source in self._links(version) if name == table]
+        own = not links or self.exists(f"{self.table_path(version, table)}/_SUCCESS")
+        return links + [version] * own
 
     def read(self, version: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(self._source_version(version, table), table))
+        return reduce(DataFrame.unionByName, [self.spark.read.parquet(self.table_path(v, table)) for v in self._sources(version, table)])
+
+    def read_part(self, version: str, table: str, schema: StructType) -> DataFrame:
+        """The rows of a table that ``version`` itself has written, perhaps none."""
+        return self.spark.read.schema(schema).parquet(self.table_path(version, table)).select(*schema.names)
 
     def counts(self, version: str) -> DataFrame:
         return self.read(version, COUNTS_TABLE)

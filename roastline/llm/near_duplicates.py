@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastline.llm.stages import Stages, add_counters, join_checked
+from roastline.llm.stages import Stages, add_counters, arrow_rows, join_checked
 from roastline.llm.words import SPACED, by_size, mix, split_words, window_keys
 
 _KEY_BITS = 48
@@ -34,6 +34,8 @@ _KEY = np.uint64((1 << _KEY_BITS) - 1)
 _BUCKETS = 512
 _BITS = 1024
 _BLOCK = 256  # sets of a class that are compared at once with as many others
+_BLOCK_KEYS = 1 << 20  # and their keys
+_BATCH_ROWS = 1000  # documents or pairs that pass to Python at once
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +81,7 @@ def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _rows_below(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches):
+    for batch in by_size(batches, most=2 << 20):
         for at in range(0, batch.num_rows, 60_000):  # text numbers have 16 bits
             yield batch.slice(at, 60_000)
 
@@ -264,50 +266,75 @@ def _key_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(sets, "node long, keys binary")
 
 
-def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of the given sets of keys are similar enough, as a square matrix; a set is not similar to itself."""
-    size = np.array([len(s) for s in sets], np.int64)
-    _, key, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def similar_sets(apart: list[np.ndarray], size: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets are similar enough, as a square matrix; a set is not similar to itself.
+
+    The sets are given by their sizes and the keys in which each differs from one
+    set that they are all compared with. Two sets differ in as many keys as these
+    differences do.
+    """
+    far = np.array([len(x) for x in apart], np.int64)
+    _, key, often = np.unique(np.concatenate(apart), return_inverse=True, return_counts=True)
     shared = often[key] > 1
-    owner, key = np.repeat(np.arange(len(sets)), size)[shared], key[shared]
+    owner, key = np.repeat(np.arange(len(apart)), far)[shared], key[shared]
     by = np.argsort(key, kind="stable")
     owner, key = owner[by], key[by]
     column = np.cumsum(np.r_[False, key[1:] != key[:-1]]) if len(key) else key
-    both = np.zeros((len(sets), len(sets)), np.int64)
+    both = np.zeros((len(apart), len(apart)), np.int64)
     width = 4096
     for begin in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [begin, begin + width])
-        has = np.zeros((len(sets), int(column[b - 1]) + 1 - begin), np.float32)
+        has = np.zeros((len(apart), int(column[b - 1]) + 1 - begin), np.float32)
         has[owner[a:b], column[a:b] - begin] = 1
         both += (has @ has.T).astype(np.int64)
-    close = 100 * both >= percent * (size[:, None] + size - both)
+    total, differ = size[:, None] + size, far[:, None] + far - 2 * both
+    close = 100 * (total - differ) >= percent * (total + differ)
     np.fill_diagonal(close, False)
     return close
 
 
+def _differences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace every set by its size and the keys in which it differs from its pivot; no pivot is an empty set."""
+    for batch in batches:
+        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["keys"]]
+        pivots = [np.frombuffer(x.as_buffer() or b"", np.uint64) for x in batch["pivot"]]
+        apart = [(np.setxor1d(k, p, assume_unique=True) if len(p) else k).tobytes() for k, p in zip(keys, pivots)]
+        rest = batch.select([c for c in batch.schema.names if c not in ("keys", "pivot")])
+        yield rest.append_column("n", pa.array([len(k) for k in keys], pa.int64())).append_column("apart", pa.array(apart, pa.binary()))
+
+
 def _count_links(docs: DataFrame, stages: Stages, classes: DataFrame, comps: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, n_links): how many other sets each set of a class is similar to.
 
-    Every class is dealt into blocks, and every pair of blocks is a task's
-    work, so that a large class is neither held nor compared by one task.
+    The two sets of a class of two are similar. A larger class is dealt into
+    blocks, by the number and the size of its sets, and every pair of blocks is
+    a task's work. So that the sets of a class of many blocks are not sent again
+    and again, only their differences from one of them, the pivot, are.
     """
     comps = comps.union(comps.select(F.col("comp").alias("node"), "comp").distinct())  # the smallest node has no row of its own
-    sizes = comps.groupBy("comp").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    members = stages.keep(comps.join(sizes, "comp").join(classes.select("node", "doc_id"), "node").select(
-        "node", "doc_id", "comp", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
-    sets = _key_sets(docs, members.select("doc_id"), size).dropDuplicates(["node"]).join(members.drop("doc_id"), "node")
-    dealt = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "node", "keys", "comp", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    known = comps.join(classes.select("node", "doc_id", "n"), "node")
+    sizes = known.groupBy("comp").agg(
+        F.ceil(F.greatest(F.count("*") / _BLOCK, F.sum("n") / _BLOCK_KEYS)).cast("int").alias("blocks"), F.count("*").alias("sets"))
+    members = stages.keep(known.join(sizes, "comp").select(
+        "node", "doc_id", "comp", "blocks", "sets", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
+    pairs = members.where("sets = 2").select("node", F.lit(1).cast("long").alias("n_links"))
+    members = members.where("sets > 2").drop("sets")
+    sets = stages.keep(_key_sets(docs, stages.keep(members.select("doc_id")), size).dropDuplicates(["node"]).join(members.drop("doc_id"), "node"))
+    pivots = stages.keep(sets.where("blocks > 1").groupBy("comp").agg(F.min_by("keys", "node").alias("pivot")))
+    apart = sets.join(pivots, "comp", "left").select("comp", "node", "blocks", "block", "keys", "pivot").mapInArrow(
+        _differences, "comp long, node long, blocks int, block int, n long, apart binary")
+    dealt = stages.keep(apart).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "node", "n", "apart", "comp", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def count(table: pa.Table) -> pa.Table:
-        close = similar_sets([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]], percent)
+        close = similar_sets([np.frombuffer(x.as_buffer(), np.uint64) for x in table["apart"]], table["n"].to_numpy(), percent)
         if table["low"][0].as_py() != table["high"][0].as_py():
             block = table["block"].to_numpy()
             close &= block[:, None] != block
         return pa.table({"node": table["node"], "n_links": close.sum(axis=1)})
 
-    return dealt.groupBy("comp", "low", "high").applyInArrow(count, "node long, n_links long").groupBy("node").agg(
-        F.sum("n_links").alias("n_links"))
+    counted = dealt.groupBy("comp", "low", "high").applyInArrow(count, "node long, n_links long")
+    return stages.keep(counted.groupBy("node").agg(F.sum("n_links").alias("n_links")).union(pairs))
 
 
 def _verify(docs: DataFrame, stages: Stages, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -368,13 +395,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, roun
     are compared with the one that shares most; the rest is then compared pair
     by pair, so the number changes the work but not the result.
     """
-    stages = Stages(documents.sparkSession)
+    spark = documents.sparkSession
+    stages = Stages(spark, _BATCH_ROWS)
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranks = documents.sparkSession.sparkContext.broadcast(_frequency_classes(docs, size))
+    with arrow_rows(spark, _BATCH_ROWS):
+        ranks = spark.sparkContext.broadcast(_frequency_classes(docs, size))
     rows = stages.keep(_sets_and_groups(docs, ranks, size, percent))
     classes = stages.keep(rows.where("doc_id is not null and n > 0").groupBy("node", "n", "grp", "bits")
                           .agg(F.min("doc_id").alias("doc_id")))
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     posts = stages.keep(_postings(docs, ranks, size, percent).repartition(min(parts, _BUCKETS), "bucket")
                         .mapInArrow(_shared_posts, "token long, grp long, n int, place int").distinct())
     # A group most of whose prefix other groups share is likely what they were copied from.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +23,40 @@ def shared_path(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int | None) -> Iterator[None]:
+    """Let jobs inside the block pass at most ``rows`` rows at once between Spark and Python.
+
+    Texts are long, so batches of the usual 10,000 rows take much memory on both sides.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if rows and not 0 < int(before) <= rows:
+        spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Stages:
     """Tables that one run writes to the shared checkpoint folder and reads again.
 
     Writing cuts the lineage, so a lost executor costs only its own tasks.
     ``drop`` deletes tables of this run that no later step reads; the others
-    stay for the returned DataFrame.
+    stay for the returned DataFrame. With ``batch_rows``, jobs that write tables
+    pass no more rows at once to Python.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, batch_rows: int | None = None):
         self.spark = spark
+        self._batch_rows = batch_rows
         self._paths: dict[int, str] = {}
 
     def keep(self, df: DataFrame, *partition_by: str) -> DataFrame:
         path = shared_path(self.spark, "stage")
-        df.write.partitionBy(*partition_by).parquet(path)
+        with arrow_rows(self.spark, self._batch_rows):
+            df.write.partitionBy(*partition_by).parquet(path)
         read = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(read)] = path
         self._held = [*getattr(self, "_held", []), read]

@@ -226,9 +226,11 @@ def _shared_posts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from take(np.concatenate(waiting))
 
 
-def components(stages: Stages, links: DataFrame) -> DataFrame:
+def components(stages: Stages, links: DataFrame, most: int | None = None) -> DataFrame:
     """(node, comp) of every node in ``links`` (a, b): the smallest node reachable from it.
 
+    After ``most`` rounds, if given, ``comp`` is the smallest one found so far.
+
     Every round links all neighbours of a node to its smallest one. A node's
     neighbours are only ever aggregated, so a node with very many is no
     burden, and the number of links never grows.
@@ -251,6 +253,9 @@ def components(stages: Stages, links: DataFrame) -> DataFrame:
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("comp"))
         state = now
+        most = most and most - 1
+        if most == 0:
+            return edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("comp"))
 
 
 def _key_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -319,11 +324,11 @@ def _count_links(docs: DataFrame, stages: Stages, classes: DataFrame, comps: Dat
         "node", "doc_id", "comp", "blocks", "sets", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
     pairs = members.where("sets = 2").select("node", F.lit(1).cast("long").alias("n_links"))
     members = members.where("sets > 2").drop("sets")
-    sets = stages.keep(_key_sets(docs, stages.keep(members.select("doc_id")), size).dropDuplicates(["node"]).join(members.drop("doc_id"), "node"))
+    sets = stages.keep(_key_sets(docs, members.select("doc_id"), size).dropDuplicates(["node"]).join(members.drop("doc_id"), "node"))
     pivots = stages.keep(sets.where("blocks > 1").groupBy("comp").agg(F.min_by("keys", "node").alias("pivot")))
     apart = sets.join(pivots, "comp", "left").select("comp", "node", "blocks", "block", "keys", "pivot").mapInArrow(
         _differences, "comp long, node long, blocks int, block int, n long, apart binary")
-    dealt = stages.keep(apart).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    dealt = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "node", "n", "apart", "comp", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def count(table: pa.Table) -> pa.Table:
@@ -334,7 +339,7 @@ def _count_links(docs: DataFrame, stages: Stages, classes: DataFrame, comps: Dat
         return pa.table({"node": table["node"], "n_links": close.sum(axis=1)})
 
     counted = dealt.groupBy("comp", "low", "high").applyInArrow(count, "node long, n_links long")
-    return stages.keep(counted.groupBy("node").agg(F.sum("n_links").alias("n_links")).union(pairs))
+    return counted.groupBy("node").agg(F.sum("n_links").alias("n_links")).union(pairs)
 
 
 def _verify(docs: DataFrame, stages: Stages, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -443,7 +448,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, roun
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = _verify(docs, stages, classes, pairs, size, percent)
         links = found if links is None else links.union(found)
-        comps = components(stages, links)
+        # Until the last turn, classes only tell which pairs need no comparison.
+        comps = components(stages, links, None if turn == rounds else 2)
 
     linked = classes.join(comps, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
     lowest = linked.groupBy("comp").agg(F.min("doc_id").alias("component_id"))

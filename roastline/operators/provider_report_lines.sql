@@ -1,5 +1,6 @@
 -- Printable provider report: six header lines, then one line per supplied item
 -- in barcode and product order; money and means with two decimals, half up.
+-- A tax id with several sets of details prints a header for each.
 , counted AS (
   SELECT taxid, COUNT(*) AS n, COUNT(*) FILTER (WHERE status = 'F') AS f,
          AVG(CASE WHEN deldate IS NOT NULL THEN date_diff('second', orderdate, deldate) / 86400.0 END) AS d
@@ -29,14 +30,19 @@ item_lines AS (
          || ', Avg Cost Diff: ' || COALESCE(CAST(CAST(ROUND(CAST(avg_cost_diff AS DECIMAL(38,6)), 2) AS DECIMAL(38,2)) AS VARCHAR), '')
          AS line
   FROM costs
+),
+headers AS (
+  SELECT *, 6 * (ROW_NUMBER() OVER (
+    PARTITION BY taxid ORDER BY name NULLS FIRST, address NULLS FIRST, country NULLS FIRST) - 1) AS above
+  FROM summary
 )
-SELECT taxid, 1 AS line_no, 'Provider Name: ' || COALESCE(name, '') AS line FROM summary
-UNION ALL SELECT taxid, 2, 'Address: ' || COALESCE(address, '') FROM summary
-UNION ALL SELECT taxid, 3, 'Country: ' || COALESCE(country, '') FROM summary
-UNION ALL SELECT taxid, 4, 'Total Orders Placed in Last Year: ' || CAST(total_orders AS VARCHAR) FROM summary
-UNION ALL SELECT taxid, 5, 'Total Orders Fulfilled in Last Year: ' || CAST(total_fulfilled AS VARCHAR) FROM summary
-UNION ALL SELECT taxid, 6, 'Average Delivery Period for Fulfilled Orders: '
+SELECT taxid, CAST(above + 1 AS INTEGER) AS line_no, 'Provider Name: ' || COALESCE(name, '') AS line FROM headers
+UNION ALL SELECT taxid, CAST(above + 2 AS INTEGER), 'Address: ' || COALESCE(address, '') FROM headers
+UNION ALL SELECT taxid, CAST(above + 3 AS INTEGER), 'Country: ' || COALESCE(country, '') FROM headers
+UNION ALL SELECT taxid, CAST(above + 4 AS INTEGER), 'Total Orders Placed in Last Year: ' || CAST(total_orders AS VARCHAR) FROM headers
+UNION ALL SELECT taxid, CAST(above + 5 AS INTEGER), 'Total Orders Fulfilled in Last Year: ' || CAST(total_fulfilled AS VARCHAR) FROM headers
+UNION ALL SELECT taxid, CAST(above + 6 AS INTEGER), 'Average Delivery Period for Fulfilled Orders: '
     || COALESCE(CAST(CAST(ROUND(CAST(avg_delivery_period AS DECIMAL(38,6)), 2) AS DECIMAL(38,2)) AS VARCHAR), '') || ' days'
-  FROM summary
-UNION ALL SELECT taxid, CAST(6 + ROW_NUMBER() OVER (PARTITION BY taxid ORDER BY barcode, product, line) AS INTEGER), line
-  FROM item_lines
+  FROM headers
+UNION ALL SELECT taxid, CAST((SELECT 6 * COUNT(*) FROM summary s WHERE s.taxid = i.taxid) + ROW_NUMBER() OVER (PARTITION BY taxid ORDER BY barcode, product, line) AS INTEGER), line
+  FROM item_lines i

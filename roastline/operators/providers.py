@@ -143,9 +143,11 @@ def provider_report_lines(model: dict[str, DataFrame], as_of: str | datetime,
                           taxid: str | None = None) -> DataFrame:
     """Printable report per provider: six header lines, then one line per supplied item.
 
-    Item lines follow barcode order, then product order. Line numbers within
-    a provider come from :func:`rank_within_key`, so one provider supplying a
-    large share of all items does not sort in a single task.
+    A tax id with several sets of details has a header for each, ordered by
+    name, address and country, before its items. Item lines follow barcode
+    order, then product order. Line numbers within a provider come from
+    :func:`rank_within_key`, so one provider supplying a large share of all
+    items does not sort in a single task.
     """
     summary = provider_order_summary(model, as_of, taxid)
     # Captions of the six header lines and of the item line, as the retailer's report prints them.
@@ -158,16 +160,16 @@ def provider_report_lines(model: dict[str, DataFrame], as_of: str | datetime,
         F.concat(F.lit("Average Delivery Period for Fulfilled Orders: "), _fmt2(F.col("avg_delivery_period")),
                  F.lit(" days")),
     ]
-    head = summary.select("taxid", F.posexplode(F.array(*headers)).alias("pos", "line")).select(
-        "taxid", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    head = summary.select("taxid", "name", "address", "country", F.posexplode(F.array(*headers)).alias("header", "line"))
     costs = provider_cost_comparison(model, taxid).join(summary.select("taxid").distinct(), "taxid", "left_semi")
     item_line = F.concat(
         F.lit("Product: "), _fmt_text(F.col("product")), F.lit(", Barcode: "), _fmt_text(F.col("barcode")),
         F.lit(", Current Cost: "), _fmt2(F.col("current_cost")), F.lit(", Min Cost: "), _fmt2(F.col("min_cost")),
         F.lit(", Max Cost: "), _fmt2(F.col("max_cost")), F.lit(", Avg Cost Diff: "), _fmt2(F.col("avg_cost_diff")))
-    ranked = rank_within_key(costs.withColumn("line", item_line), "taxid", ["barcode", "product", "line"])
-    body = ranked.select("taxid", (F.col("pos") + 6).cast("int").alias("line_no"), "line")
-    return head.unionByName(body)
+    items = costs.select("taxid", "barcode", "product", F.lit(True).alias("is_item"), item_line.alias("line"))
+    lines = head.withColumn("is_item", F.lit(False)).unionByName(items, allowMissingColumns=True)
+    order = ["is_item", "name", "address", "country", "header", "barcode", "product", "line"]
+    return rank_within_key(lines, "taxid", order).select("taxid", F.col("pos").alias("line_no"), "line")
 
 
 def place_replacement_orders(model: dict[str, DataFrame], as_of: str | datetime) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from roastline.operators import clients as C
 from roastline.operators import providers as P
@@ -67,6 +68,13 @@ def test_deliveries_of_providers(shop):
     assert report[7] == "Product: P1, Barcode: B1, Current Cost: 3.00, Min Cost: 2.00, Max Cost: 3.00, Avg Cost Diff: 0.50"
 
 
+def test_report_numbers_every_header_of_a_tax_id(shop):
+    twice = shop["providers"].unionByName(shop["providers"].where("taxid = 'T1'").withColumn("address", F.lit("Avenue")))
+    report = {r.line_no: r.line for r in P.provider_report_lines(dict(shop, providers=twice), AS_OF, "T1").collect()}
+    assert sorted(report) == list(range(1, 15))
+    assert (report[2], report[8]) == ("Address: Avenue", "Address: Street") and report[13].startswith("Product: P1, Barcode: B1")
+
+
 def test_drafts_go_to_the_cheapest_provider_once(shop):
     drafts, left_out = P.draft_replacement_orders(shop, AS_OF)
     assert _rows(drafts) == [("T2", "B1", ts(AS_OF), "D", 19, None, Decimal("38.00"))]

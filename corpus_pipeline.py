@@ -21,9 +21,13 @@ from roastline.llm.quality_rules import judge_quality
 from roastline.llm.stages import Stages, join_checked
 
 
+#: Documents that pass to Python at once while a filter's verdicts are made.
+BATCH_ROWS = 1000
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rejected ids; the list of ids is stored first, so it is found only once."""
-    ids = Stages(docs.sparkSession).keep(rejected.select("doc_id").where("doc_id is not null").distinct())
+    ids = Stages(docs.sparkSession, BATCH_ROWS).keep(rejected.select("doc_id").where("doc_id is not null").distinct())
     return join_checked(docs, ids, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -180,12 +180,14 @@ def _with_item_totals(per_country: DataFrame, prefixes: list[str]) -> DataFrame:
 
 
 def _paired(p: str, value_client: str, value_guest: str) -> Column:
-    """Units (or income) credited to this row's country by all client x guest pairs."""
+    """Units (or income) credited to this row's country by all client x guest pairs, in decimals as they may pass 64 bits."""
     k_known = F.col("country").isNotNull()
-    own = F.when(k_known, F.col(p + value_client) * F.col(p + "m_b")
-                 + F.col(p + "n") * F.col(p + value_guest + "_b")).otherwise(0)
-    from_unknown = (F.col(p + value_client + "0") * F.col(p + "m")
-                    + F.col(p + "n0") * F.col(p + value_guest))
+
+    def lines(c: str) -> Column:
+        return F.col(p + c).cast("decimal(19,0)")
+
+    own = F.when(k_known, F.col(p + value_client) * lines("m_b") + lines("n") * F.col(p + value_guest + "_b")).otherwise(0)
+    from_unknown = F.col(p + value_client + "0") * lines("m") + lines("n0") * F.col(p + value_guest)
     return own + from_unknown
 
 
@@ -218,41 +220,47 @@ def _pair_units_in_window(window_sums: DataFrame) -> DataFrame:
     )
 
 
-def _buyer_targets(parts: WindowParts, buckets: int) -> DataFrame:
-    """Distinct (barcode, country, channel, buyer) credited when the in-window lines pair up.
+def _set_id(countries: Column) -> Column:
+    """Names a sorted array of countries, so that equal sets have one name."""
+    return F.md5(F.to_json(countries))
+
+
+def _paired_buyers(parts: WindowParts, item_varietals: DataFrame, buckets: int) -> DataFrame:
+    """Distinct buyers credited to each (country, varietal) when the in-window lines pair up.
 
     A client line goes to its own country; with no country, to every guest
     country of the item (or NULL when the item has no guest line). A guest
     line goes to its own country when the item has no client line; otherwise
     to every known client country of the item, and also to its own country
-    when some client line of the item has no country. The expansion of guest
-    contacts over client countries is salted by contact.
+    when some client line of the item has no country.
+
+    A buyer thus reaches whole sets of countries, and few different sets
+    exist: one per item at most, and one per country. Buyers are counted by the
+    sets that they reach, and only these groups are spread over countries.
     """
-    buyers = parts.buyers
-    client = buyers.where(F.col("channel") == "client").drop("channel")
-    guest = buyers.where(F.col("channel") == "guest").drop("channel")
-    client_countries = client.where(F.col("country").isNotNull()).select("barcode", "country").distinct()
-    guest_countries = guest.select("barcode", "country").distinct()
-    item_flags = parts.sums.groupBy("barcode").agg(
+    place = F.struct("country")
+    known = (F.col("n") > 0) & F.col("country").isNotNull()
+    items = parts.sums.groupBy("barcode").agg(
         F.sum("n").alias("n_b"), F.sum("m").alias("m_b"),
-        F.sum(F.when(F.col("country").isNull(), F.col("n")).otherwise(0)).alias("n0_b"))
-
-    users_known = client.where(F.col("country").isNotNull())
-    users_unknown = client.where(F.col("country").isNull()).drop("country").join(item_flags, "barcode")
-    users_to_guest = users_unknown.where(F.col("m_b") > 0).select("barcode", "buyer").join(
-        guest_countries, "barcode")
-    users_to_null = users_unknown.where(F.col("m_b") == 0).select(
-        "barcode", F.lit(None).cast("string").alias("country"), "buyer")
-    users = users_known.unionByName(users_to_guest).unionByName(users_to_null).withColumn(
-        "channel", F.lit("client"))
-
-    guests = guest.where(F.col("buyer").isNotNull()).join(item_flags, "barcode")
-    own_country = guests.where((F.col("n_b") == 0) | (F.col("n0_b") > 0)).select("barcode", "country", "buyer")
-    paired = guests.where(F.col("n_b") > 0).select("barcode", "buyer").distinct()
-    to_client_countries = salted_join(paired, client_countries, ["barcode"], F.col("buyer"), buckets)
-    contacts = own_country.unionByName(to_client_countries.select("barcode", "country", "buyer")).withColumn(
-        "channel", F.lit("guest"))
-    return users.unionByName(contacts).distinct()
+        F.sum(F.when(F.col("country").isNull(), F.col("n")).otherwise(0)).alias("n0_b"),
+        F.sort_array(F.collect_list(F.when(known, place))).alias("client_set"),
+        F.sort_array(F.collect_list(F.when(F.col("m") > 0, place))).alias("guest_set"))
+    sets = items.select(F.explode(F.array("client_set", "guest_set")).alias("set")).union(
+        parts.sums.select(F.array(place))).distinct().select(_set_id(F.col("set")).alias("set_id"), F.explode("set").alias("_c")).select(
+        "set_id", "_c.country")
+
+    is_client, unknown = F.col("channel") == "client", F.col("country").isNull()
+    to_own = F.when(is_client, ~unknown | (F.col("m_b") == 0)).otherwise((F.col("n_b") == 0) | (F.col("n0_b") > 0))
+    to_set = F.when(is_client & unknown & (F.col("m_b") > 0), F.col("guest_id")).when(~is_client & (F.col("n_b") > 0), F.col("client_id"))
+    sold = items.select("barcode", "n_b", "m_b", "n0_b", _set_id(F.col("client_set")).alias("client_id"),
+                        _set_id(F.col("guest_set")).alias("guest_id")).join(item_varietals.distinct(), "barcode")
+    reached = salted_join(parts.buyers.where(F.col("buyer").isNotNull()), sold, ["barcode"], F.col("buyer"), buckets).select(
+        "varietal", "channel", "buyer", F.explode(F.array_compact(F.array(F.when(to_own, _set_id(F.array(place))), to_set))).alias("set_id"))
+    groups = reached.groupBy("varietal", "channel", "buyer").agg(F.sort_array(F.collect_set("set_id")).alias("reach")).groupBy(
+        "varietal", "reach").agg(F.count(F.lit(1)).alias("n_buyers"))
+    spread = groups.select("varietal", "n_buyers", F.md5(F.array_join("reach", "")).alias("reach"), F.explode("reach").alias("set_id"))
+    return spread.join(sets, "set_id").select("varietal", "reach", "n_buyers", "country").distinct().groupBy(
+        "country", "varietal").agg(F.sum("n_buyers").alias("total_buyers"))
 
 
 def _rank_in_country(df: DataFrame) -> DataFrame:
@@ -285,10 +293,7 @@ def country_varietal_sales(model: dict[str, DataFrame], as_of: str | datetime, c
     sums = per_item.join(pairs, "barcode").groupBy("country", "varietal").agg(
         F.sum(F.col("units") * F.col("n_pairs")).alias("total_units_sold"),
         F.sum(F.col("income") * F.col("n_pairs")).alias("total_income"))
-    targets = _buyer_targets(parts, salt_buckets)
-    item_varietals = pairs.select("barcode", "varietal")
-    buyers = salted_join(targets, item_varietals, ["barcode"], F.col("buyer"), salt_buckets).groupBy(
-        "country", "varietal").agg(F.count_distinct("channel", "buyer").alias("total_buyers"))
+    buyers = _paired_buyers(parts, pairs.select("barcode", "varietal"), salt_buckets)
     joined = sums.join(buyers, sums["varietal"].eqNullSafe(buyers["varietal"])
                        & sums["country"].eqNullSafe(buyers["country"])).select(
         sums["country"], sums["varietal"], "total_buyers", "total_units_sold", "total_income")
@@ -351,8 +356,8 @@ def varietal_reach(model: dict[str, DataFrame], as_of: str | datetime, count_onc
         per_item = per_item.where("has_in")
         per_country = per_item.join(pairs, "barcode").groupBy("varietal", "country").agg(
             F.sum(F.col("units") * F.col("n_pairs")).alias("units"))
-    totals = per_country.groupBy("varietal").agg(F.sum("units").alias("total_units"))
-    reach = per_country.join(totals, "varietal").groupBy("varietal", "total_units").agg(
+    totals = F.sum("units").over(Window.partitionBy("varietal"))  # one row per country; keeps products without a varietal
+    reach = per_country.withColumn("total_units", totals).groupBy("varietal", "total_units").agg(
         F.count_if(F.col("country").isNotNull() & exact_share_above(F.col("units"), F.col("total_units"))).alias(
             "potential_consumer_countries"))
     return reach.select("varietal", F.col("total_units").cast("bigint"),

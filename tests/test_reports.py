@@ -72,6 +72,7 @@ def _random_model(spark, seed: int) -> dict:
     products = [dict(product=f"P{i}", coffea="A", varietal=rnd.choice(varietals), origin="O", roast="N", decaf="N")
                 for i in range(5)]
     products.append(dict(product="P0", coffea="C", varietal="V2", origin="O", roast="N", decaf="N"))
+    products.append(dict(product="P1", coffea="L", varietal=None, origin="O", roast="N", decaf="N"))
     references = []
     for i in range(8):
         references.append(dict(barcode=f"B{i}", product=f"P{rnd.randrange(5)}", format="G", pack_type="t",
@@ -108,3 +109,19 @@ def test_pair_algebra_matches_literal_pair_enumeration(spark, seed, name):
     df = fn(model, "2024-07-01 12:00:00", salt_buckets=3) if name == "country_varietal_sales" else fn(
         model, "2024-07-01 12:00:00")
     assert diff([tuple(r) for r in df.collect()], df.columns, expected, cols) is None
+
+
+def test_buyers_are_counted_without_a_row_per_guest_and_country(spark):
+    """1,000 guests of one item that clients of 60 countries bought: one group of guests reaches them all."""
+    countries = [f"C{i:02d}" for i in range(60)]
+    sale = dict(orderdate=ts("2023-05-05"), barcode="B", price=money("1.00"), quantity=1, pay_type="COD")
+    model = make_model(
+        spark, products=[dict(product="P", coffea="A", varietal="V", origin="O", roast="N", decaf="N")],
+        references=[dict(barcode="B", product="P", format="G", pack_type="t", pack_unit="u", quantity=1)],
+        client_lines=[dict(sale, username=c, town="t", country=c) for c in countries],
+        lines_anonym=[dict(sale, contact=f"g{i}", dliv_town="t", dliv_country="X") for i in range(1000)])
+    parts = R.window_parts(model, AS_OF)
+    found = R._paired_buyers(parts, R.varietal_items(model).select("barcode", "varietal"), 4)
+    assert {(r.country, r.total_buyers) for r in found.collect()} == {(c, 1001) for c in countries}
+    report = R.country_varietal_sales(model, AS_OF, parts=parts)
+    assert {(r.country, r.total_units_sold) for r in report.collect()} == {(c, 2000) for c in countries}

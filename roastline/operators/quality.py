@@ -196,28 +196,25 @@ def audit_snapshot(model: dict[str, DataFrame]) -> DataFrame:
 def profile_tables(model: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: type, position, row count, NULL count and distinct count.
 
-    The distinct count treats NULL as one value when present. One aggregate
-    per table computes every column's figures in a single scan.
+    The distinct count treats NULL as one value when present. Every table is
+    scanned once into (column, value) rows, which are counted per value and then
+    per column, so a column of any number of values is spread over all tasks.
     """
-    parts = []
+    columns, values = [], []
     for table in MODEL_TABLES:
-        df = model[table]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(df.schema.fields):
-            aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"_null{i}"))
-            aggs.append(F.count_distinct(F.col(f.name)).alias(f"_dist{i}"))
-        wide = df.agg(*aggs)
-        entries = []
-        for i, f in enumerate(df.schema.fields):
-            entries.append(F.struct(
-                F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.lit(i + 1).alias("position"), F.col(f"_null{i}").alias("n_null"),
-                (F.col(f"_dist{i}") + F.when(F.col(f"_null{i}") > 0, 1).otherwise(0)).alias("n_distinct")))
-        parts.append(wide.select(F.col("_rows"), F.explode(F.array(*entries)).alias("e")).select(
-            F.lit(table).alias("table_name"), "e.column_name", "e.data_type", F.col("e.position").cast("int").alias("position"),
-            F.col("_rows").cast("bigint").alias("n_rows"), F.col("e.n_null").cast("bigint").alias("n_null"),
-            F.col("e.n_distinct").cast("bigint").alias("n_distinct")))
-    return reduce(DataFrame.unionByName, parts)
+        fields = model[table].schema.fields
+        columns += [(table, f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(fields)]
+        values.append(model[table].select(F.lit(table).alias("table_name"), F.posexplode(
+            F.array(*[F.col(f.name).cast("string") for f in fields])).alias("_at", "_value")))
+    per_value = reduce(DataFrame.unionByName, values).groupBy("table_name", "_at", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    per_column = per_value.groupBy("table_name", (F.col("_at") + 1).alias("position")).agg(
+        F.sum("_n").alias("n_rows"), F.sum(F.when(F.col("_value").isNull(), F.col("_n"))).alias("n_null"),
+        F.count(F.lit(1)).alias("n_distinct"))
+    described = model[MODEL_TABLES[0]].sparkSession.createDataFrame(
+        columns, "table_name string, column_name string, data_type string, position int")
+    return described.join(per_column, ["table_name", "position"], "left").select(
+        "table_name", "column_name", "data_type", "position",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_distinct")])
 
 
 # Declared text format of each checked staging column: one of

@@ -28,7 +28,7 @@ from roastline.operators.changes import snapshot_changes
 from roastline.operators.common import staged
 from roastline.operators.deletions import cascade_delete
 from roastline.plans.admission import LINE_TABLES, SUMMARY_TABLE, append_valid, by_month, publish_valid
-from roastline.plans.publish import input_version, read_model, store, stream_name
+from roastline.plans.publish import DELETION_FEEDS, input_version, read_model, store, stream_name
 from roastline.schema import MODEL_TABLES
 from roastline.sources.staging import read_client_deletions, read_replacements, read_staging
 
@@ -381,7 +381,7 @@ def cascade_delete_providers_for(spark: SparkSession, base_dir: str, taxids: Dat
 
 # ----------------------------------------------------------------- clients
 def _client_job(spark: SparkSession, base_dir: str, tag: str, fn, tables: list[str]) -> tuple:
-    version = input_version(spark, base_dir, tag)
+    version = input_version(spark, base_dir, tag, feeds=DELETION_FEEDS)
     st = store(spark)
     if not st.is_published(version):
         base = loaded(spark, base_dir)
@@ -405,7 +405,7 @@ def move_posts_to_anon(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delete_clients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delete every requested client and publish the whole new model; returns its table counts."""
-    version = input_version(spark, base_dir, "delete-clients")
+    version = input_version(spark, base_dir, "delete-clients", feeds=DELETION_FEEDS)
     st = store(spark)
     if not st.is_published(version):
         base_version = publish_load(spark, base_dir)
@@ -472,10 +472,13 @@ def stream_posts_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_client_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the deletion-request feed as a stream to the loaded snapshot; return the final table counts."""
+    """Apply the deletion-request feed as a stream to the loaded snapshot; return the final table counts.
+
+    When another feed changes, all requests are applied again to the newly loaded snapshot.
+    """
     from roastline.streaming.deletions import start_client_deletions
     from roastline.streaming.feeds import latest
     base_version = publish_load(spark, base_dir)
-    st, name = store(spark), stream_name(spark, base_dir, "stream-deletions")
+    st, name = store(spark), stream_name(spark, base_dir, "stream-deletions", base_version)
     start_client_deletions(spark, base_dir, st, base_version, name, st.table_path(name, "checkpoint")).awaitTermination()
     return st.counts(latest(st, name) or base_version)

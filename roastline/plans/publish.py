@@ -3,7 +3,7 @@
 A job's snapshot version is derived from the job name and the identity of its
 inputs (paths, sizes and modification times), so running the same job on the
 same inputs again finds its snapshot already published, or resumes the tables
-a stopped run had not finished.
+a stopped run had not finished. A new release of the library starts anew.
 """
 
 from __future__ import annotations
@@ -12,13 +12,15 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roastline import __version__
 from roastline.operators.sales import union_lines
 from roastline.schema import MODEL_SCHEMAS, MODEL_TABLES
 from roastline.session import store_dir
 from roastline.sources.staging import table_path
 from roastline.sources.store import SnapshotStore
 
-FEEDS = ("catalogue", "trolley", "posts", "replacements", "client_deletions")
+MODEL_FEEDS = ("catalogue", "trolley", "posts", "replacements")
+DELETION_FEEDS = (*MODEL_FEEDS, "client_deletions")
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
@@ -33,20 +35,20 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return f"{fs.makeQualified(p).toString()}|" + ",".join(sorted(parts))
 
 
-def input_version(spark: SparkSession, base_dir: str, job: str, extra: str = "") -> str:
-    """A stable snapshot version name for ``job`` over the feeds in ``base_dir``."""
-    digest = hashlib.sha256()
-    for name in FEEDS:
+def input_version(spark: SparkSession, base_dir: str, job: str, extra: str = "", feeds: tuple[str, ...] = MODEL_FEEDS) -> str:
+    """A stable snapshot version name for ``job`` over the ``feeds`` that it reads in ``base_dir``."""
+    digest = hashlib.sha256(__version__.encode())
+    for name in feeds:
         digest.update(_fingerprint(spark, table_path(base_dir, name)).encode())
     digest.update(extra.encode())
     return f"{job}-{digest.hexdigest()[:16]}"
 
 
-def stream_name(spark: SparkSession, base_dir: str, job: str) -> str:
-    """The name of a continuous job over a folder; new or changed files don't change it."""
+def stream_name(spark: SparkSession, base_dir: str, job: str, base_version: str = "") -> str:
+    """The name of a continuous job over a folder; new or changed files don't change it, another base version does."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base_dir)
     whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    return f"{job}-{hashlib.sha256(whole.encode()).hexdigest()[:16]}"
+    return f"{job}-{hashlib.sha256((whole + base_version).encode()).hexdigest()[:16]}"
 
 
 def read_model(snapshots: SnapshotStore, version: str) -> dict[str, DataFrame]:

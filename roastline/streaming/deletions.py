@@ -27,7 +27,8 @@ def start_client_deletions(spark: SparkSession, base_dir: str, store: SnapshotSt
     snapshot is already published (a replay after a restart) is skipped.
     """
     base = base_dir.rstrip("/")
-    requests = (spark.readStream.schema(CLIENT_DELETIONS_SCHEMA).option("basePath", base).parquet(f"{base}/client_deletions.parquet*"))
+    requests = (spark.readStream.schema(CLIENT_DELETIONS_SCHEMA).option("basePath", base).option("maxFileAge", "36500d")
+                .parquet(f"{base}/client_deletions.parquet*"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = f"{prefix}-{batch_id:012d}"

@@ -81,14 +81,19 @@ def start_monthly_item_units(spark: SparkSession, base_dir: str, store: Snapshot
                              checkpoint: str) -> StreamingQuery:
     """Keep running lines, units and income per month and item from the trolley feed.
 
-    The aggregate state lives in the checkpoint; after each batch the whole
-    result is published as snapshot ``<prefix>-<batch>``, so readers always see
-    a complete table and a replayed batch republishes nothing. A line repeated
-    in a later batch is recognised by the de-duplication state, which keeps
-    every line, as late rows always count.
+    The feed is first drained into stored lines, each distinct line once and
+    however late (:func:`start_sales_ingest`). A second stream adds up the newly
+    stored lines, so its state in the checkpoint has one row per month and item,
+    not one per line. After each batch the whole result is published as snapshot
+    ``<prefix>-<batch>``: readers always see a complete table, and a replayed
+    batch republishes nothing.
     """
-    lines = L.sales_line_rows(L.typed_trolley(read_feed_stream(spark, base_dir, "trolley"))).dropDuplicates()
-    agg = lines.groupBy(month_label("orderdate").alias("month"), "barcode").agg(
+    source = f"lines-of-{prefix}"
+    start_sales_ingest(spark, base_dir, store, source).awaitTermination()
+    added = [spark.readStream.schema(MODEL_SCHEMAS[t]).option("maxFileAge", "36500d")
+             .parquet(f"{store.table_path(source, t)}/batch=*/month=*").select("orderdate", "barcode", "quantity", "price")
+             for t in ("client_lines", "lines_anonym")]
+    agg = added[0].unionByName(added[1]).groupBy(month_label("orderdate").alias("month"), "barcode").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum(F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("income"))
 

@@ -53,13 +53,20 @@ def test_sales_stream_goes_on_with_new_files_and_equals_batch_load(spark, odd_di
 
 
 def test_running_item_units_equal_batch_totals(spark, odd_dir):
+    """Late and repeated lines in a second file, then a third file with nothing new."""
     folder = _first_part(odd_dir)
-    _add_late_part(odd_dir, folder)
     store = SnapshotStore(spark, tempfile.mkdtemp(prefix="roastline-stream-store-"))
-    start_monthly_item_units(spark, folder, store, "units", f"{store.root}/ck").awaitTermination()
+    checkpoint = f"{store.root}/ck"
+    start_monthly_item_units(spark, folder, store, "units", checkpoint).awaitTermination()
+    _add_late_part(odd_dir, folder)
+    start_monthly_item_units(spark, folder, store, "units", checkpoint).awaitTermination()
+    pq.write_table(pq.ParquetFile(os.path.join(odd_dir, "trolley.parquet")).read().slice(0, 20), os.path.join(folder, "trolley.parquet-repeats"))
+    query = start_monthly_item_units(spark, folder, store, "units", checkpoint)
+    query.awaitTermination()
     final = store.read(latest(store, "units"), "item_month_units")
     expected = _whole(spark, folder).groupBy(month_label("orderdate").alias("month"), "barcode").agg(
         F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("u"))
     got = {(r.month, r.barcode): (r.n_lines, r.units) for r in final.collect()}
     want = {(r.month, r.barcode): (r.n, r.u) for r in expected.collect()}
     assert got == want
+    assert all(state.numRowsTotal <= len(want) for p in query.recentProgress for state in p.stateOperators)

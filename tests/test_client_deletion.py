@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 from decimal import Decimal
 from itertools import count
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 from roastline.functions.parse import rounded_int
 from roastline.operators import clients as C
 from roastline.operators import providers as P
+from roastline.operators import quality as Q
+from roastline.operators.common import materialize
 from roastline.plans import jobs
+from roastline.plans.admission import publish_valid
+from roastline.plans.publish import DELETION_FEEDS, input_version, read_model, stream_name
 from roastline.schema import CLIENT_DELETIONS_SCHEMA, MODEL_TABLES
 from roastline.sources.store import SnapshotStore
 from roastline.streaming.deletions import start_client_deletions
@@ -73,6 +78,30 @@ def test_streamed_deletions_do_not_depend_on_batches(spark):
     assert len(results[0]["lines_anonym"]) == 2
 
 
+def test_deletion_keeps_keys_and_foreign_keys_intact(spark, odd_dir):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="roastline-valid-"))
+    publish_valid(store, "valid", jobs.loaded(spark, odd_dir))
+    kept = read_model(store, "valid")
+    out = C.delete_clients(kept, spark.read.parquet(f"{odd_dir}/client_deletions.parquet"))
+    out = {t: materialize(out[t]) for t in MODEL_TABLES}
+    assert out["clients"].count() < kept["clients"].count()
+    for audit in (Q.audit_keys, Q.audit_foreign_keys):
+        assert audit(kept).count() == 0 and audit(out).collect() == []
+
+
+def test_new_requests_do_not_reload_the_model_but_new_sales_do(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="roastline-feeds-")
+    for name in ("catalogue", "trolley", "posts", "replacements", "client_deletions"):
+        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+    versions = [(input_version(spark, folder, "load"), input_version(spark, folder, "delete", feeds=DELETION_FEEDS))]
+    for changed in ("client_deletions", "trolley"):
+        spark.read.parquet(f"{small_dir}/{changed}.parquet").limit(5).toPandas().to_parquet(f"{folder}/{changed}.parquet")
+        versions.append((input_version(spark, folder, "load"), input_version(spark, folder, "delete", feeds=DELETION_FEEDS)))
+    (load, delete), (load_after, delete_after), (reload, _) = versions
+    assert load == load_after != reload and delete != delete_after
+    assert stream_name(spark, folder, "deletions", load) != stream_name(spark, folder, "deletions", reload)
+
+
 def test_draft_dated_at_the_placing_instant_is_placed(spark):
     item = dict(barcode="LOW", product="P", format="G", cur_stock=1, min_stock=5, max_stock=20)
     draft = dict(taxid="T", barcode="LOW", orderdate=ts("2024-07-01 12:00:00"), status="D", units=3, payment=money("1.00"))

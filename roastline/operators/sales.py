@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roastline.functions.dates import add_months, ts_literal
 from roastline.functions.parse import month_label
 from roastline.operators.load import SALES_COLUMNS
 
@@ -47,7 +50,6 @@ def lines_between(model: dict[str, DataFrame], lo=None, hi=None, hi_inclusive: b
     snapshot, the same bounds are applied to it as well, so only the months
     of the window are read.
     """
-    from roastline.functions.dates import ts_literal
     lines = unified_lines(model)
     od = F.col("orderdate")
     cond = F.lit(True)
@@ -179,3 +181,19 @@ def bought_together(model: dict[str, DataFrame]) -> DataFrame:
            .join(per_item.select(F.col("barcode").alias("barcode_b"), F.col("n").alias("n_b")), "barcode_b"))
     return out.select("barcode_a", "barcode_b", "n_orders", "n_a", "n_b",
                       (F.col("n_orders") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+
+
+def item_demand_forecast(model: dict[str, DataFrame], start: datetime, quarters: int = 4) -> DataFrame:
+    """Units that each catalogued item is expected to sell in the three months from ``start``.
+
+    The forecast is the item's mean over the last ``quarters`` spans of three
+    months, scaled by how all sales of the latest span compare with that mean.
+    It reads no line dated ``start`` or later. An item without sales gets 0.
+    """
+    bounds = [add_months(start, -3 * i) for i in range(quarters + 1)]
+    units = lines_between(model, bounds[-1], start, hi_inclusive=False).groupBy("barcode").agg(
+        F.sum("quantity").alias("all"), F.sum(F.when(F.col("orderdate") >= ts_literal(bounds[1]), F.col("quantity"))).alias("latest"))
+    trend = units.agg(F.sum("latest") * quarters / F.sum("all")).scalar()
+    items = model["references"].where("barcode is not null").select("barcode").distinct()
+    return items.join(units, "barcode", "left").select("barcode", F.greatest(
+        F.lit(0.0), F.coalesce(F.col("all") / quarters * trend, F.lit(0.0))).alias("units_forecast"))

@@ -5,7 +5,7 @@
 build their table lazily from the feeds (Catalyst prunes each feed to the
 columns the table needs). Reports, audits and operations read the published
 snapshot of the model (:func:`publish_load`), which is written once per input
-and reused by every later job; nothing is collected to the driver.
+and reused by every later job.
 
 Reports need a reporting instant. It is read from the session setting
 ``spark.roastline.as_of`` (``yyyy-MM-dd HH:mm:ss``) and defaults to
@@ -14,9 +14,12 @@ Reports need a reporting instant. It is read from the session setting
 
 from __future__ import annotations
 
+import hmac
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastline.functions.dates import add_months, as_timestamp, day_start
 from roastline.operators import approx as A
 from roastline.operators import clients as C
 from roastline.operators import load as L
@@ -27,6 +30,7 @@ from roastline.operators import sales as SL
 from roastline.operators.changes import snapshot_changes
 from roastline.operators.common import staged
 from roastline.operators.deletions import cascade_delete
+from roastline.operators.privacy import pseudonymous_lines, pseudonymous_model
 from roastline.plans.admission import LINE_TABLES, SUMMARY_TABLE, append_valid, by_month, publish_valid
 from roastline.plans.publish import DELETION_FEEDS, input_version, read_model, store, stream_name
 from roastline.schema import MODEL_TABLES
@@ -140,6 +144,11 @@ def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return SL.bought_together(loaded(spark, base_dir))
 
 
+def item_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast the three months up to the reporting day from the sales before them, so that it can be held against what was sold."""
+    return SL.item_demand_forecast(loaded(spark, base_dir), add_months(day_start(as_timestamp(report_as_of(spark))), -3))
+
+
 # ---------------------------------------------------------------- reports
 def monthly_bestsellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.monthly_bestsellers(loaded(spark, base_dir), report_as_of(spark))
@@ -274,6 +283,15 @@ def snapshot_changes_between(spark: SparkSession, old_version: str, new_version:
     return snapshot_changes(read_model(st, old_version), read_model(st, new_version))
 
 
+def pseudonymous_snapshot_with(spark: SparkSession, base_dir: str, secret: str) -> DataFrame:
+    """Publish a copy of the loaded model whose buyers have pseudonyms that only ``secret`` can tell; return its sales lines."""
+    version = input_version(spark, base_dir, "pseudonymous", hmac.digest(secret.encode(), b"version", "sha256").hex())
+    st = store(spark)
+    if not st.is_published(version):
+        st.publish(version, pseudonymous_model(loaded(spark, base_dir), secret))
+    return pseudonymous_lines(st.read_all(version, MODEL_TABLES))
+
+
 def profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.profile_tables(loaded(spark, base_dir))
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import base64
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache
+from functools import cache, lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,93 +25,129 @@ from roastline.llm.stages import Stages, join_checked
 from roastline.llm.words import ALNUM, Memo, by_size, gather, split_words, sum_by_text, text_bytes
 
 UNKNOWN = "und"
-_LONGEST = 8  # bytes of a piece, as one 64-bit number
-_CUT = 32  # longer words are read as several of this many bytes
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_SIFT = np.uint64((1 << 21) - 1)
+
+
+class Pieces(NamedTuple):
+    """Sorted hashes of a vocabulary's pieces, a table that rules most others out, and the longest piece's bytes."""
+
+    keys: np.ndarray
+    maybe: np.ndarray
+    longest: int
 
 
 @cache
-def piece_keys(path: str) -> np.ndarray:
-    """Sorted keys of the vocabulary's pieces of up to 8 bytes; blank-led pieces begin words."""
+def read_pieces(path: str) -> Pieces:
+    """All single bytes, and every piece of the vocabulary that can occur in a word; blank-led ones begin words."""
     with open(path, "rb") as lines:
-        pieces = [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
-    pieces = {p for p in pieces if len(p) <= _LONGEST} | {bytes([b]) for b in range(256)}
-    return np.unique(np.array([_key(np.uint64(int.from_bytes(p, "big")), len(p)) for p in pieces], np.uint64))
+        pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
+    lower = {p for p in pieces if regex.fullmatch(rb"(?V0) ?[0-9a-z\x80-\xff]+", p)} | {bytes([b]) for b in range(256)}
+    keys = np.array(sorted({reduce(lambda h, b: (h * int(_BASE) + b + 1) % 2**64, p, 0) for p in lower}), np.uint64)
+    maybe = np.zeros(int(_SIFT) + 1, bool)
+    maybe[keys & _SIFT] = True
+    return Pieces(keys, maybe, max(map(len, lower)))
 
 
-def _key(packed, size: int):
-    with np.errstate(over="ignore"):
-        return packed * _MIX ^ np.uint64(size)
+class Lattice:
+    """All ways to cut words into pieces, as a graph that is walked for all words at once.
 
+    A word has a node where it begins and one after each of its bytes. Nodes are
+    stored by place, longer words first; an edge is a piece between two nodes.
+    """
 
-class Lattice:
-    """All pieces of a list of words: for every byte, the piece of each length that ends there."""
-
-    def __init__(self, data: np.ndarray, first: np.ndarray, length: np.ndarray, keys: np.ndarray):
-        self.first, self.length = first, length
-        place = np.arange(len(data)) - np.repeat(first, length)
-        packed = np.zeros(len(data), np.uint64)
-        self.pieces = np.full((_LONGEST, len(data)), len(keys), np.int32)  # len(keys): no such piece
-        for k in range(_LONGEST):
-            packed = (np.r_[np.uint64(0), packed[:-1]] << np.uint64(8) if k else packed) | data
-            fits = np.flatnonzero(place >= k)
-            key = _key(packed[fits], k + 1)
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            self.pieces[k, fits] = np.where(keys[at] == key, at, len(keys))
-        self.order = np.argsort(-length, kind="stable")
-        self.active = np.searchsorted(-length[self.order], -np.arange(length.max() if len(length) else 0), "left")
-
-    def forward(self, prob: np.ndarray) -> np.ndarray:
-        """Per byte, the summed probability of the word up to it, for each column of ``prob``."""
-        alpha = np.zeros((self.pieces.shape[1], prob.shape[1]))
-        for j, n in enumerate(self.active):
-            at = self.first[self.order[:n]] + j
-            total = prob[self.pieces[j, at]].copy() if j < _LONGEST else np.zeros((n, prob.shape[1]))
-            for k in range(min(j, _LONGEST)):
-                total += alpha[at - k - 1] * prob[self.pieces[k, at]]
-            alpha[at] = total
-        return alpha
+    def __init__(self, data: np.ndarray, first: np.ndarray, length: np.ndarray, pieces: Pieces):
+        word = np.repeat(np.arange(len(first)), length)
+        place = np.arange(len(data)) - first[word]
+        order = np.argsort(-length, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        self.longest = pieces.longest
+        self.active = np.searchsorted(-length[order], -np.arange(length.max() if len(length) else 0), "left")
+        self.base = np.cumsum(np.r_[0, len(first), self.active])  # of each place's nodes; the last is their number
+        self.last, self.rank = self.base[length] + rank, rank
+        ends, hashed, found = np.arange(len(data)), np.zeros(len(data), np.uint64), []
+        for k in range(pieces.longest):
+            hashed = np.r_[np.uint64(0), hashed[:-1]] * _BASE + data + np.uint64(1)
+            ends = ends[place[ends] >= k]
+            here = ends[pieces.maybe[hashed[ends] & _SIFT]]
+            at = np.minimum(np.searchsorted(pieces.keys, hashed[here]), len(pieces.keys) - 1)
+            same = pieces.keys[at] == hashed[here]
+            found.append((here[same], at[same]))
+        node = self.base[place + 1] + rank[word] - len(first)
+        edges = np.zeros(len(data), np.int64)
+        for here, _ in found:
+            edges[node[here]] += 1
+        self.edge = np.r_[0, np.cumsum(edges)]
+        self.piece, self.source = (np.empty(self.edge[-1], np.int32) for _ in range(2))
+        free = self.edge[:-1].copy()
+        for k, (here, at) in enumerate(found):
+            to = free[node[here]]
+            self.piece[to], self.source[to] = at, self.base[place[here] - k] + rank[word[here]]
+            free[node[here]] += 1
+
+    def _steps(self) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
+        """For every place: its nodes, the edges that end there, and where each node's edges begin."""
+        for j in range(len(self.active)):
+            nodes = slice(self.base[j + 1], self.base[j + 2])
+            cuts = self.edge[nodes.start - self.base[1]:nodes.stop - self.base[1] + 1]
+            yield j, nodes, slice(cuts[0], cuts[-1]), cuts - cuts[0]
+
+    def forward(self, prob: np.ndarray, share: np.ndarray | None = None) -> np.ndarray:
+        """Log probability of every word, summed over all its segmentations, for each column of ``prob``.
+
+        ``share`` receives every edge's part of the probability of the node where it ends.
+        """
+        alpha = np.ones((self.base[-1], prob.shape[1]))
+        scale = np.zeros((len(self.rank), prob.shape[1]))
+        for j, nodes, edges, cuts in self._steps():
+            flow = alpha[self.source[edges]] * prob[self.piece[edges]]
+            alpha[nodes] = total = np.add.reduceat(flow, cuts[:-1])
+            if share is not None:
+                share[edges] = flow / np.repeat(total, np.diff(cuts), axis=0)
+            if j % 8 == 7 and j + 1 < len(self.active):  # keep long words from running out of small numbers
+                n = self.active[j + 1]
+                top = total[:n].copy()
+                scale[:n] += np.log(top)
+                for place in range(max(0, j + 2 - self.longest), j + 2):
+                    alpha[self.base[place]:self.base[place] + n] /= top
+        return np.log(alpha[self.last]) + scale[self.rank]
 
     def expected(self, prob: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Expected count of every piece over all segmentations; ``weight`` counts words by column."""
-        alpha = self.forward(prob)
-        last = self.first + self.length - 1
-        beta = np.zeros_like(alpha)
-        beta[last] = weight / np.maximum(alpha[last], 1e-300)
-        counts = np.zeros(prob.shape)
-        for j in range(len(self.active) - 1, -1, -1):
-            at = self.first[self.order[:self.active[j]]] + j
-            for k in range(min(j + 1, _LONGEST)):
-                piece = self.pieces[k, at]
-                before = alpha[at - k - 1] if k < j else np.ones((len(at), prob.shape[1]))
-                used = beta[at] * prob[piece]
-                for c in range(prob.shape[1]):
-                    counts[:, c] += np.bincount(piece, before[:, c] * used[:, c], len(prob))
-                if k < j:
-                    beta[at - k - 1] += used
-        return counts
+        share = np.empty((len(self.piece), prob.shape[1]))
+        self.forward(prob, share)
+        visits = np.zeros((self.base[-1], prob.shape[1]))
+        visits[self.last] = weight
+        for _, nodes, edges, cuts in reversed(list(self._steps())):
+            share[edges] *= np.repeat(visits[nodes], np.diff(cuts), axis=0)
+            visits[self.source[edges]] += share[edges]  # no two edges of a place begin at the same node
+        return np.stack([np.bincount(self.piece, column, len(prob)) for column in share.T], axis=1)
+
+
+def _blocks(length: np.ndarray, most: int = 1 << 18) -> Iterator[slice]:
+    """Runs of words of about ``most`` bytes together, or one longer word: a lattice is many times as large."""
+    ends, a = np.cumsum(length), 0
+    while a < len(length):
+        b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + most, "right")))
+        yield slice(a, b)
+        a = b
 
 
 def _words(texts: pa.Array) -> tuple:
-    """Distinct words of a column with a leading blank, and which one each word is."""
+    """Distinct words of a column, which one each word is, one place of each, and a function that spells chosen ones."""
     data, _ = text_bytes(texts)
     words = split_words(texts, ALNUM)
     keys, where, which = np.unique(words.key, return_index=True, return_inverse=True)
 
-    def spell(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Bytes, begins and lengths of the chosen words in parts of up to _CUT bytes, and each part's word."""
-        start, length = words.start[where[rows]], words.length[where[rows]].astype(np.int64)
-        parts = -(-length // _CUT)
-        owner = np.repeat(np.arange(len(rows)), parts)
-        shift = (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * _CUT
-        size = np.minimum(length[owner] - shift, _CUT)
-        letters, _ = gather(data, start[owner] + shift, size)
+    def spell(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bytes, begins and lengths of the chosen words, each with a leading blank."""
+        size = words.length[where[rows]].astype(np.int64)
+        letters, begins = gather(data, words.start[where[rows]], size)
         lower = letters + np.uint8(32) * ((letters >= 65) & (letters <= 90))
-        begins = np.cumsum(size) - size
-        spaced = np.insert(lower, begins, 0x20)  # a blank before every part
-        return spaced, begins + np.arange(len(size)), size + 1, owner
+        return np.insert(lower, begins, 0x20), begins + np.arange(len(size)), size + 1
 
-    return words, keys, which, spell
+    return words, keys, which, where, spell
 
 
 def fit_languages(labelled: DataFrame, vocabulary: str, per_language: int = 400, rounds: int = 3) -> tuple[list[str], np.ndarray]:
@@ -126,23 +163,18 @@ def fit_languages(labelled: DataFrame, vocabulary: str, per_language: int = 400,
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches):
             langs = batch.column("lang").dictionary_encode()
-            words, keys, which, spell = _words(batch.column("text"))
+            words, keys, which, _, spell = _words(batch.column("text"))
             lang = langs.indices.to_numpy()[words.doc]
             pair, n = np.unique(which * len(langs.dictionary) + lang, return_counts=True)
-            data, first, size, owner = spell(np.arange(len(keys)))
-            parts = [bytes(data[a:a + s]) for a, s in zip(first, size)]
+            data, first, size = spell(np.arange(len(keys)))
+            spelled = pa.array([bytes(data[a:a + s]) for a, s in zip(first, size)], pa.binary())
             word, lang = np.divmod(pair, max(1, len(langs.dictionary)))
-            begin, end = np.searchsorted(owner, word), np.searchsorted(owner, word, "right")
-            many = end - begin  # a long word counts with all its parts
-            part = np.arange(many.sum()) + np.repeat(begin - np.cumsum(many) + many, many)
-            yield pa.record_batch([langs.dictionary.take(pa.array(np.repeat(lang, many))), pa.array(parts, pa.binary()).take(pa.array(part)),
-                                   pa.array(np.repeat(n, many))], names=["lang", "word", "n"])
+            yield pa.record_batch([langs.dictionary.take(pa.array(lang)), spelled.take(pa.array(word)), pa.array(n)], names=["lang", "word", "n"])
 
     counts = chosen.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow()
     langs = sorted(set(counts["lang"].to_pylist()))
-    keys = piece_keys(vocabulary)
-    prob = np.full((len(keys) + 1, len(langs)), 1.0 / len(keys))
-    prob[-1] = 0
+    pieces = read_pieces(vocabulary)
+    prob = np.full((len(pieces.keys), len(langs)), 1.0 / len(pieces.keys))
     if not langs:
         return langs, prob
     words = counts["word"].combine_chunks().dictionary_encode()
@@ -152,12 +184,11 @@ def fit_languages(labelled: DataFrame, vocabulary: str, per_language: int = 400,
     data = np.frombuffer(b"".join(words.dictionary.to_pylist()), np.uint8)
     ends = np.cumsum(length)
     for _ in range(rounds):
-        found = np.full((len(keys), len(langs)), 0.05)
-        for a in range(0, len(length), 100_000):  # a lattice is many times as large as its words
-            size, begin = length[a:a + 100_000], ends[a] - length[a]
-            lattice = Lattice(data[begin:begin + size.sum()], np.cumsum(size) - size, size, keys)
-            found += lattice.expected(prob, weight[a:a + 100_000])[:-1]
-        prob[:-1] = found / found.sum(axis=0)
+        found = np.full(prob.shape, 0.05)
+        for block in _blocks(length):
+            size, begin = length[block], ends[block.start] - length[block.start]
+            found += Lattice(data[begin:begin + size.sum()], np.cumsum(size) - size, size, pieces).expected(prob, weight[block])
+        prob = found / found.sum(axis=0)
     return langs, prob
 
 
@@ -174,6 +205,7 @@ def identify_language(documents: DataFrame, model: tuple[list[str], np.ndarray],
     evidence damped for long texts. A text that is null or has no letter is
     ``und`` with score 0; so is every text if the model has no language.
     Equal texts get equal results; ties go to the first language by name.
+    Words of any length are read whole.
     """
     langs, prob = model
     held = documents.sparkSession.sparkContext.broadcast((langs, prob.astype(np.float32)))
@@ -181,7 +213,7 @@ def identify_language(documents: DataFrame, model: tuple[list[str], np.ndarray],
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, table = held.value
-        pieces = piece_keys(vocabulary)
+        pieces = read_pieces(vocabulary)
         for batch in by_size(batches, most=2 << 20):
             texts = batch.column("text")
             data, offsets = text_bytes(texts)
@@ -191,15 +223,13 @@ def identify_language(documents: DataFrame, model: tuple[list[str], np.ndarray],
                 letter[i] = bool(regex.search(r"\p{L}", texts[int(i)].as_py()))
             if not names:
                 letter[:] = False
-            words, keys, which, spell = _words(texts)
+            words, keys, which, where, spell = _words(texts)
 
             def measure(rows: np.ndarray) -> np.ndarray:
-                out = np.zeros((len(rows), len(names)), np.float64)
-                for a in range(0, len(rows), 30_000):
-                    spaced, first, size, owner = spell(rows[a:a + 30_000])
-                    ends = Lattice(spaced, first, size, pieces).forward(table)[first + size - 1]
-                    np.add.at(out, a + owner, np.log(np.maximum(ends, 1e-300)))
-                return out.astype(np.float32)
+                out = np.zeros((len(rows), len(names)), np.float32)
+                for block in _blocks(words.length[where[rows]]) if names else ():
+                    out[block] = Lattice(*spell(rows[block]), pieces).forward(table)
+                return out
 
             by_word = _scores(model_id).rows(keys, measure)
             total = sum_by_text(by_word[which], words.first) if names else np.zeros((batch.num_rows, 1))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roastline.llm import jobs
-from roastline.llm.language_id import fit_languages, identify_language
-from roastline.llm.language_model import score_texts
+from roastline.llm.language_id import Lattice, fit_languages, identify_language, read_pieces
+from roastline.llm.language_model import draw_tables, score_texts
 from roastline.llm.quality_classifier import classify_quality
 from tests.llm.conftest import LOWER
 
@@ -28,6 +30,48 @@ def test_languages_of_held_out_texts(documents, odd_documents, tokenizers):
     assert {r.lang_pred for r in identify_language(odd_documents, nothing, vocabulary).collect()} == {"und"}
 
 
+def test_words_sum_over_all_their_segmentations(tokenizers):
+    pieces = read_pieces(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")
+    words = [b" information", b" a", " 日本語".encode(), b" responsibilities", b" internationalization" * 40]
+    prob = np.random.default_rng(1).random((len(pieces.keys), 2)) / 1000
+    place = {int(k): i for i, k in enumerate(pieces.keys)}
+
+    def piece(part: bytes) -> int | None:
+        hashed = 0
+        for byte in part:
+            hashed = (hashed * 0x9E3779B97F4A7C15 + byte + 1) % 2**64
+        return place.get(hashed)
+
+    assert all(piece(p) is not None for p in (b" information", b" responsibilities", b"\x00"))
+    size = np.array([len(w) for w in words])
+    lattice = Lattice(np.frombuffer(b"".join(words), np.uint8), np.cumsum(size) - size, size, pieces)
+    found = lattice.forward(prob)
+    for i, word in enumerate(words):
+        for lang in range(2):
+            total = [Fraction(1)]  # of every prefix, over all ways to cut it
+            for end in range(1, len(word) + 1):
+                cuts = ((a, piece(word[a:end])) for a in range(max(0, end - pieces.longest), end))
+                total.append(sum(total[a] * Fraction(float(prob[p, lang])) for a, p in cuts if p is not None))
+            assert abs(found[i, lang] - (math.log(total[-1].numerator) - math.log(total[-1].denominator))) < 1e-6
+    counts = lattice.expected(prob, np.ones((len(words), 2)))
+    lengths = np.zeros(len(pieces.keys))
+    for word in words:
+        for a in range(len(word)):
+            for b in range(a + 1, min(len(word), a + pieces.longest) + 1):
+                if piece(word[a:b]) is not None:
+                    lengths[piece(word[a:b])] = b - a
+    assert np.allclose(lengths @ counts, size.sum())  # the pieces of every segmentation cover the word
+
+
+def test_tables_of_one_dish_follow_the_closed_formula():
+    for discount in (0.5, 0.7):
+        for customers in (1, 2, 30, 1000, 50_000):
+            many = np.full(20_000, customers)
+            drawn = draw_tables(many, np.zeros(len(many)), np.zeros(len(many)), discount, np.random.default_rng(2))
+            log_ratio = math.lgamma(1 + discount + customers) - math.lgamma(1 + discount) - math.lgamma(1 + customers)
+            assert abs(drawn.mean() / ((math.exp(log_ratio) - 1) / discount) - 1) < 0.03
+
+
 def test_texts_without_blanks_are_learned_whole(spark, tokenizers):
     vocabulary, same = f"{tokenizers}/byte_bpe_multi_50k.tiktoken", "一二三四五六七八九十百"
     labelled = spark.createDataFrame([(same + "春夏秋冬" * 9, "a"), (same + "東西南北" * 9, "b")], "text string, lang string")
@@ -45,6 +89,7 @@ def test_quality_of_held_out_texts(spark, odd_documents):
 
 
 def test_scores_beat_add_one_on_held_out_texts(documents, odd_documents):
+    """Words that training lacks are one outcome in the base, so the score with the same outcomes is compared."""
     for docs in (documents, odd_documents):
         rows = docs.select("doc_id", "text", F.coalesce(jobs.fold(7) != 2, F.lit(False)).alias("used")).collect()
         tokens = [(r.doc_id, re.findall("[^\x20\x09-\x0D]+", (r.text or "").translate(LOWER)) + [None], r.used) for r in rows]
@@ -55,7 +100,8 @@ def test_scores_beat_add_one_on_held_out_texts(documents, odd_documents):
         found = score_texts(docs, jobs.fold(7) != 2).collect()
         assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in found) == wanted
         held = {i for i, _, used in tokens if not used}
-        assert sum(r.score for r in found if r.doc_id in held) > sum(r.base_score for r in found if r.doc_id in held)
+        assert all(r.score <= r.known_score + 1e-6 for r in found)
+        assert sum(r.known_score for r in found if r.doc_id in held) > sum(r.base_score for r in found if r.doc_id in held)
 
 
 def test_pipeline_keeps_clean_documents_once(spark, small_dir):

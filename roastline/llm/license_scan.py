@@ -1,7 +1,7 @@
 """License notices and texts in documents, found by patience alignment with templates.
 
-A document is a candidate for a template if it holds enough of its words. Equal
-words of a copy lie at about the same distance in text and template, which
+A document is a candidate for a template if it holds enough of its words, close
+together and in a fitting order. Equal words of a copy lie at about the same distance in text and template, which
 tells where each copy begins. There the two word sequences are aligned: words
 that are unique in both are anchors, the longest increasing run of anchors is
 kept, and the gaps between them are aligned in the same way. The aligned share
@@ -132,28 +132,47 @@ class _Template:
         self.span = self.size + self.size // 2 + 1
         self.need = max(1, self.size - int((1 - least_coverage) * self.size + 1e-9))
         self.limit = Counter(sequence)
+        self.kinds, self.often = np.unique(sequence, return_counts=True)
+        self.places: dict[int, int] = {}  # of each word in the template, as bits
+        for j, w in enumerate(sequence):
+            self.places[w] = self.places.get(w, 0) | 1 << j
         # A short notice may lack a word, but none that its license is named by.
         self.marks = marks & set(sequence) if self.size < _SHORT else set()
         rare = [(w, j) for j, w in enumerate(sequence) if self.limit[w] <= 3]
         self.rare = np.array(sorted(rare), np.int64).reshape(-1, 2)
 
-    def _dense(self, text: list[int], at: np.ndarray) -> list[list[int]]:
-        """Stretches of the text where windows of ``span`` words hold enough words of the template."""
-        seen, common, first, out = Counter(), 0, 0, []
-        places = at.tolist()
-        for last, word in enumerate(text):
-            seen[word] += 1
-            common += seen[word] <= self.limit[word]
-            while places[last] - places[first] >= self.span:
-                gone = text[first]
-                common -= seen[gone] <= self.limit[gone]
-                seen[gone] -= 1
-                first += 1
-            if common >= self.need:
-                if out and first < out[-1][1] and last - out[-1][0] < 4 * self.span:
-                    out[-1][1] = last + 1
-                else:
-                    out.append([first, last + 1])
+    def common_run(self, text: list[int]) -> int:
+        """Length of the longest common subsequence of template and text, for all template places at once."""
+        full = left = (1 << self.size) - 1
+        for word in text:
+            met = left & self.places[word]
+            left = (left + met | left - met) & full
+        return self.size - left.bit_count()
+
+    def _stretches(self, word: np.ndarray, place: np.ndarray) -> list[tuple[int, int]]:
+        """Stretches of the text that can hold a copy; every copy lies whole in one of them.
+
+        A copy has ``need`` words of the template within ``span`` words, in its
+        order. An occurrence counts in a window until the template's number of
+        later ones is in it, too.
+        """
+        order = np.argsort(word, kind="stable")
+        later = np.arange(len(word)) + self.often[np.searchsorted(self.kinds, word[order])]
+        inside = np.minimum(later, len(word) - 1)
+        replaced = (later < len(word)) & (word[order[inside]] == word[order])
+        gone = np.where(replaced, np.minimum(place[order[inside]], place[order] + self.span), place[order] + self.span)
+        common = np.arange(1, len(word) + 1) - np.searchsorted(np.sort(gone), place, "right")
+        block = np.unique(place[common >= self.need] // self.span)
+        begins = np.unique(np.r_[block, block[block > 0] - 1]) * self.span
+        out, last = [], None
+        for begin, a, b in zip(begins.tolist(), np.searchsorted(place, begins), np.searchsorted(place, begins + 2 * self.span)):
+            if b - a < self.need or self.common_run(word[a:b].tolist()) < self.need:
+                continue
+            if out and begin == last + self.span and begin - int(place[out[-1][0]]) < 3 * self.span:
+                out[-1] = out[-1][0], int(b)
+            else:
+                out.append((int(a), int(b)))
+            last = begin
         return out
 
     def _aligned(self, text: list[int], at: np.ndarray, begin: int, end: int) -> _Place | None:
@@ -166,9 +185,9 @@ class _Template:
 
     def find(self, word: np.ndarray, place: np.ndarray) -> Iterator[_Place]:
         """All copies in a text, given its known words and their places."""
-        own = np.isin(word, self.sequence)
+        own = self.kinds[np.minimum(np.searchsorted(self.kinds, word), len(self.kinds) - 1)] == word
         word, place = word[own], place[own]
-        todo = self._dense(word.tolist(), place)
+        todo = self._stretches(word, place)
         wide = self.size // 4 + 1
         while todo:
             a, b = todo.pop()

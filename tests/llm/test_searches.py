@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from roastline.llm.decontamination import find_contamination
-from roastline.llm.license_scan import align, scan_licenses, standard_templates
+from roastline.llm.license_scan import _Template, align, scan_licenses, standard_templates
 from roastline.llm.near_duplicates import near_duplicates
 from roastline.llm.quality_rules import document_statistics, judge_quality
 from tests.llm.conftest import LOWER
@@ -156,3 +157,22 @@ def test_every_place_of_a_license_is_told(spark):
     found = {r.doc_id: r for r in scan_licenses(docs).collect()}
     assert [(x.name, x.first_word) for x in found[1].licenses] == [("MIT", 0), ("MIT", 5), ("MIT", 12)]
     assert [x.name for x in found[2].licenses] == ["Apache-2.0", "MIT", "MIT", "MIT"] and found[2].n_licenses == 2
+
+
+def test_shuffled_license_words_hide_no_notice(spark):
+    words = [w for texts in standard_templates().values() for text in texts for w in re.findall(ALNUM, text)]
+    random.Random(3).shuffle(words)
+    text = " ".join([*words[:30_000], "Released under the MIT License", *words[30_000:]])
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert ("MIT", 30_000) in [(x.name, x.first_word) for x in found.licenses]
+
+
+def test_longest_common_run_is_that_of_a_full_table():
+    rng = random.Random(4)
+    for _ in range(200):
+        template, text = ([rng.randrange(6) for _ in range(rng.randrange(1, 90))] for _ in range(2))
+        text = [w for w in text if w in template]
+        best = [0] * (len(template) + 1)
+        for word in text:
+            best = [0, *accumulate((max(best[j + 1], best[j] + (w == word)) for j, w in enumerate(template)), max)]
+        assert _Template("any", template, set(), 0.8).common_run(text) == best[-1]

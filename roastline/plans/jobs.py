@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roastline.functions.dates import add_months, as_timestamp, day_start
 from roastline.operators import approx as A
 from roastline.operators import clients as C
+from roastline.operators import identities as I
 from roastline.operators import load as L
 from roastline.operators import providers as P
 from roastline.operators import quality as Q
@@ -140,6 +141,11 @@ def client_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return SL.client_cohorts(loaded(spark, base_dir))
 
 
+def buyer_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts and guest contacts that shared e-mails, mobiles and cards tell to be one person."""
+    return I.buyer_identities(loaded(spark, base_dir))
+
+
 def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return SL.bought_together(loaded(spark, base_dir))
 

@@ -10,13 +10,22 @@ lowest username is kept.
 
 Note that "anonymous" tables keep names, contacts, addresses and cards, as the
 model defines them; moving a client does not erase personal data.
+
+The moved rows are few next to the tables. Operators that take ``stages``
+store requested clients and moved rows there, so that each is computed once
+and joined as the small table it is; the results can be read until ``stages``
+is closed. Without it everything stays lazy.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roastline.operators.common import staged
 from roastline.operators.load import conform
 from roastline.schema import ADDRESS_FIELDS
 
@@ -34,6 +43,10 @@ def requested_users(model: dict[str, DataFrame], requests: DataFrame) -> DataFra
     return asked.join(model["clients"].select("username"), "username", "left_semi").distinct()
 
 
+def _stored(df: DataFrame, stages: ExitStack | None) -> DataFrame:
+    return stages.enter_context(staged(df)) if stages else df
+
+
 def _lowest(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the lowest, comparing all columns in order, NULL lowest."""
     return df.groupBy(*keys).agg(F.min(F.struct(*df.columns)).alias("_row")).select("_row.*")
@@ -49,19 +62,22 @@ def _contact_of(model: dict[str, DataFrame], users: DataFrame) -> DataFrame:
         "name", "surn1", "surn2")
 
 
-def _first_wins(moved: DataFrame, existing_keys: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+def _first_wins(moved: DataFrame, existing_keys: DataFrame, key: list[str], order: list[Column], stages: ExitStack | None) -> DataFrame:
     """Flag moved rows to quarantine: key already taken, or not the first of its key by ``order``."""
-    taken = existing_keys.select(*key).distinct().withColumn("_taken", F.lit(True))
+    moved, existing = _stored(moved, stages), existing_keys.select(*key)
+    asked = moved.select(*[F.col(k).alias("_k_" + k) for k in key])
+    same = reduce(lambda a, b: a & b, [existing[k].eqNullSafe(asked["_k_" + k]) for k in key])
+    taken = _stored(existing.join(asked, same, "left_semi").distinct().withColumn("_taken", F.lit(True)), stages)
     ranked = moved.withColumn("_pos", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     cond = [moved[k].eqNullSafe(taken[k]) for k in key]
     flagged = ranked.join(taken, cond, "left")
     for k in key:
         flagged = flagged.drop(taken[k])
-    return flagged.withColumn("_quarantine", F.col("_taken").isNotNull() | (F.col("_pos") > 1)).drop(
-        "_taken", "_pos")
+    return _stored(flagged.withColumn("_quarantine", F.col("_taken").isNotNull() | (F.col("_pos") > 1)).drop(
+        "_taken", "_pos"), stages)
 
 
-def move_purchases_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dict[str, DataFrame]:
+def move_purchases_to_anon(model: dict[str, DataFrame], users: DataFrame, stages: ExitStack | None = None) -> dict[str, DataFrame]:
     """Rewrite the given clients' orders and lines as guest orders and lines.
 
     Headers take name and contact from ``clients`` and both addresses from
@@ -74,7 +90,7 @@ def move_purchases_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dic
     ``client_lines`` plus ``quarantined_orders`` and ``quarantined_lines``
     (with their username).
     """
-    who = _contact_of(model, users)
+    who = _stored(_contact_of(model, users), stages)
     addr = _lowest(model["client_addresses"].join(users, "username", "left_semi"), ["username", "town", "country"])
     bill = addr.select("username", *[F.col(f).alias("bill_" + f) for f in ADDRESS_FIELDS])
     dliv = addr.select(F.col("username").alias("_du"), F.col("town").alias("_dt"), F.col("country").alias("_dc"),
@@ -89,7 +105,7 @@ def move_purchases_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dic
     header_cols = [f for f in conform(model["orders_anonym"], "orders_anonym").columns]
     headers = headers.select("username", *header_cols)
     row_order = [F.col("username").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in header_cols]
-    headers = _first_wins(headers, model["orders_anonym"], ORDER_KEY, row_order)
+    headers = _first_wins(headers, model["orders_anonym"], ORDER_KEY, row_order, stages)
 
     cards = _lowest(model["client_cards"].join(users, "username", "left_semi"), ["username", "cardnum"]).select(
         "username", "cardnum", "card_comp", "card_holder", "card_expir")
@@ -110,7 +126,7 @@ def move_purchases_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dic
     line_order = [F.col("_has_header").asc_nulls_last(), F.col("username").asc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in line_cols]
     kept_keys = model["lines_anonym"].select(*LINE_KEY)
-    moved_lines = _first_wins(moved_lines, kept_keys, LINE_KEY, line_order).withColumn(
+    moved_lines = _first_wins(moved_lines, kept_keys, LINE_KEY, line_order, stages).withColumn(
         "_quarantine", F.col("_quarantine") | F.col("_has_header").isNull()).drop("_has_header")
 
     return {
@@ -125,7 +141,7 @@ def move_purchases_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dic
     }
 
 
-def move_posts_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dict[str, DataFrame]:
+def move_posts_to_anon(model: dict[str, DataFrame], users: DataFrame, stages: ExitStack | None = None) -> dict[str, DataFrame]:
     """Copy the given clients' posts without the username into ``anonyposts``.
 
     ``anonyposts`` is keyed by post time alone: an existing row stays, then
@@ -135,7 +151,7 @@ def move_posts_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dict[st
     cols = [c for c in model["posts"].columns if c != "username"]
     moved = model["posts"].join(users, "username", "left_semi")
     order = [F.col("username").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in cols]
-    flagged = _first_wins(moved, model["anonyposts"], ["postdate"], order)
+    flagged = _first_wins(moved, model["anonyposts"], ["postdate"], order, stages)
     return {
         "posts": model["posts"].join(users, "username", "left_anti"),
         "anonyposts": model["anonyposts"].unionByName(flagged.where(~F.col("_quarantine")).select(*cols)),
@@ -143,18 +159,18 @@ def move_posts_to_anon(model: dict[str, DataFrame], users: DataFrame) -> dict[st
     }
 
 
-def delete_clients(model: dict[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
+def delete_clients(model: dict[str, DataFrame], requests: DataFrame, stages: ExitStack | None = None) -> dict[str, DataFrame]:
     """Whole effect of deleting clients: move purchases and posts, then remove their rows.
 
     ``requests`` has a ``username`` column; unknown or repeated usernames
     change nothing, so running it again is a no-op. Returns the new model
     tables plus the quarantined orders, lines and posts.
     """
-    users = requested_users(model, requests)
+    users = _stored(requested_users(model, requests), stages)
     out = dict(model)
-    out.update(move_purchases_to_anon(model, users))
-    out.update(move_posts_to_anon(out, users))
-    for table in ("client_addresses", "client_cards", "clients", "orders_clients", "client_lines"):
+    out.update(move_purchases_to_anon(model, users, stages))
+    out.update(move_posts_to_anon(out, users, stages))
+    for table in ("client_addresses", "client_cards", "clients"):
         out[table] = out[table].join(users, "username", "left_anti")
     out.pop("sales_lines", None)
     return out

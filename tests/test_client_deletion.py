@@ -92,7 +92,7 @@ def test_deletion_keeps_keys_and_foreign_keys_intact(spark, odd_dir):
 def test_new_requests_do_not_reload_the_model_but_new_sales_do(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="roastline-feeds-")
     for name in ("catalogue", "trolley", "posts", "replacements", "client_deletions"):
-        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
     versions = [(input_version(spark, folder, "load"), input_version(spark, folder, "delete", feeds=DELETION_FEEDS))]
     for changed in ("client_deletions", "trolley"):
         spark.read.parquet(f"{small_dir}/{changed}.parquet").limit(5).toPandas().to_parquet(f"{folder}/{changed}.parquet")

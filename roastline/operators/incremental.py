@@ -39,7 +39,7 @@ def batch_tables(catalogue: DataFrame, batch_trolley: DataFrame) -> dict[str, Da
 
 def new_rows(existing: DataFrame, built: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``built`` whose key no ``existing`` row has (NULL-safe key comparison)."""
-    taken = existing.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    taken = existing.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct().hint("merge")  # all keys of a table: too many to broadcast
     cond = reduce(lambda a, b: a & b, [built[k].eqNullSafe(taken[f"_k_{k}"]) for k in keys])
     return built.join(taken, cond, "left_anti")
 

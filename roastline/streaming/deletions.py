@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,10 +40,11 @@ def start_client_deletions(spark: SparkSession, base_dir: str, store: SnapshotSt
         if before:
             asked = asked.union(store.read(before, REQUESTS_TABLE))
         asked = asked.distinct()
-        out = delete_clients(read_model(store, base_version), asked)
-        store.publish(version, {t: out[t] for t in CHANGED_BY_DELETION},
-                      {k: v for k, v in out.items() if k.startswith("quarantined_")} | {REQUESTS_TABLE: asked},
-                      linked={t: base_version for t in MODEL_TABLES if t not in CHANGED_BY_DELETION})
+        with ExitStack() as stages:
+            out = delete_clients(read_model(store, base_version), asked, stages)
+            store.publish(version, {t: out[t] for t in CHANGED_BY_DELETION},
+                          {k: v for k, v in out.items() if k.startswith("quarantined_")} | {REQUESTS_TABLE: asked},
+                          linked={t: base_version for t in MODEL_TABLES if t not in CHANGED_BY_DELETION})
 
     return (requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
             .trigger(availableNow=True).start())

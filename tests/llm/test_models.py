@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import re
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -15,6 +17,7 @@ from roastline.llm import jobs
 from roastline.llm.language_id import Lattice, fit_languages, identify_language, read_pieces
 from roastline.llm.language_model import draw_tables, score_texts
 from roastline.llm.quality_classifier import classify_quality
+from roastline.llm.words import Memo
 from tests.llm.conftest import LOWER
 
 
@@ -80,6 +83,18 @@ def test_texts_without_blanks_are_learned_whole(spark, tokenizers):
     assert {r.doc_id: r.lang_pred for r in found} == {1: "a", 2: "b"}
 
 
+def test_workers_free_word_scores_after_a_task(spark, documents, tokenizers):
+    vocabulary = f"{tokenizers}/byte_bpe_multi_50k.tiktoken"
+    nothing = documents.select("doc_id", "text", F.lit(None).cast("string").alias("lang"))
+    identify_language(documents, fit_languages(nothing, vocabulary), vocabulary).collect()
+
+    def held(batches):
+        for _ in batches:
+            yield pa.record_batch({"n": pa.array([sum(isinstance(x, Memo) for x in gc.get_objects())])})
+
+    assert spark.range(8, numPartitions=8).mapInArrow(held, "n long").agg(F.sum("n")).first()[0] == 0
+
+
 def test_quality_of_held_out_texts(spark, odd_documents):
     docs, labels = (spark.read.parquet(f"{jobs.os.environ['TEST_DATA_DIR']}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     found = classify_quality(docs, labels, jobs.fold(3) != 1).where(jobs.fold(3) == 1).join(labels, "doc_id").where("quality is not null")

@@ -6,6 +6,7 @@ import shutil
 import tempfile
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -92,10 +93,11 @@ def test_deletion_keeps_keys_and_foreign_keys_intact(spark, odd_dir):
 def test_new_requests_do_not_reload_the_model_but_new_sales_do(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="roastline-feeds-")
     for name in ("catalogue", "trolley", "posts", "replacements", "client_deletions"):
-        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+        Path(folder, f"{name}.parquet").mkdir()
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet/first.parquet")
     versions = [(input_version(spark, folder, "load"), input_version(spark, folder, "delete", feeds=DELETION_FEEDS))]
     for changed in ("client_deletions", "trolley"):
-        spark.read.parquet(f"{small_dir}/{changed}.parquet").limit(5).toPandas().to_parquet(f"{folder}/{changed}.parquet")
+        spark.read.parquet(f"{small_dir}/{changed}.parquet").limit(5).toPandas().to_parquet(f"{folder}/{changed}.parquet/second.parquet")
         versions.append((input_version(spark, folder, "load"), input_version(spark, folder, "delete", feeds=DELETION_FEEDS)))
     (load, delete), (load_after, delete_after), (reload, _) = versions
     assert load == load_after != reload and delete != delete_after
